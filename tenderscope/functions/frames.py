@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -49,14 +50,24 @@ def whole_days_between(start: Column, end: Column) -> Column:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a table that several later steps read.
 
-    The table is checkpointed into the session's checkpoint directory, a shared
-    folder on a cluster, so a lost executor does not force recomputation of the
-    whole upstream plan.  Without a checkpoint directory it is persisted.
+    The table is written as Parquet into a fresh folder under the session's
+    checkpoint directory (a shared folder on a cluster) and read back, so a
+    lost executor never forces recomputation of the upstream plan and later
+    scans keep column pruning and filter pushdown.  A table with fewer
+    partitions than the cluster's parallelism is spread out first.  Without a checkpoint
+    directory the table is persisted instead.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    # A small input read as one split would leave every later stage on one task.
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def unit_uniform(*parts: Column) -> Column:

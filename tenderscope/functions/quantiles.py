@@ -36,7 +36,7 @@ def exact_quantiles(
     columns: Sequence[str],
     probs: Sequence[float],
     keys: Sequence[str] = (),
-    accuracy: int = 100_000,
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """One row per group of ``keys`` with the exact quantiles of each column.
 
@@ -44,108 +44,97 @@ def exact_quantiles(
     ``<column>__q<i>`` for the i-th entry of ``probs``.  Nulls are ignored; a
     group with no values gets null quantiles.  With no keys the result has
     exactly one row.
+
+    Groups of at most ``accuracy / 2`` rows use Spark's exact ``percentile``,
+    whose buffer is bounded by the group size.  Larger groups are bracketed by
+    the sketch with at least 3 ranks of slack on each side and resolved exactly
+    inside the brackets.
     """
     keys = list(keys)
     columns = list(columns)
     order = sorted(range(len(probs)), key=lambda i: probs[i])
     ps = [float(probs[i]) for i in order]
     k = len(ps)
-    margin = 4.0 / accuracy
+    margin = 8.0 / accuracy
+    small_group = max(1, accuracy // 2)
     bracket_probs = [max(0.0, p - margin) for p in ps] + [min(1.0, p + margin) for p in ps]
 
-    # 1. Sketch brackets and counts per group.
-    # Groups of at most 2 * accuracy values bracket every target by their whole
-    # range, so the bracket is never narrower than the interpolation needs; larger
-    # groups get at least 8 ranks of slack on each side from the sketch.
-    small_group = 2 * accuracy
-    sketch_aggs = []
+    # 1. Group sizes and sketch brackets.
+    sketch_aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in columns:
         sketch_aggs += [
             F.count(c).alias(f"{c}__n"),
-            F.percentile_approx(c, bracket_probs, accuracy).alias(f"{c}__sk"),
-            F.min(c).alias(f"{c}__min"),
-            F.max(c).alias(f"{c}__max"),
+            F.percentile_approx(c, bracket_probs, accuracy).alias(f"{c}__br"),
         ]
     grouped = df.groupBy(*keys) if keys else df.groupBy()
     brackets = grouped.agg(*sketch_aggs)
-    brackets = brackets.select(
-        *keys,
-        *[f"{c}__n" for c in columns],
-        *[
-            F.when(
-                F.col(f"{c}__n") <= small_group,
-                F.array(*([F.col(f"{c}__min")] * k + [F.col(f"{c}__max")] * k)),
-            )
-            .otherwise(F.col(f"{c}__sk"))
-            .alias(f"{c}__br")
-            for c in columns
-        ],
+    slim = attach(df.select(*keys, *columns), brackets, keys)
+
+    # 2a. Small groups: the built-in exact percentile.
+    small = (
+        slim.filter(F.col("_rows") <= small_group)
+        .groupBy(*keys)
+        .agg(*[F.percentile(c, ps).alias(f"{c}__all") for c in columns])
+        .select(
+            *keys,
+            *[F.col(f"{c}__all")[jj].alias(quantile_column(c, order[jj])) for c in columns for jj in range(k)],
+        )
     )
 
-    # 2. Per row and column: the number of lower bracket ends at or below the
-    #    value, and the value itself when it falls inside any bracket.
-    slim = attach(df.select(*keys, *columns), brackets, keys)
+    # 2b. Large groups: rows below each lower end, and the values inside any bracket.
+    large = slim.filter(F.col("_rows") > small_group)
     entries = []
     for ci, c in enumerate(columns):
         br = F.col(f"{c}__br")
         x = F.col(c)
-        lows = F.slice(br, 1, k)
-        below_ends = F.size(F.filter(lows, lambda e: e <= x))
-        inside = F.exists(
-            F.sequence(F.lit(1), F.lit(k)),
-            lambda j: (F.element_at(br, j) <= x) & (x <= F.element_at(br, j + k)),
-        )
+        lo = [br[j] for j in range(k)]
+        hi = [br[j + k] for j in range(k)]
+        below_ends = sum((F.when(lo[j] <= x, 1).otherwise(0) for j in range(k)), F.lit(0))
+        inside = None
+        for j in range(k):
+            cond = (lo[j] <= x) & (x <= hi[j])
+            inside = cond if inside is None else (inside | cond)
         entries.append(
             F.when(
                 x.isNotNull(),
-                F.struct(
-                    F.lit(ci).alias("col"),
-                    below_ends.alias("bin"),
-                    F.when(inside, x).alias("v"),
-                ),
+                F.struct(F.lit(ci).alias("col"), below_ends.alias("bin"), F.when(inside, x).alias("v")),
             )
         )
-    exploded = slim.select(*keys, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    exploded = large.select(*keys, F.explode(F.array_compact(F.array(*entries))).alias("e"))
     counted = exploded.groupBy(*keys, "e.col", "e.bin", "e.v").agg(F.count(F.lit(1)).alias("cnt"))
 
-    # Rows strictly below lower end i are those with bin <= i.
+    # Rows strictly below lower end j are those with bin <= j.
     below = counted.groupBy(*keys, "col").agg(
-        F.array(*[F.sum(F.when(F.col("bin") <= i, F.col("cnt")).otherwise(0)) for i in range(k)]).alias("below"),
+        *[F.sum(F.when(F.col("bin") <= j, F.col("cnt")).otherwise(0)).alias(f"below{j}") for j in range(k)],
         F.sum("cnt").alias("n"),
     )
-
-    # 3. Exact order statistics inside each bracket.
-    bracket_rows = brackets.select(
+    bracket_rows = brackets.filter(F.col("_rows") > small_group).select(
         *keys,
         F.explode(
             F.array(*[F.struct(F.lit(ci).alias("col"), F.col(f"{c}__br").alias("br")) for ci, c in enumerate(columns)])
         ).alias("b"),
     ).select(*keys, "b.col", "b.br")
     band = counted.filter(F.col("v").isNotNull()).join(bracket_rows, keys + ["col"])
-    band = band.select(
-        *keys,
-        "col",
-        "v",
-        "cnt",
-        F.explode(
-            F.filter(
-                F.sequence(F.lit(0), F.lit(k - 1)),
-                lambda j: (F.element_at("br", j + 1) <= F.col("v")) & (F.col("v") <= F.element_at("br", j + 1 + k)),
-            )
-        ).alias("j"),
-    )
+    in_bracket = [
+        F.when((F.col("br")[j] <= F.col("v")) & (F.col("v") <= F.col("br")[j + k]), F.lit(j)) for j in range(k)
+    ]
+    band = band.select(*keys, "col", "v", "cnt", F.explode(F.array_compact(F.array(*in_bracket))).alias("j"))
     band = band.join(below, keys + ["col"])
+    below_j = F.lit(None).cast("bigint")
+    for j in range(k):
+        below_j = F.when(F.col("j") == j, F.col(f"below{j}")).otherwise(below_j)
+    p_j = F.lit(None).cast("double")
+    for j in range(k):
+        p_j = F.when(F.col("j") == j, F.lit(ps[j])).otherwise(p_j)
     w = Window.partitionBy(*keys, "col", "j").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    p_of_j = F.element_at(F.array(*[F.lit(p) for p in ps]), F.col("j") + 1)
     ranked = band.select(
         *keys,
         "col",
         "j",
         "v",
-        (F.element_at("below", F.col("j") + 1) + F.sum("cnt").over(w)).alias("last_rank"),
+        (below_j + F.sum("cnt").over(w)).alias("last_rank"),
         "cnt",
-        "n",
-        (p_of_j * (F.col("n") - 1)).alias("pos"),
+        (p_j * (F.col("n") - 1)).alias("pos"),
     )
     first_rank = F.col("last_rank") - F.col("cnt") + 1
     lo_rank = F.floor("pos") + 1
@@ -155,24 +144,24 @@ def exact_quantiles(
         F.max(F.when((first_rank <= hi_rank) & (hi_rank <= F.col("last_rank")), F.col("v"))).alias("v_hi"),
         F.first("pos").alias("pos"),
     )
-    per_target = per_target.select(
-        *keys,
-        "col",
-        "j",
-        (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("pos") - F.floor("pos"))).alias("q"),
-    )
-
-    # 4. Back to one row per group.
-    wide = per_target.groupBy(*keys).agg(
+    q = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("pos") - F.floor("pos"))
+    big = per_target.groupBy(*keys).agg(
         *[
-            F.max(F.when((F.col("col") == ci) & (F.col("j") == jj), F.col("q"))).alias(
-                quantile_column(c, order[jj])
-            )
+            F.max(F.when((F.col("col") == ci) & (F.col("j") == jj), q)).alias(quantile_column(c, order[jj]))
             for ci, c in enumerate(columns)
             for jj in range(k)
         ]
     )
+
+    # 3. Both kinds of group, with the counts.
+    values = small.unionByName(big)
     counts = brackets.select(*keys, *[f"{c}__n" for c in columns])
     if keys:
-        return counts.join(wide, keys, "left")
-    return counts.crossJoin(wide)
+        return counts.join(values, keys, "left")
+    return _single(counts, values)
+
+
+def _single(counts: DataFrame, values: DataFrame) -> DataFrame:
+    """Global case: exactly one row even when there are no values."""
+    merged = values.agg(*[F.max(c).alias(c) for c in values.columns])
+    return counts.crossJoin(merged)

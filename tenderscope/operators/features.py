@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderscope.config import DEFAULT_CONFIG, RiskConfig
-from tenderscope.functions.frames import attach
+from tenderscope.functions.frames import attach, materialize
 from tenderscope.operators import profiles
 from tenderscope.operators.splitting import attach_pair_stats, pair_profile, pair_time_stats
 
@@ -125,8 +125,13 @@ def method_table(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig =
 
 
 def feature_table(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every valid row with all profiles, features, pair-series statistics and method price statistics."""
+    """Every valid row with all profiles, features, pair-series statistics and method price statistics.
+
+    The valid rows feed about a dozen aggregates, so their lineage is cut once
+    here instead of re-reading and re-typing the raw table for each.
+    """
     scope = list(scope)
+    valid = materialize(valid)
     pv = profiles.provider_profile(valid, scope, cfg)
     cu = profiles.customer_profile(valid, scope, cfg)
     methods = method_table(valid, scope, cfg)
@@ -150,6 +155,7 @@ def feature_table(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig =
 def attach_profiles(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """The valid rows with the supplier, buyer, pair and method profile columns."""
     scope = list(scope)
+    valid = materialize(valid)
     pv = profiles.provider_profile(valid, scope, cfg)
     cu = profiles.customer_profile(valid, scope, cfg)
     pair = pair_profile(valid, scope, cfg)

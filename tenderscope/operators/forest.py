@@ -91,25 +91,33 @@ def _grow_tree(x: np.ndarray, seed: int, tree: int, depth_limit: int) -> list:
 
 
 def _sample_rows(features: DataFrame, scope: Sequence[str], cfg: RiskConfig) -> DataFrame:
-    """The per-tree samples: scope, tree, row_id and the feature columns."""
+    """The per-tree samples: scope, tree, row_id and the feature columns.
+
+    The pool is the ``trees * sample`` rows with the smallest hash-derived
+    number, in that order (a uniformly random order).  Tree ``t`` takes the
+    ``m`` pool positions ``(t * m + i) mod L`` for ``i < m``, where ``L`` is the
+    pool size: a uniform draw of ``m`` rows without replacement for every tree,
+    disjoint between trees when the pool is full.  At most ``trees * m`` rows
+    are produced per scope, whatever the input size.
+    """
+    spark = features.sparkSession
     seed = F.lit(cfg.forest_seed)
     pool_size = cfg.forest_trees * cfg.forest_sample
     ranked = features.withColumn("_u", unit_uniform(seed, F.col("row_id")))
     if scope:
         w = Window.partitionBy(*scope).orderBy("_u", "row_id")
-        pool = ranked.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= pool_size).drop("_r")
+        pool = ranked.withColumn("_q", F.row_number().over(w) - 1).filter(F.col("_q") < pool_size)
     else:
-        pool = ranked.orderBy("_u", "row_id").limit(pool_size)
-    trees = features.sparkSession.range(cfg.forest_trees).select(F.col("id").cast("int").alias("tree"))
-    pairs = pool.crossJoin(F.broadcast(trees)).withColumn(
-        "_v", unit_uniform(seed, F.col("tree"), F.col("row_id"))
-    )
-    w_tree = Window.partitionBy(*scope, "tree").orderBy("_v", "row_id")
-    return (
-        pairs.withColumn("_k", F.row_number().over(w_tree))
-        .filter(F.col("_k") <= cfg.forest_sample)
-        .drop("_u", "_v", "_k")
-    )
+        # The pool is bounded by pool_size rows, so numbering it needs no partitioning.
+        top = ranked.orderBy("_u", "row_id").limit(pool_size)
+        pool = top.withColumn("_q", F.row_number().over(Window.orderBy("_u", "row_id")) - 1)
+    sizes = pool.groupBy(*scope).agg(F.count(F.lit(1)).alias("_L"))
+    sizes = sizes.withColumn("_m", F.least(F.col("_L"), F.lit(cfg.forest_sample)))
+    trees = spark.range(cfg.forest_trees).select(F.col("id").cast("int").alias("tree"))
+    slots = spark.range(cfg.forest_sample).select(F.col("id").alias("_i"))
+    grid = sizes.crossJoin(F.broadcast(trees)).crossJoin(F.broadcast(slots)).filter(F.col("_i") < F.col("_m"))
+    grid = grid.select(*scope, "tree", F.pmod(F.col("tree") * F.col("_m") + F.col("_i"), F.col("_L")).alias("_q"))
+    return grid.join(pool, [*scope, "_q"]).drop("_q", "_u")
 
 
 def fit_forest(

@@ -48,6 +48,11 @@ def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_contracts(coerce_types(read_contract_rows(spark, base_dir)))
 
 
+def _valid_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The valid rows with their lineage cut, for jobs that aggregate them several times."""
+    return materialize(_valid(spark, base_dir))
+
+
 def _features(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.feature_table(_valid(spark, base_dir))
 
@@ -94,7 +99,7 @@ def price_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
-    valid = _valid(spark, base_dir)
+    valid = _valid_once(spark, base_dir)
     stats = profiles.global_amount_stats(valid)
     return valid.crossJoin(F.broadcast(stats)).select(
         "row_id", features.price_category(F.col("contract_sum"), F.col("decile_edges")).alias("price_category")
@@ -102,11 +107,11 @@ def price_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def provider_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.provider_profile(_valid(spark, base_dir))
+    return profiles.provider_profile(_valid_once(spark, base_dir))
 
 
 def customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.customer_profile(_valid(spark, base_dir))
+    return profiles.customer_profile(_valid_once(spark, base_dir))
 
 
 def pair_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,7 +127,7 @@ def provider_market_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def method_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles.method_price_stats(_valid(spark, base_dir))
+    return profiles.method_price_stats(_valid_once(spark, base_dir))
 
 
 def attach_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,7 +153,7 @@ def contract_features(spark: SparkSession, base_dir: str) -> DataFrame:
 # Pair series ------------------------------------------------------------------------
 
 def _series(spark: SparkSession, base_dir: str) -> DataFrame:
-    valid = _valid(spark, base_dir)
+    valid = _valid_once(spark, base_dir)
     return splitting.attach_pair_stats(valid, splitting.pair_time_stats(valid))
 
 
