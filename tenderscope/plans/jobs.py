@@ -8,6 +8,8 @@ shared folder a cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from tenderscope.sources.tables import (
 )
 from tenderscope.sources.uploads import parse_upload_files as parse_uploads
 from tenderscope.sources.uploads import rejected_upload_files
+from tenderscope.streaming.splitting import run_splitting_stream
+from tenderscope.streaming.validated import run_validated_stream
 
 DEFAULT_PRESET = 1
 
@@ -376,3 +380,24 @@ def approx_price_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_price_extreme(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_price_extreme(_valid(spark, base_dir))
 
+
+
+# Streams ---------------------------------------------------------------------------
+
+def _stream_folder(spark: SparkSession, name: str, source: str) -> str:
+    return output_folder(spark, f"{name}/{hashlib.sha1(source.encode()).hexdigest()[:12]}")
+
+
+CONTRACT_FILES = "contract_rows*.parquet"
+
+
+def validated_contracts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, "validated_contracts_stream", base_dir)
+    return run_validated_stream(spark, base_dir, f"{folder}/table", f"{folder}/checkpoint", CONTRACT_FILES)
+
+
+def splitting_scores_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, "splitting_scores_stream", base_dir)
+    return run_splitting_stream(
+        spark, base_dir, f"{folder}/state", f"{folder}/scores", f"{folder}/checkpoint", CONTRACT_FILES
+    )
