@@ -73,18 +73,13 @@ PAIR_SERIES_COLUMNS = ("prev_date", "days_since_last", "window_contracts", "wind
 def calendar_features(df: DataFrame) -> DataFrame:
     """Year, month, quarter and day of week (Monday 0) of ``accept_date``."""
     d = F.col("accept_date")
-    return (
-        df.withColumn("year", F.year(d))
-        .withColumn("month", F.month(d))
-        .withColumn("quarter", F.quarter(d))
-        .withColumn("day_of_week", F.weekday(d))
-    )
+    return df.withColumns({"year": F.year(d), "month": F.month(d), "quarter": F.quarter(d), "day_of_week": F.weekday(d)})
 
 
 def price_features(df: DataFrame) -> DataFrame:
     """Payment ratio (paid over amount) and the log of one plus the amount."""
     x = F.col("contract_sum")
-    return df.withColumn("payment_ratio", F.col("paid_sum") / (x + F.lit(1e-6))).withColumn("log_sum", F.log1p(x))
+    return df.withColumns({"payment_ratio": F.col("paid_sum") / (x + F.lit(1e-6)), "log_sum": F.log1p(x)})
 
 
 def price_category(amount: F.Column, edges: F.Column) -> F.Column:
@@ -96,11 +91,13 @@ def price_category(amount: F.Column, edges: F.Column) -> F.Column:
 def concentration_ratios(df: DataFrame) -> DataFrame:
     """Shares of the buyer's business and of the supplier's contracts held by the pair."""
     dependency = F.col("cp_contracts") / F.col("provider_contracts")
-    return (
-        df.withColumn("provider_concentration", F.col("cp_contracts") / F.col("customer_contracts"))
-        .withColumn("value_concentration", F.col("cp_total_value") / F.col("customer_total_value"))
-        .withColumn("provider_dependency", dependency)
-        .withColumn("customer_loyalty", dependency)
+    return df.withColumns(
+        {
+            "provider_concentration": F.col("cp_contracts") / F.col("customer_contracts"),
+            "value_concentration": F.col("cp_total_value") / F.col("customer_total_value"),
+            "provider_dependency": dependency,
+            "customer_loyalty": dependency,
+        }
     )
 
 
@@ -143,13 +140,26 @@ def feature_table(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig =
     df = df.join(cu, [*scope, "customer_bin"], "left")
     df = df.join(methods, [*scope, "order_method_id"], "left")
     df = attach(df, amounts, scope)
-    df = calendar_features(df)
-    df = price_features(df)
-    df = df.withColumn("price_category", price_category(F.col("contract_sum"), F.col("decile_edges")))
-    df = concentration_ratios(df)
-    df = df.withColumn("provider_market_share", F.col("provider_total_value") / F.col("market_value"))
-    df = provider_win_rate(df)
-    return df
+    x = F.col("contract_sum")
+    d = F.col("accept_date")
+    dependency = F.col("cp_contracts") / F.col("provider_contracts")
+    return df.withColumns(
+        {
+            "year": F.year(d),
+            "month": F.month(d),
+            "quarter": F.quarter(d),
+            "day_of_week": F.weekday(d),
+            "payment_ratio": F.col("paid_sum") / (x + F.lit(1e-6)),
+            "log_sum": F.log1p(x),
+            "price_category": price_category(x, F.col("decile_edges")),
+            "provider_concentration": F.col("cp_contracts") / F.col("customer_contracts"),
+            "value_concentration": F.col("cp_total_value") / F.col("customer_total_value"),
+            "provider_dependency": dependency,
+            "customer_loyalty": dependency,
+            "provider_market_share": F.col("provider_total_value") / F.col("market_value"),
+            "provider_win_rate": F.col("provider_contracts") / F.col("method_contracts"),
+        }
+    )
 
 
 def attach_profiles(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:

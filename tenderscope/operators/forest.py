@@ -5,7 +5,7 @@
   Tree ``t`` takes the ``m = min(sample, N)`` pool rows with the smallest
   number derived from ``(seed, t, row_id)``, a uniform draw without
   replacement that does not depend on partitioning.
-* Fit: one ``applyInPandas`` group per tree grows it to depth
+* Fit: ``applyInPandas`` groups (a block of trees each) grow every tree to depth
   ``ceil(log2(m))``.  Node ``i`` has children ``2i`` and ``2i + 1``; a node
   splits on a random feature that varies there, at a uniform cut between its
   extremes, ``value <= cut`` going left.  The model has at most
@@ -35,6 +35,8 @@ from tenderscope.config import DEFAULT_CONFIG, RiskConfig
 from tenderscope.functions.frames import unit_uniform
 
 EULER_GAMMA = 0.5772156649
+# Number of pandas groups the trees of one scope are grown in.
+FIT_BLOCKS = 16
 
 MODEL_FIELDS = [
     T.StructField("tree", T.IntegerType()),
@@ -135,19 +137,23 @@ def fit_forest(
     schema = T.StructType([features.schema[c] for c in scope] + MODEL_FIELDS)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("row_id", kind="stable")
-        m = min(len(pdf), sample_cap)
-        tree = int(pdf["tree"].iloc[0])
-        x = pdf[columns].to_numpy(dtype=float)
-        nodes = _grow_tree(x, seed, tree, tree_depth(m))
-        out = pd.DataFrame(nodes, columns=["node", "feature", "cut", "size"])
-        for c in scope:
-            out[c] = pdf[c].iloc[0]
-        out["tree"] = tree
-        out["sample_size"] = m
-        return out[[*scope, "tree", "node", "feature", "cut", "size", "sample_size"]]
-
-    return sample.groupBy(*scope, "tree").applyInPandas(grow, schema)
+        parts = []
+        for tree, rows in pdf.groupby("tree", sort=True):
+            rows = rows.sort_values("row_id", kind="stable")
+            m = min(len(rows), sample_cap)
+            x = rows[columns].to_numpy(dtype=float)
+            out = pd.DataFrame(_grow_tree(x, seed, int(tree), tree_depth(m)), columns=["node", "feature", "cut", "size"])
+            for c in scope:
+                out[c] = rows[c].iloc[0]
+            out["tree"] = int(tree)
+            out["sample_size"] = m
+            parts.append(out[[*scope, "tree", "node", "feature", "cut", "size", "sample_size"]])
+        return pd.concat(parts, ignore_index=True)
+
+    # Trees are grown in a few blocks per scope, each block one pandas group.
+    blocks = max(1, min(cfg.forest_trees, FIT_BLOCKS))
+    grouped = sample.withColumn("_block", F.pmod(F.col("tree"), F.lit(blocks)))
+    return grouped.groupBy(*scope, "_block").applyInPandas(lambda pdf: grow(pdf.drop(columns=["_block"])), schema)
 
 
 def _dense_model(model: pd.DataFrame, trees: int):

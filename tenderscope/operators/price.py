@@ -43,10 +43,11 @@ def robust_scale(df: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEF
         ],
     )
     out = attach(df, params, scope)
-    for c in MODEL_FEATURES:
-        value = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
-        out = out.withColumn(f"s_{c}", (value - F.col(f"_med_{c}")) / F.col(f"_iqr_{c}"))
-    return out.drop(*[f"_med_{c}" for c in MODEL_FEATURES], *[f"_iqr_{c}" for c in MODEL_FEATURES])
+    scaled = {
+        f"s_{c}": (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - F.col(f"_med_{c}")) / F.col(f"_iqr_{c}")
+        for c in MODEL_FEATURES
+    }
+    return out.withColumns(scaled).drop(*[f"_med_{c}" for c in MODEL_FEATURES], *[f"_iqr_{c}" for c in MODEL_FEATURES])
 
 
 def ml_risk(scored: DataFrame, scope: Sequence[str] = (), score: str = "anomaly_score") -> DataFrame:

@@ -35,7 +35,7 @@ _CARRIED = (
 
 def weighted_blend(price: Column, concentration: Column, splitting: Column, competition: Column, weights) -> Column:
     """w1 * price + w2 * concentration + w3 * splitting + w4 * competition, added in that order."""
-    w1, w2, w3, w4 = (F.lit(float(w)) for w in weights)
+    w1, w2, w3, w4 = (w if isinstance(w, Column) else F.lit(float(w)) for w in weights)
     return w1 * price + w2 * concentration + w3 * splitting + w4 * competition
 
 

@@ -29,26 +29,25 @@ def concentration_rules(df: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> Data
     exclusive = F.coalesce(
         (F.col("cp_duration_days") > cfg.long_term_days) & (pc > cfg.long_term_concentration), F.lit(False)
     )
-    df = (
-        df.withColumn("count_concentration", _score(pc > cfg.count_concentration_min, pc))
-        .withColumn(
-            "customer_dependency",
-            _score(
-                (F.col("provider_unique_customers") <= cfg.dependency_max_customers)
-                & (F.col("provider_contracts") > cfg.dependency_min_contracts),
-                cfg.dependency_score,
-            ),
-        )
-        .withColumn("value_concentration_score", _score(vc > cfg.value_concentration_min, vc))
-        .withColumn("long_term_exclusive", exclusive)
-        .withColumn("long_term_score", _score(exclusive, cfg.long_term_score))
-        .withColumn(
-            "market_dominance", _score(F.col("provider_market_share") > cfg.dominance_share, cfg.dominance_score)
-        )
+    count_conc = _score(pc > cfg.count_concentration_min, pc)
+    dependency = _score(
+        (F.col("provider_unique_customers") <= cfg.dependency_max_customers)
+        & (F.col("provider_contracts") > cfg.dependency_min_contracts),
+        cfg.dependency_score,
     )
-    strongest = F.greatest("count_concentration", "customer_dependency", "value_concentration_score", "market_dominance")
-    return df.withColumn(
-        "supplier_concentration", F.when(F.col("long_term_exclusive"), F.lit(cfg.long_term_score)).otherwise(strongest)
+    value_conc = _score(vc > cfg.value_concentration_min, vc)
+    dominance = _score(F.col("provider_market_share") > cfg.dominance_share, cfg.dominance_score)
+    strongest = F.greatest(count_conc, dependency, value_conc, dominance)
+    return df.withColumns(
+        {
+            "count_concentration": count_conc,
+            "customer_dependency": dependency,
+            "value_concentration_score": value_conc,
+            "long_term_exclusive": exclusive,
+            "long_term_score": _score(exclusive, cfg.long_term_score),
+            "market_dominance": dominance,
+            "supplier_concentration": F.when(exclusive, F.lit(cfg.long_term_score)).otherwise(strongest),
+        }
     )
 
 
@@ -67,13 +66,15 @@ def splitting_rules(df: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFram
     )
     gap = F.col("days_since_last")
     rapid = gap.isNotNull() & (gap < cfg.rapid_days) & (F.col("forward_contracts") > cfg.rapid_min_forward)
-    return (
-        df.withColumn("similar_amounts", similar)
-        .withColumn(
-            "round_amounts", _score(burst & (F.col("round_share") > cfg.round_share_min), cfg.round_score)
-        )
-        .withColumn("rapid_sequence", _score(rapid, cfg.rapid_score))
-        .withColumn("contract_splitting", F.greatest("similar_amounts", "round_amounts", "rapid_sequence"))
+    round_amounts = _score(burst & (F.col("round_share") > cfg.round_share_min), cfg.round_score)
+    rapid_sequence = _score(rapid, cfg.rapid_score)
+    return df.withColumns(
+        {
+            "similar_amounts": similar,
+            "round_amounts": round_amounts,
+            "rapid_sequence": rapid_sequence,
+            "contract_splitting": F.greatest(similar, round_amounts, rapid_sequence),
+        }
     )
 
 
@@ -82,37 +83,24 @@ def splitting_rules(df: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFram
 def competition_rules(df: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Adds low_competition_method, single_source, limited_providers, high_win_rate,
     closed_market and low_competition."""
-    df = (
-        df.withColumn(
-            "low_competition_method",
-            _score(F.col("method_competition_ratio") < cfg.competition_ratio_max, cfg.competition_ratio_score),
-        )
-        .withColumn(
-            "single_source",
-            _score(F.col("order_method_id").isin(*cfg.single_source_methods), cfg.single_source_score),
-        )
-        .withColumn(
-            "limited_providers",
-            _score(
-                (F.col("customer_unique_providers") <= cfg.limited_max_providers)
-                & (F.col("customer_contracts") > cfg.limited_min_contracts),
-                cfg.limited_score,
-            ),
-        )
-        .withColumn("high_win_rate", _score(F.col("provider_win_rate") > cfg.win_rate_min, cfg.win_rate_score))
-        .withColumn(
-            "closed_market",
-            _score(
-                (F.col("method_unique_providers") < cfg.closed_max_providers)
-                & (F.col("method_contracts") > cfg.closed_min_contracts),
-                cfg.closed_score,
-            ),
-        )
-    )
-    return df.withColumn(
-        "low_competition",
-        F.greatest("low_competition_method", "single_source", "limited_providers", "high_win_rate", "closed_market"),
-    )
+    rules = {
+        "low_competition_method": _score(
+            F.col("method_competition_ratio") < cfg.competition_ratio_max, cfg.competition_ratio_score
+        ),
+        "single_source": _score(F.col("order_method_id").isin(*cfg.single_source_methods), cfg.single_source_score),
+        "limited_providers": _score(
+            (F.col("customer_unique_providers") <= cfg.limited_max_providers)
+            & (F.col("customer_contracts") > cfg.limited_min_contracts),
+            cfg.limited_score,
+        ),
+        "high_win_rate": _score(F.col("provider_win_rate") > cfg.win_rate_min, cfg.win_rate_score),
+        "closed_market": _score(
+            (F.col("method_unique_providers") < cfg.closed_max_providers)
+            & (F.col("method_contracts") > cfg.closed_min_contracts),
+            cfg.closed_score,
+        ),
+    }
+    return df.withColumns({**rules, "low_competition": F.greatest(*rules.values())})
 
 
 # Price statistics ----------------------------------------------------------------
@@ -122,16 +110,16 @@ def price_rules(df: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     x = F.col("contract_sum")
     std = F.col("method_price_std")
     z = F.when(std > 0, F.least(F.abs(x - F.col("method_price_median")) / std / F.lit(cfg.zscore_scale), F.lit(1.0)))
+    z = F.coalesce(z, F.lit(0.0))
     fence = F.col("method_price_q3") + F.lit(cfg.iqr_fence) * F.col("method_price_iqr")
     above = F.coalesce(F.col("order_method_id").isNotNull() & (x > fence), F.lit(False))
-    return (
-        df.withColumn("z_score", F.coalesce(z, F.lit(0.0)))
-        .withColumn("above_fence", above)
-        .withColumn(
-            "stat_score",
-            F.when(F.col("above_fence"), F.greatest("z_score", F.lit(cfg.fence_score))).otherwise(F.col("z_score")),
-        )
-        .withColumn("is_extreme", F.coalesce(x > F.col("p99"), F.lit(False)))
+    return df.withColumns(
+        {
+            "z_score": z,
+            "above_fence": above,
+            "stat_score": F.when(above, F.greatest(z, F.lit(cfg.fence_score))).otherwise(z),
+            "is_extreme": F.coalesce(x > F.col("p99"), F.lit(False)),
+        }
     )
 
 

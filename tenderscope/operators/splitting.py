@@ -198,6 +198,6 @@ def attach_pair_stats(valid: DataFrame, stats: DataFrame, scope: Sequence[str] =
     out = valid.join(stats, [*pk, "accept_date"])
     first = F.col("row_id") == F.col("min_row_id")
     prev = F.when(first, F.col("prev_ts")).otherwise(F.col("accept_date"))
-    return out.withColumn("prev_date", prev).withColumn(
-        "days_since_last", whole_days_between(F.col("prev_date"), F.col("accept_date"))
+    return out.withColumns(
+        {"prev_date": prev, "days_since_last": whole_days_between(prev, F.col("accept_date"))}
     ).drop("min_row_id", "prev_ts")
