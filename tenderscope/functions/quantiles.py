@@ -41,9 +41,10 @@ def exact_quantiles(
     """One row per group of ``keys`` with the exact quantiles of each column.
 
     Output columns: the keys, ``<column>__n`` (non-null count) and
-    ``<column>__q<i>`` for the i-th entry of ``probs``.  Nulls are ignored; a
-    group with no values gets null quantiles.  With no keys the result has
-    exactly one row.
+    ``<column>__q<i>`` for the i-th entry of ``probs``.  Nulls are ignored.
+    With no keys the result has exactly one row (null quantiles when there are
+    no values); with keys, every group with at least one non-null value
+    appears.
 
     Groups of at most ``accuracy / 2`` rows use Spark's exact ``percentile``,
     whose buffer is bounded by the group size.  Larger groups are bracketed by
@@ -74,94 +75,91 @@ def exact_quantiles(
     small = (
         slim.filter(F.col("_rows") <= small_group)
         .groupBy(*keys)
-        .agg(*[F.percentile(c, ps).alias(f"{c}__all") for c in columns])
+        .agg(*[F.count(c).alias(f"{c}__n") for c in columns], *[F.percentile(c, ps).alias(f"{c}__all") for c in columns])
         .select(
             *keys,
+            *[f"{c}__n" for c in columns],
             *[F.col(f"{c}__all")[jj].alias(quantile_column(c, order[jj])) for c in columns for jj in range(k)],
         )
     )
 
-    # 2b. Large groups: rows below each lower end, and the values inside any bracket.
+    # 2b. Large groups: each value once with its count, its position among the
+    #     lower bracket ends, and the value itself when it lies in a bracket.
     large = slim.filter(F.col("_rows") > small_group)
     entries = []
     for ci, c in enumerate(columns):
         br = F.col(f"{c}__br")
         x = F.col(c)
-        lo = [br[j] for j in range(k)]
-        hi = [br[j + k] for j in range(k)]
-        below_ends = sum((F.when(lo[j] <= x, 1).otherwise(0) for j in range(k)), F.lit(0))
+        below_ends = sum((F.when(br[j] <= x, 1).otherwise(0) for j in range(k)), F.lit(0))
         inside = None
         for j in range(k):
-            cond = (lo[j] <= x) & (x <= hi[j])
+            cond = (br[j] <= x) & (x <= br[j + k])
             inside = cond if inside is None else (inside | cond)
         entries.append(
             F.when(
                 x.isNotNull(),
-                F.struct(F.lit(ci).alias("col"), below_ends.alias("bin"), F.when(inside, x).alias("v")),
+                F.struct(
+                    F.lit(ci).alias("col"),
+                    below_ends.alias("bin"),
+                    F.when(inside, x).alias("v"),
+                    br.alias("br"),
+                    F.col(f"{c}__n").alias("n"),
+                ),
             )
         )
     exploded = large.select(*keys, F.explode(F.array_compact(F.array(*entries))).alias("e"))
-    counted = exploded.groupBy(*keys, "e.col", "e.bin", "e.v").agg(F.count(F.lit(1)).alias("cnt"))
+    counted = exploded.groupBy(*keys, "e.col", "e.bin", "e.v", "e.br", "e.n").agg(F.count(F.lit(1)).alias("cnt"))
 
-    # Rows strictly below lower end j are those with bin <= j.
-    below = counted.groupBy(*keys, "col").agg(
-        *[F.sum(F.when(F.col("bin") <= j, F.col("cnt")).otherwise(0)).alias(f"below{j}") for j in range(k)],
-        F.sum("cnt").alias("n"),
-    )
-    bracket_rows = brackets.filter(F.col("_rows") > small_group).select(
-        *keys,
-        F.explode(
-            F.array(*[F.struct(F.lit(ci).alias("col"), F.col(f"{c}__br").alias("br")) for ci, c in enumerate(columns)])
-        ).alias("b"),
-    ).select(*keys, "b.col", "b.br")
-    band = counted.filter(F.col("v").isNotNull()).join(bracket_rows, keys + ["col"])
-    in_bracket = [
-        F.when((F.col("br")[j] <= F.col("v")) & (F.col("v") <= F.col("br")[j + k]), F.lit(j)) for j in range(k)
-    ]
-    band = band.select(*keys, "col", "v", "cnt", F.explode(F.array_compact(F.array(*in_bracket))).alias("j"))
-    band = band.join(below, keys + ["col"])
-    below_j = F.lit(None).cast("bigint")
+    # 3. One rank window per target: rows below the target's lower end come
+    #    first (as one null value each), then the bracket's values in order.
+    #    A value is below lower end j exactly when j >= bin.
+    v = F.col("v")
+    parts = []
     for j in range(k):
-        below_j = F.when(F.col("j") == j, F.col(f"below{j}")).otherwise(below_j)
+        in_band = v.isNotNull() & (F.col("br")[j] <= v) & (v <= F.col("br")[j + k])
+        parts.append(F.when(in_band, F.struct(F.lit(j).alias("j"), v.alias("rv"))))
+        parts.append(F.when(F.col("bin") <= j, F.struct(F.lit(j).alias("j"), F.lit(None).cast("double").alias("rv"))))
+    contributions = counted.select(
+        *keys, "col", "n", "cnt", F.explode(F.array_compact(F.array(*parts))).alias("t")
+    ).select(*keys, "col", "n", "cnt", "t.j", "t.rv")
+    w = (
+        Window.partitionBy(*keys, "col", "j")
+        .orderBy(F.asc_nulls_first("rv"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     p_j = F.lit(None).cast("double")
     for j in range(k):
         p_j = F.when(F.col("j") == j, F.lit(ps[j])).otherwise(p_j)
-    w = Window.partitionBy(*keys, "col", "j").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = band.select(
-        *keys,
-        "col",
-        "j",
-        "v",
-        (below_j + F.sum("cnt").over(w)).alias("last_rank"),
-        "cnt",
+    ranked = contributions.select(
+        *keys, "col", "j", "rv", "cnt", "n",
+        F.sum("cnt").over(w).alias("last_rank"),
         (p_j * (F.col("n") - 1)).alias("pos"),
-    )
+    ).filter(F.col("rv").isNotNull())
     first_rank = F.col("last_rank") - F.col("cnt") + 1
     lo_rank = F.floor("pos") + 1
     hi_rank = F.ceil("pos") + 1
     per_target = ranked.groupBy(*keys, "col", "j").agg(
-        F.max(F.when((first_rank <= lo_rank) & (lo_rank <= F.col("last_rank")), F.col("v"))).alias("v_lo"),
-        F.max(F.when((first_rank <= hi_rank) & (hi_rank <= F.col("last_rank")), F.col("v"))).alias("v_hi"),
+        F.max(F.when((first_rank <= lo_rank) & (lo_rank <= F.col("last_rank")), F.col("rv"))).alias("v_lo"),
+        F.max(F.when((first_rank <= hi_rank) & (hi_rank <= F.col("last_rank")), F.col("rv"))).alias("v_hi"),
         F.first("pos").alias("pos"),
+        F.first("n").alias("n"),
     )
     q = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("pos") - F.floor("pos"))
     big = per_target.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("col") == ci, F.col("n"))).alias(f"{c}__n") for ci, c in enumerate(columns)],
         *[
             F.max(F.when((F.col("col") == ci) & (F.col("j") == jj), q)).alias(quantile_column(c, order[jj]))
             for ci, c in enumerate(columns)
             for jj in range(k)
-        ]
+        ],
     )
 
-    # 3. Both kinds of group, with the counts.
+    # 4. Both kinds of group.  A large group whose values are all null for one
+    #    column has no rows for it; its count is 0.
     values = small.unionByName(big)
-    counts = brackets.select(*keys, *[f"{c}__n" for c in columns])
+    counts_fixed = [F.coalesce(F.col(f"{c}__n"), F.lit(0)).cast("bigint").alias(f"{c}__n") for c in columns]
+    quantiles = [quantile_column(c, i) for c in columns for i in range(k)]
     if keys:
-        return counts.join(values, keys, "left")
-    return _single(counts, values)
-
-
-def _single(counts: DataFrame, values: DataFrame) -> DataFrame:
-    """Global case: exactly one row even when there are no values."""
+        return values.select(*keys, *counts_fixed, *quantiles)
     merged = values.agg(*[F.max(c).alias(c) for c in values.columns])
-    return counts.crossJoin(merged)
+    return merged.select(*counts_fixed, *quantiles)

@@ -62,12 +62,12 @@ def score_contracts(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig
     rules = rule_table(valid, scope, cfg).select(*scope, *VALID_COLUMNS, *_CARRIED)
     rules = materialize(rules)
     if cfg.use_forest:
-        scaled = robust_scale(rules, scope, cfg)
+        scaled = materialize(robust_scale(rules, scope, cfg).select(*scope, "row_id", *SCALED_FEATURES))
         model = fit_forest(scaled, SCALED_FEATURES, scope, cfg)
         if scope:
             model = materialize(model)
-        scored = score_forest(scaled, model, SCALED_FEATURES, scope, cfg)
-        scored = materialize(scored.drop(*SCALED_FEATURES))
+        model_scores = score_forest(scaled, model, SCALED_FEATURES, scope, cfg).select(*scope, "row_id", "anomaly_score")
+        scored = rules.join(materialize(model_scores), [*scope, "row_id"])
         scored = ml_risk(scored, scope)
     else:
         scored = rules.withColumn("anomaly_score", F.lit(None).cast("double")).withColumn("ml_risk", F.lit(0.0))

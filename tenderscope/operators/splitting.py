@@ -126,32 +126,39 @@ def pair_time_stats(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig
     # Boundary days: each timestamp probes the day 30 days before (rows at or
     # after its time of day) and the day 30 days after (rows at or before it).
     zero = F.lit(0.0)
+    carried = ("min_row_id", "cp_contracts", "cp_total_value", "cp_avg_value", "cp_first_date", "cp_last_date",
+               "cp_duration_days")
     data = k2.select(
         *pk, "day", "tod", F.lit(1).alias("kind"), "accept_date", F.col("accept_date").alias("key_ts"),
         *[F.col(m).cast("double").alias(m) for m in _MOMENTS],
+        *carried,
     )
+    nulls = [F.lit(None).cast(k2.schema[c].dataType).alias(c) for c in carried]
     low = k2.select(
         *pk, (F.col("day") - days).alias("day"), "tod", F.lit(0).alias("kind"),
         F.lit(None).cast("timestamp_ntz").alias("accept_date"), F.col("accept_date").alias("key_ts"),
-        *[zero.alias(m) for m in _MOMENTS],
+        *[zero.alias(m) for m in _MOMENTS], *nulls,
     )
     high = k2.select(
         *pk, (F.col("day") + days).alias("day"), "tod", F.lit(2).alias("kind"),
         F.lit(None).cast("timestamp_ntz").alias("accept_date"), F.col("accept_date").alias("key_ts"),
-        *[zero.alias(m) for m in _MOMENTS],
+        *[zero.alias(m) for m in _MOMENTS], *nulls,
     )
     probes = data.unionByName(low).unionByName(high)
     w_tod = Window.partitionBy(*pk, "day").orderBy("tod", "kind")
     running = w_tod.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = w_tod.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*pk, "day")
+    is_data = F.col("kind") == 1
     probed = probes.select(
         *pk,
         "kind",
         "key_ts",
+        F.when(is_data, F.col("day")).alias("own_day"),
         *[F.sum(m).over(running).alias(f"run_{m}") for m in _MOMENTS],
         *[F.sum(m).over(whole).alias(f"tot_{m}") for m in _MOMENTS],
         F.last("accept_date", ignorenulls=True).over(earlier).alias("prev_in_day"),
+        *carried,
     )
     is_low = F.col("kind") == 0
     is_high = F.col("kind") == 2
@@ -159,10 +166,12 @@ def pair_time_stats(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig
         *[F.sum(F.when(is_low, F.col(f"tot_{m}") - F.col(f"run_{m}"))).alias(f"lo_{m}") for m in _MOMENTS],
         *[F.sum(F.when(is_high, F.col(f"run_{m}"))).alias(f"hi_{m}") for m in _MOMENTS],
         F.sum(F.when(is_low, F.col("tot_n"))).alias("low_day_n"),
-        F.max(F.when(F.col("kind") == 1, F.col("prev_in_day"))).alias("prev_in_day"),
+        F.max(F.when(is_data, F.col("prev_in_day"))).alias("prev_in_day"),
+        F.max("own_day").alias("day"),
+        *[F.max(c).alias(c) for c in carried],
     )
 
-    joined = k2.join(boundary, [*pk, "accept_date"]).join(day_stats, [*pk, "day"])
+    joined = boundary.join(day_stats, [*pk, "day"])
     tot = {m: F.col(f"in_{m}") + F.col(f"lo_{m}") + F.col(f"hi_{m}") for m in _MOMENTS}
     n = tot["n"]
     spread = tot["m2"] + tot["b"] - tot["a"] * tot["a"] / n
