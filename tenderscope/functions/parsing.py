@@ -25,8 +25,7 @@ _INF = float("inf")
 def parse_number(text: Column) -> Column:
     """The finite double written in ``text``, else null (NaN, inf, '12 500,00', 'n/a')."""
     s = F.trim(text)
-    value = F.expr("try_cast(NULL AS DOUBLE)")
-    parsed = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double")).otherwise(value)
+    parsed = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
     return F.when(F.abs(parsed) < F.lit(_INF), parsed)
 
 

@@ -100,3 +100,18 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 def rejected_reasons(raw: DataFrame) -> DataFrame:
     """``row_id`` and ``reason`` of every rejected row."""
     return rejected_rows(raw).select("row_id", "reason")
+
+
+def with_row_ids(raw: DataFrame) -> DataFrame:
+    """Give rows without a load ordinal a stable ``row_id``.
+
+    The id hashes the seven contract texts together with the row's ordinal
+    among exact copies, so it is the same whatever the partitioning and
+    repeated lines stay separate contracts.  Ties in date order then follow
+    this id instead of the file position.
+    """
+    from pyspark.sql import Window
+
+    cols = [F.col(c).cast("string") for c in REQUIRED_COLUMNS]
+    copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
+    return raw.withColumn("row_id", F.xxhash64(*cols, copy_no))

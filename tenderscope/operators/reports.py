@@ -195,3 +195,69 @@ def rule_hit_counts(rules: DataFrame) -> DataFrame:
         ]
     )
     return hits.unpivot([], list(RULE_COLUMNS), "rule", "hits").select("rule", F.col("hits").cast("bigint"))
+
+
+def summary_report(results: DataFrame, generated_at: str, top_k: int = 10) -> DataFrame:
+    """The plain-text report as ``(line_no, line)`` rows, ready for ``write.text``.
+
+    Counts and amounts carry thousands separators; percentages have one
+    decimal, scores three and the value at risk two.
+    """
+    red = F.col("risk_level") == RED
+    s = results.agg(
+        F.count(F.lit(1)).alias("total"),
+        _level_count(RED).alias("red"),
+        _level_count(YELLOW).alias("yellow"),
+        _level_count(GREEN).alias("green"),
+        F.avg("risk_score").alias("avg_risk"),
+        *[F.avg(c).alias(c) for c in COMPONENTS],
+        F.coalesce(F.sum(F.when(red, F.col("contract_sum"))), F.lit(0.0)).alias("red_value"),
+        F.min("accept_date").cast("string").alias("first_date"),
+        F.max("accept_date").cast("string").alias("last_date"),
+    )
+
+    def text(value: Column) -> Column:
+        return F.coalesce(value, F.lit("n/a"))
+
+    def share(c: str) -> Column:
+        pct = F.try_divide(F.col(c) * F.lit(100.0), F.col("total"))
+        return F.concat(F.format_number(F.col(c), 0), F.lit(" ("), text(F.format_number(pct, 1)), F.lit("%)"))
+
+    lines = [
+        F.lit("CONTRACT RISK SCREENING REPORT"),
+        F.lit(f"Generated: {generated_at}"),
+        F.lit(""),
+        F.lit("Overview"),
+        F.concat(F.lit("Contracts scored: "), F.format_number("total", 0)),
+        F.concat(F.lit("Contract dates: "), text(F.col("first_date")), F.lit(" to "), text(F.col("last_date"))),
+        F.lit(""),
+        F.lit("Risk levels"),
+        F.concat(F.lit("RED: "), share("red")),
+        F.concat(F.lit("YELLOW: "), share("yellow")),
+        F.concat(F.lit("GREEN: "), share("green")),
+        F.concat(F.lit("Mean risk score: "), text(F.format_number("avg_risk", 3))),
+        F.lit(""),
+        F.lit("Mean component scores"),
+        *[
+            F.concat(F.lit(f"{label}: "), text(F.format_number(c, 3)))
+            for c, label in zip(COMPONENTS, COMPONENT_LABELS)
+        ],
+        F.lit(""),
+        F.lit("Value at risk"),
+        F.concat(F.lit("RED contracts: "), F.format_number("red", 0)),
+        F.concat(F.lit("Total RED value: "), F.format_number("red_value", 2), F.lit(" KZT")),
+        F.lit(""),
+        F.lit(f"Top {top_k} risk scores"),
+    ]
+    head = s.select(F.posexplode(F.array(*lines)).alias("pos", "line")).select(
+        (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    )
+    offset = len(lines)
+    top = top_risks(results, top_k).select(
+        (F.col("rank") + F.lit(offset)).cast("int").alias("line_no"),
+        F.concat(
+            F.lit("Lot "), F.col("lot_id"), F.lit(": risk "), F.format_number("risk_score", 3),
+            F.lit(", "), F.format_number("contract_sum", 0), F.lit(" KZT"),
+        ).alias("line"),
+    )
+    return head.unionByName(top)

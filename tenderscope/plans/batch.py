@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderscope.config import DEFAULT_CONFIG, RiskConfig
-from tenderscope.operators.ingest import check_required, coerce_types, valid_contracts
+from tenderscope.operators.ingest import check_required, coerce_types, valid_contracts, with_row_ids
 from tenderscope.operators.reports import risk_summary, top_risks
 from tenderscope.operators.risk import risk_scores
 from tenderscope.sources.exports import results_csv, write_csv_run
@@ -36,9 +36,8 @@ def read_raw(spark: SparkSession, input_path: str, fmt: str = "parquet") -> Data
     """Raw contract rows from Parquet, or from a CSV file with a header (all columns as text)."""
     if fmt == "csv":
         raw = spark.read.options(header="true", escape='"', inferSchema="false").csv(input_path)
-        if "row_id" not in raw.columns:
-            raise ValueError("CSV input needs a row_id column giving each line's position")
-        return raw
+        check_required(raw)
+        return raw if "row_id" in raw.columns else with_row_ids(raw)
     return spark.read.parquet(input_path)
 
 

@@ -8,6 +8,7 @@ shared folder a cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,7 +88,7 @@ def rejected_contract_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the quarantine table (raw text beside the reason) and returns row_id and reason."""
     quarantine = rejected_rows(read_contract_rows(spark, base_dir))
     target = output_folder(spark, "rejected_contract_rows")
-    run = f"{target}/run={exports._new_run_id()}"
+    run = f"{target}/run={exports.new_run_id()}"
     quarantine.write.mode("errorifexists").parquet(run)
     return spark.read.parquet(run).select("row_id", "reason")
 
@@ -328,6 +329,12 @@ def customer_risk_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_risk_rollup(_results(spark, base_dir))
 
 
+def summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The text report of a scoring run; the timestamp is the start of the job."""
+    started = datetime.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
+    return reports.summary_report(_results(spark, base_dir), started)
+
+
 # Exports -----------------------------------------------------------------------------
 
 def results_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,17 @@ from tenderscope.operators.risk import risk_level, weighted_blend
 
 WEIGHT_COLUMNS = ("price_weight", "concentration_weight", "splitting_weight", "competition_weight")
 
+# Every contract is re-graded under every preset, so the preset table is
+# broadcast; its size is checked first.
+MAX_PRESETS = 10_000
+
+
+def _checked(presets: DataFrame) -> DataFrame:
+    n = presets.count()
+    if n > MAX_PRESETS:
+        raise ValueError(f"{n} weight presets; at most {MAX_PRESETS} can be compared in one pass")
+    return F.broadcast(presets)
+
 
 def usable_presets(presets: DataFrame) -> DataFrame:
     """Presets whose four weights add up to more than 0, with weights normalised to sum to one."""
@@ -35,7 +46,7 @@ def _blend(scored: DataFrame) -> F.Column:
 def reweighted_risk(scored: DataFrame, presets: DataFrame, preset_id: int, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every contract re-graded under one preset; a preset with zero total weight gives no rows."""
     chosen = usable_presets(presets).filter(F.col("preset_id") == preset_id)
-    joined = scored.crossJoin(F.broadcast(chosen))
+    joined = scored.crossJoin(_checked(chosen))
     blend = _blend(joined)
     return joined.select(
         "row_id",
@@ -48,14 +59,14 @@ def reweighted_risk(scored: DataFrame, presets: DataFrame, preset_id: int, cfg:
 def preset_level_counts(scored: DataFrame, presets: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Contracts per level under every usable preset, 0 for an empty level.
 
-    The preset table is small by nature (one row per saved slider setting), so
-    it is broadcast and each partition counts all presets in one pass with a
-    partial aggregation before any shuffle.
+    The preset table is small by nature (one row per saved slider setting); its
+    size is checked, it is broadcast, and each partition counts all presets in
+    one pass with a partial aggregation before any shuffle.
     """
     usable = usable_presets(presets)
     joined = scored.select(
         "price_anomaly", "supplier_concentration", "contract_splitting", "low_competition"
-    ).crossJoin(F.broadcast(usable))
+    ).crossJoin(_checked(usable))
     counts = joined.groupBy("preset_id", risk_level(_blend(joined), cfg).alias("risk_level")).agg(
         F.count(F.lit(1)).alias("contracts")
     )

@@ -36,13 +36,13 @@ HIGH_RISK_CSV_SCHEMA = (
 )
 
 
-def _new_run_id() -> str:
+def new_run_id() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
 
 
 def write_csv_run(df: DataFrame, target: str, single_file: bool = False) -> str:
     """Write ``df`` as CSV with a header into a new run under ``target``; returns the run folder."""
-    run_id = _new_run_id()
+    run_id = new_run_id()
     run_dir = f"{target.rstrip('/')}/run={run_id}"
     out = df.coalesce(1) if single_file else df
     out.write.options(**CSV_OPTIONS).mode("errorifexists").csv(run_dir)

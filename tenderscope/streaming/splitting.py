@@ -4,11 +4,11 @@ A contract's splitting score depends only on the rows of its own
 buyer-supplier pair, so every micro-batch:
 
 1. appends its validated rows to the pair-rows state table (one folder per
-   batch attempt; readers drop repeats by ``row_id``, so a replayed batch
-   never doubles a row);
+   batch attempt, partitioned by a hash bucket of the pair; readers drop
+   repeats by ``row_id``, so a replayed batch never doubles a row);
 2. recomputes the splitting score of every row of each pair the batch touched,
-   from that pair's full history, with the same distributed pair-series plan
-   as the batch scorer;
+   from that pair's full history (read from the touched buckets only), with
+   the same distributed pair-series plan as the batch scorer;
 3. appends, as a new revision, only the rows whose score changed.
 
 The current score of a row is its latest revision.  Batches may hold any mix of
@@ -32,6 +32,14 @@ STATE_COLUMNS = ("row_id", "customer_bin", "provider_bin", "contract_sum", "acce
 SCORE_SCHEMA = "row_id bigint, customer_bin string, provider_bin bigint, contract_splitting double, batch_id bigint"
 STATE_SCHEMA = "row_id bigint, customer_bin string, provider_bin bigint, contract_sum double, accept_date timestamp_ntz"
 
+# State and revisions are partitioned by a hash bucket of the pair, so a batch
+# reads only the buckets of the pairs it touched.
+STATE_BUCKETS = 256
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64(*PAIR), F.lit(STATE_BUCKETS)).cast("int")
+
 
 def pair_splitting_scores(rows: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Splitting score of every row, from its pair's rows alone."""
@@ -39,13 +47,20 @@ def pair_splitting_scores(rows: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) ->
     return splitting_rules(series, cfg).select("row_id", *PAIR, "contract_splitting")
 
 
-def _read_state(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{state}/*").dropDuplicates(["row_id"])
+def _read(spark: SparkSession, folder: str, schema: str, buckets=None) -> DataFrame:
+    df = spark.read.schema(f"{schema}, bucket int, attempt string").option("basePath", folder).parquet(folder)
+    if buckets is not None:
+        df = df.filter(F.col("bucket").isin(list(buckets)))
+    return df
+
+
+def _read_state(spark: SparkSession, state: str, buckets=None) -> DataFrame:
+    return _read(spark, state, STATE_SCHEMA, buckets).drop("bucket", "attempt").dropDuplicates(["row_id"])
 
 
-def current_scores(spark: SparkSession, scores: str) -> DataFrame:
+def current_scores(spark: SparkSession, scores: str, buckets=None) -> DataFrame:
     """The latest revision of every row's splitting score."""
-    revisions = spark.read.schema(SCORE_SCHEMA).parquet(f"{scores}/*")
+    revisions = _read(spark, scores, SCORE_SCHEMA, buckets)
     return revisions.groupBy("row_id").agg(
         F.max_by("customer_bin", "batch_id").alias("customer_bin"),
         F.max_by("provider_bin", "batch_id").alias("provider_bin"),
@@ -53,24 +68,30 @@ def current_scores(spark: SparkSession, scores: str) -> DataFrame:
     )
 
 
+def _write(df: DataFrame, folder: str, attempt: str) -> None:
+    df.withColumn("bucket", _bucket()).write.partitionBy("bucket").mode("errorifexists").parquet(
+        f"{folder}/attempt={attempt}"
+    )
+
+
 def _batch_writer(state: str, scores: str, cfg: RiskConfig):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(*STATE_COLUMNS)
-        attempt = uuid.uuid4().hex[:12]
-        rows.write.mode("errorifexists").parquet(f"{state}/batch={batch_id:012d}-{attempt}")
+        attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        _write(rows, state, attempt)
         touched = rows.select(*PAIR).distinct()
-        history = _read_state(spark, state).join(touched, list(PAIR), "left_semi")
+        # At most STATE_BUCKETS small integers reach the driver.
+        buckets = [r[0] for r in touched.select(_bucket().alias("b")).distinct().collect()]
+        history = _read_state(spark, state, buckets).join(touched, list(PAIR), "left_semi")
         fresh = pair_splitting_scores(history, cfg)
-        previous = current_scores(spark, scores).select("row_id", F.col("contract_splitting").alias("_old"))
+        previous = current_scores(spark, scores, buckets).select("row_id", F.col("contract_splitting").alias("_old"))
         changed = (
             fresh.join(previous, "row_id", "left")
             .filter(F.col("_old").isNull() | (F.col("_old") != F.col("contract_splitting")))
             .drop("_old")
         )
-        changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(
-            f"{scores}/batch={batch_id:012d}-{attempt}"
-        )
+        _write(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), scores, attempt)
 
     return process
 
@@ -87,10 +108,9 @@ def run_splitting_stream(
 ) -> DataFrame:
     """Process every file available under ``source``; returns the current scores."""
     for folder, schema in ((state, STATE_SCHEMA), (scores, SCORE_SCHEMA)):
-        # An empty first folder lets the first batch read the (empty) history.
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(
-            f"{folder}/batch=start-{uuid.uuid4().hex[:12]}"
-        )
+        # An empty first attempt lets the first batch read the (empty) history.
+        empty = spark.createDataFrame([], schema)
+        _write(empty, folder, f"start-{uuid.uuid4().hex[:12]}")
     query = (
         validated_stream(raw_contract_stream(spark, source, file_glob, files_per_batch))
         .writeStream.foreachBatch(_batch_writer(state, scores, cfg))

@@ -23,3 +23,19 @@ def test_round_trip_keeps_texts(spark, scratch):
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, df.collect()))
     write_csv_run(results_csv(df.limit(1)), target)
     assert read_csv_run(spark, target, SCORED_CSV_SCHEMA).count() == 1
+
+
+def test_batch_job_reads_csv_without_row_ids(spark, scratch):
+    from tenderscope.plans.batch import run_analysis
+    from tenderscope.sources.exports import read_csv_run
+
+    # Made-up CSV export: a repeated line stays two contracts.
+    header = "lot_id,provider_bin,customer_bin,contract_sum,paid_sum,accept_date,order_method_id"
+    body = [f"L{i},{100 + i % 3},C{i % 2},{1000 + 10 * i},5,2023-01-{1 + i:02d},{1 + i % 2}" for i in range(12)]
+    path = os.path.join(scratch, "in.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join([header, *body, body[0]]) + "\n")
+    run = run_analysis(spark, path, os.path.join(scratch, "out"), fmt="csv")
+    assert run.valid_count == 13
+    assert read_csv_run(spark, os.path.join(scratch, "out"), SCORED_CSV_SCHEMA).count() == 13
+    assert len(run.top) == 10
