@@ -60,14 +60,20 @@ def exact_quantiles(
     small_group = max(1, accuracy // 2)
     bracket_probs = [max(0.0, p - margin) for p in ps] + [min(1.0, p + margin) for p in ps]
 
-    # 1. Group sizes route each group to one of two exact methods.
+    # 1. Group sizes and sketch brackets.
+    sketch_aggs = [F.count(F.lit(1)).alias("_rows")]
+    for c in columns:
+        sketch_aggs += [
+            F.count(c).alias(f"{c}__n"),
+            F.percentile_approx(c, bracket_probs, accuracy).alias(f"{c}__br"),
+        ]
     grouped = df.groupBy(*keys) if keys else df.groupBy()
-    sizes = grouped.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(f"{c}__n") for c in columns])
-    routed = attach(df.select(*keys, *columns), sizes, keys)
+    brackets = grouped.agg(*sketch_aggs)
+    slim = attach(df.select(*keys, *columns), brackets, keys)
 
     # 2a. Small groups: the built-in exact percentile.
     small = (
-        routed.filter(F.col("_rows") <= small_group)
+        slim.filter(F.col("_rows") <= small_group)
         .groupBy(*keys)
         .agg(*[F.count(c).alias(f"{c}__n") for c in columns], *[F.percentile(c, ps).alias(f"{c}__all") for c in columns])
         .select(
@@ -77,17 +83,9 @@ def exact_quantiles(
         )
     )
 
-    # Sketch brackets for the large groups only.
-    large_rows = routed.filter(F.col("_rows") > small_group)
-    large_grouped = large_rows.groupBy(*keys) if keys else large_rows.groupBy()
-    brackets = large_grouped.agg(
-        *[F.percentile_approx(c, bracket_probs, accuracy).alias(f"{c}__br") for c in columns]
-    )
-    slim = attach(large_rows, brackets, keys)
-
     # 2b. Large groups: each value once with its count, its position among the
     #     lower bracket ends, and the value itself when it lies in a bracket.
-    large = slim
+    large = slim.filter(F.col("_rows") > small_group)
     entries = []
     for ci, c in enumerate(columns):
         br = F.col(f"{c}__br")
