@@ -29,6 +29,7 @@ def test_parse_and_reject(spark):
 
 
 def test_files_are_scored_apart(spark):
+    # Made-up contract lines; the second file reuses the first file's lines with other paid sums.
     body = [f"L{i},{100 + i % 3},C{i % 4},{1000 + 37 * i},{500},2023-01-{1 + i % 28:02d},{1 + i % 3}" for i in range(40)]
     one = {7: [HEADER] + body}
     two = {7: [HEADER] + body, 8: [HEADER] + [b.replace(",500,", ",900,") for b in body[:10]]}
