@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result is fully determined.
+"""SQL (DuckDB dialect) stating the result of every query whose result is fully determined.
 
 Each statement reads the raw tables registered as views under their own names
 (``contract_rows``, ``upload_lines``, ``weight_presets``) and restates a
@@ -302,8 +302,8 @@ FROM scored"""
 DATE_RANGE_SQL = _with(*_BASE) + "SELECT min(accept_date) AS first_date, max(accept_date) AS last_date FROM valid"
 
 
-def reference_queries() -> dict[str, str]:
-    """Query name to reference SQL, for every query whose result the SQL states exactly."""
+def expected_result_sql() -> dict[str, str]:
+    """Query name to the SQL of its expected result, for every query whose result the SQL states exactly."""
     out = {}
     for name, value in globals().items():
         if name.endswith("_SQL") and isinstance(value, str):
