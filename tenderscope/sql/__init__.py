@@ -146,37 +146,37 @@ gaps AS (
 RULES_CTE = """rules AS (
   SELECT f.row_id, f.lot_id, f.provider_bin, f.customer_bin, f.contract_sum, f.paid_sum, f.accept_date,
          f.order_method_id,
-         CASE WHEN f.provider_concentration > 0.5 THEN f.provider_concentration ELSE 0.0 END AS count_concentration,
-         CASE WHEN f.provider_unique_customers <= 2 AND f.provider_contracts > 10 THEN 0.85 ELSE 0.0 END
+         CASE WHEN f.provider_concentration > 0.5 THEN f.provider_concentration ELSE 0.0e0 END AS count_concentration,
+         CASE WHEN f.provider_unique_customers <= 2 AND f.provider_contracts > 10 THEN 0.85e0 ELSE 0.0e0 END
            AS customer_dependency,
-         CASE WHEN f.value_concentration > 0.7 THEN f.value_concentration ELSE 0.0 END AS value_concentration_score,
+         CASE WHEN f.value_concentration > 0.7 THEN f.value_concentration ELSE 0.0e0 END AS value_concentration_score,
          coalesce(f.cp_duration_days > 365 AND f.provider_concentration > 0.8, false) AS long_term_exclusive,
-         CASE WHEN f.provider_market_share > 0.2 THEN 0.6 ELSE 0.0 END AS market_dominance,
-         CASE WHEN g.window_contracts < 5 THEN 0.0
-              WHEN g.window_cv < 0.2 THEN least(0.95, g.window_contracts / 8.0)
-              WHEN g.window_cv < 0.4 THEN least(0.7, g.window_contracts / 12.0) ELSE 0.0 END AS similar_amounts,
-         CASE WHEN g.window_contracts >= 5 AND g.round_share > 0.8 THEN 0.7 ELSE 0.0 END AS round_amounts,
+         CASE WHEN f.provider_market_share > 0.2 THEN 0.6e0 ELSE 0.0e0 END AS market_dominance,
+         CASE WHEN g.window_contracts < 5 THEN 0.0e0
+              WHEN g.window_cv < 0.2 THEN least(0.95e0, g.window_contracts / 8.0)
+              WHEN g.window_cv < 0.4 THEN least(0.7e0, g.window_contracts / 12.0) ELSE 0.0e0 END AS similar_amounts,
+         CASE WHEN g.window_contracts >= 5 AND g.round_share > 0.8 THEN 0.7e0 ELSE 0.0e0 END AS round_amounts,
          CASE WHEN g.days_since_last IS NOT NULL AND g.days_since_last < 7 AND g.forward_contracts > 5
-              THEN 0.6 ELSE 0.0 END AS rapid_sequence,
-         CASE WHEN f.method_competition_ratio < 0.2 THEN 0.7 ELSE 0.0 END AS low_competition_method,
-         CASE WHEN f.order_method_id IN (6, 7) THEN 0.5 ELSE 0.0 END AS single_source,
-         CASE WHEN f.customer_unique_providers <= 3 AND f.customer_contracts > 20 THEN 0.8 ELSE 0.0 END
+              THEN 0.6e0 ELSE 0.0e0 END AS rapid_sequence,
+         CASE WHEN f.method_competition_ratio < 0.2 THEN 0.7e0 ELSE 0.0e0 END AS low_competition_method,
+         CASE WHEN f.order_method_id IN (6, 7) THEN 0.5e0 ELSE 0.0e0 END AS single_source,
+         CASE WHEN f.customer_unique_providers <= 3 AND f.customer_contracts > 20 THEN 0.8e0 ELSE 0.0e0 END
            AS limited_providers,
-         CASE WHEN f.provider_win_rate > 0.5 THEN 0.6 ELSE 0.0 END AS high_win_rate,
-         CASE WHEN f.method_unique_providers < 5 AND f.method_contracts > 50 THEN 0.9 ELSE 0.0 END AS closed_market,
-         CASE WHEN ms.std > 0 THEN least(abs(f.contract_sum - ms.median) / ms.std / 3, 1.0) ELSE 0.0 END AS z_score,
+         CASE WHEN f.provider_win_rate > 0.5 THEN 0.6e0 ELSE 0.0e0 END AS high_win_rate,
+         CASE WHEN f.method_unique_providers < 5 AND f.method_contracts > 50 THEN 0.9e0 ELSE 0.0e0 END AS closed_market,
+         CASE WHEN ms.std > 0 THEN least(abs(f.contract_sum - ms.median) / ms.std / 3, 1.0e0) ELSE 0.0e0 END AS z_score,
          coalesce(f.order_method_id IS NOT NULL AND f.contract_sum > ms.q3 + 1.5 * ms.iqr, false) AS above_fence,
          coalesce(f.contract_sum > f.p99, false) AS is_extreme
   FROM features f JOIN gaps g USING (row_id) LEFT JOIN ms ON f.order_method_id = ms.order_method_id),
 components AS (
   SELECT r.*,
-         CASE WHEN long_term_exclusive THEN 0.9
+         CASE WHEN long_term_exclusive THEN 0.9e0
               ELSE greatest(count_concentration, customer_dependency, value_concentration_score, market_dominance)
          END AS supplier_concentration,
          greatest(similar_amounts, round_amounts, rapid_sequence) AS contract_splitting,
          greatest(low_competition_method, single_source, limited_providers, high_win_rate, closed_market)
            AS low_competition,
-         CASE WHEN above_fence THEN greatest(z_score, 0.7) ELSE z_score END AS stat_score
+         CASE WHEN above_fence THEN greatest(z_score, 0.7e0) ELSE z_score END AS stat_score
   FROM rules r)"""
 
 
@@ -241,7 +241,7 @@ RULE_COUNT_CONCENTRATION_SQL = _component("count_concentration")
 RULE_CUSTOMER_DEPENDENCY_SQL = _component("customer_dependency")
 RULE_VALUE_CONCENTRATION_SQL = _component("value_concentration_score")
 RULE_LONG_TERM_EXCLUSIVE_SQL = _component(
-    "long_term_exclusive", "CASE WHEN long_term_exclusive THEN 0.9 ELSE 0.0 END AS long_term_score"
+    "long_term_exclusive", "CASE WHEN long_term_exclusive THEN 0.9e0 ELSE 0.0e0 END AS long_term_score"
 )
 RULE_MARKET_DOMINANCE_SQL = _component("market_dominance")
 SUPPLIER_CONCENTRATION_SQL = _component("supplier_concentration")
@@ -284,10 +284,10 @@ CONCENTRATION_TOP10_SQL = _with(*_ALL) + """SELECT CAST(row_number() OVER (ORDER
 FROM components ORDER BY supplier_concentration DESC, row_id LIMIT 10"""
 
 RULE_ONLY_RISK_SCORES_SQL = _with(*_ALL) + """, blended AS (
-  SELECT *, CASE WHEN is_extreme THEN greatest(0.5 * stat_score, 0.8) ELSE 0.5 * stat_score END AS price_anomaly
+  SELECT *, CASE WHEN is_extreme THEN greatest(0.5e0 * stat_score, 0.8e0) ELSE 0.5e0 * stat_score END AS price_anomaly
   FROM components), scored AS (
-  SELECT *, 0.25 * price_anomaly + 0.3 * supplier_concentration + 0.2 * contract_splitting
-            + 0.25 * low_competition AS risk_blend FROM blended)
+  SELECT *, 0.25e0 * price_anomaly + 0.3e0 * supplier_concentration + 0.2e0 * contract_splitting
+            + 0.25e0 * low_competition AS risk_blend FROM blended)
 SELECT row_id, lot_id, provider_bin, customer_bin, contract_sum, paid_sum, accept_date, order_method_id,
        round_even(price_anomaly * 1000, 0) / 1000 AS price_anomaly,
        round_even(supplier_concentration * 1000, 0) / 1000 AS supplier_concentration,
