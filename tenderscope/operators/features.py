@@ -106,10 +106,12 @@ def provider_win_rate(df: DataFrame) -> DataFrame:
     return df.withColumn("provider_win_rate", F.col("provider_contracts") / F.col("method_contracts"))
 
 
-def method_table(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+def method_table(
+    valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG, quartiles: DataFrame | None = None
+) -> DataFrame:
     """Method profile and method price statistics in one table keyed by method."""
     keys = [*scope, "order_method_id"]
-    stats = profiles.method_price_stats(valid, scope, cfg).select(
+    stats = profiles.method_price_stats(valid, scope, cfg, quartiles).select(
         *keys,
         F.col("mean").alias("method_price_mean"),
         F.col("std").alias("method_price_std"),
@@ -129,10 +131,11 @@ def feature_table(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig =
     """
     scope = list(scope)
     valid = materialize(valid)
-    pv = profiles.provider_profile(valid, scope, cfg)
-    cu = profiles.customer_profile(valid, scope, cfg)
-    methods = method_table(valid, scope, cfg)
-    amounts = profiles.global_amount_stats(valid, scope, cfg)
+    q = profiles.amount_quantiles(valid, scope, cfg)
+    pv = profiles.provider_profile(valid, scope, cfg, q["provider"])
+    cu = profiles.customer_profile(valid, scope, cfg, q["customer"])
+    methods = method_table(valid, scope, cfg, q["method"])
+    amounts = profiles.global_amount_stats(valid, scope, cfg, q["all"])
     series = pair_time_stats(valid, scope, cfg)
 
     df = attach_pair_stats(valid, series, scope)

@@ -15,14 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderscope.config import DEFAULT_CONFIG, RiskConfig
-from tenderscope.functions.frames import attach
+from tenderscope.functions.frames import attach, materialize
 from tenderscope.functions.quantiles import exact_quantiles, quantile_column
 
 X = "contract_sum"
 
 
-def provider_profile(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per supplier: contracts, value sum, mean, sample std, median, distinct buyers, commonest method."""
+def provider_profile(
+    valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG, medians: DataFrame | None = None
+) -> DataFrame:
+    """Per supplier: contracts, value sum, mean, sample std, median, distinct buyers, commonest method.
+
+    ``medians`` (keys and ``provider_median_value``) may come from ``amount_quantiles``.
+    """
     keys = [*scope, "provider_bin"]
     stats = valid.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("provider_contracts"),
@@ -32,9 +37,11 @@ def provider_profile(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfi
         F.count_distinct("customer_bin").alias("provider_unique_customers"),
         F.mode("order_method_id", deterministic=True).alias("provider_common_method"),
     )
-    med = exact_quantiles(valid, [X], [0.5], keys, cfg.quantile_accuracy).select(
-        *keys, F.col(quantile_column(X, 0)).alias("provider_median_value")
-    )
+    med = medians
+    if med is None:
+        med = exact_quantiles(valid, [X], [0.5], keys, cfg.quantile_accuracy).select(
+            *keys, F.col(quantile_column(X, 0)).alias("provider_median_value")
+        )
     return stats.join(med, keys).select(
         *keys,
         "provider_contracts",
@@ -47,8 +54,13 @@ def provider_profile(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfi
     )
 
 
-def customer_profile(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per buyer text: contracts, value sum, mean, median, distinct suppliers and methods."""
+def customer_profile(
+    valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG, medians: DataFrame | None = None
+) -> DataFrame:
+    """Per buyer text: contracts, value sum, mean, median, distinct suppliers and methods.
+
+    ``medians`` (keys and ``customer_median_value``) may come from ``amount_quantiles``.
+    """
     keys = [*scope, "customer_bin"]
     stats = valid.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("customer_contracts"),
@@ -57,9 +69,11 @@ def customer_profile(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfi
         F.count_distinct("provider_bin").alias("customer_unique_providers"),
         F.count_distinct("order_method_id").alias("customer_unique_methods"),
     )
-    med = exact_quantiles(valid, [X], [0.5], keys, cfg.quantile_accuracy).select(
-        *keys, F.col(quantile_column(X, 0)).alias("customer_median_value")
-    )
+    med = medians
+    if med is None:
+        med = exact_quantiles(valid, [X], [0.5], keys, cfg.quantile_accuracy).select(
+            *keys, F.col(quantile_column(X, 0)).alias("customer_median_value")
+        )
     return stats.join(med, keys).select(
         *keys,
         "customer_contracts",
@@ -87,20 +101,26 @@ def method_profile(valid: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def method_price_stats(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per non-null method: mean, sample std, median, q1, q3 and iqr of the amounts."""
+def method_price_stats(
+    valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG, quartiles: DataFrame | None = None
+) -> DataFrame:
+    """Per non-null method: mean, sample std, median, q1, q3 and iqr of the amounts.
+
+    ``quartiles`` (keys, ``median``, ``q1``, ``q3``) may come from ``amount_quantiles``.
+    """
     keys = [*scope, "order_method_id"]
     with_method = valid.filter(F.col("order_method_id").isNotNull())
     moments = with_method.groupBy(*keys).agg(F.avg(X).alias("mean"), F.stddev_samp(X).alias("std"))
-    q = exact_quantiles(with_method, [X], [0.5, 0.25, 0.75], keys, cfg.quantile_accuracy)
+    q = quartiles
+    if q is None:
+        q = exact_quantiles(with_method, [X], [0.5, 0.25, 0.75], keys, cfg.quantile_accuracy).select(
+            *keys,
+            F.col(quantile_column(X, 0)).alias("median"),
+            F.col(quantile_column(X, 1)).alias("q1"),
+            F.col(quantile_column(X, 2)).alias("q3"),
+        )
     return moments.join(q, keys).select(
-        *keys,
-        "mean",
-        "std",
-        F.col(quantile_column(X, 0)).alias("median"),
-        F.col(quantile_column(X, 1)).alias("q1"),
-        F.col(quantile_column(X, 2)).alias("q3"),
-        (F.col(quantile_column(X, 2)) - F.col(quantile_column(X, 1))).alias("iqr"),
+        *keys, "mean", "std", "median", "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr")
     )
 
 
@@ -114,21 +134,72 @@ def provider_market_share(valid: DataFrame, scope: Sequence[str] = ()) -> DataFr
     )
 
 
-def global_amount_stats(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+def global_amount_stats(
+    valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG, quantiles: DataFrame | None = None
+) -> DataFrame:
     """One row per scope: total value, the decile edges and the extreme-amount quantile.
 
     ``decile_edges`` holds the distinct values among the 0, 0.1, ..., 1
     quantiles; ``p99`` is the ``extreme_quantile`` quantile.  All are exact.
+    ``quantiles`` (scope, ``decile_edges``, ``p99``) may come from ``amount_quantiles``.
     """
     steps = cfg.deciles
-    probs = [i / steps for i in range(steps + 1)] + [cfg.extreme_quantile]
-    q = exact_quantiles(valid, [X], probs, scope, cfg.quantile_accuracy)
-    edges = F.array_distinct(F.array(*[F.col(quantile_column(X, i)) for i in range(steps + 1)]))
+    stats = quantiles
+    if stats is None:
+        probs = [i / steps for i in range(steps + 1)] + [cfg.extreme_quantile]
+        q = exact_quantiles(valid, [X], probs, scope, cfg.quantile_accuracy)
+        edges = F.array_distinct(F.array(*[F.col(quantile_column(X, i)) for i in range(steps + 1)]))
+        stats = q.select(*scope, edges.alias("decile_edges"), F.col(quantile_column(X, steps + 1)).alias("p99"))
     total = valid.groupBy(*scope).agg(F.sum(X).alias("market_value"))
-    stats = q.select(
-        *scope,
-        F.col(f"{X}__n").alias("valid_contracts"),
-        edges.alias("decile_edges"),
-        F.col(quantile_column(X, steps + 1)).alias("p99"),
-    )
     return stats.join(total, list(scope)) if scope else stats.crossJoin(total)
+
+
+def amount_quantiles(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> dict:
+    """Every exact amount quantile the feature table needs, in one distributed pass.
+
+    Each row is listed once per grouping (supplier, buyer, method, whole
+    scope) under a ``kind`` and a text ``key``; one quantile pass over that
+    stacked table replaces four.  Returns the inputs of ``provider_profile``,
+    ``customer_profile``, ``method_price_stats`` and ``global_amount_stats``.
+    """
+    scope = list(scope)
+    steps = cfg.deciles
+    deciles = [i / steps for i in range(steps + 1)]
+    probs = deciles + [0.25, 0.75, cfg.extreme_quantile]
+    x = F.col(X)
+    method = F.col("order_method_id")
+    groupings = F.array_compact(
+        F.array(
+            F.struct(F.lit("provider").alias("kind"), F.col("provider_bin").cast("string").alias("key")),
+            F.struct(F.lit("customer").alias("kind"), F.col("customer_bin").alias("key")),
+            F.when(method.isNotNull(), F.struct(F.lit("method").alias("kind"), method.cast("string").alias("key"))),
+            F.struct(F.lit("all").alias("kind"), F.lit("").alias("key")),
+        )
+    )
+    stacked = valid.select(*scope, x.alias(X), F.explode(groupings).alias("g")).select(*scope, "g.kind", "g.key", X)
+    q = exact_quantiles(stacked, [X], probs, [*scope, "kind", "key"], cfg.quantile_accuracy)
+    q = materialize(q)
+    col = {p: F.col(quantile_column(X, i)) for i, p in enumerate(probs)}
+
+    def of(kind: str) -> DataFrame:
+        return q.filter(F.col("kind") == kind)
+
+    return {
+        "provider": of("provider").select(
+            *scope, F.col("key").cast("bigint").alias("provider_bin"), col[0.5].alias("provider_median_value")
+        ),
+        "customer": of("customer").select(*scope, F.col("key").alias("customer_bin"), col[0.5].alias("customer_median_value")),
+        "method": of("method").select(
+            *scope,
+            F.col("key").cast("bigint").alias("order_method_id"),
+            col[0.5].alias("median"),
+            col[0.25].alias("q1"),
+            col[0.75].alias("q3"),
+        ),
+        "all": of("all").select(
+            *scope,
+            F.array_distinct(F.array(*[col[p] for p in deciles])).alias("decile_edges"),
+            col[cfg.extreme_quantile].alias("p99"),
+        ),
+    }
+
