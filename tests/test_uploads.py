@@ -41,3 +41,15 @@ def test_files_are_scored_apart(spark):
         (7, True, 40, 40),
         (8, True, 10, 10),
     ]
+
+
+def test_rejected_file_summary(spark):
+    # Made-up files: one lacks paid_sum and accept_date, one is complete.
+    files = {
+        3: ["lot_id,provider_bin,customer_bin,contract_sum,order_method_id", "L,1,C,5,1"],
+        4: [HEADER, "L,1,C,5,5,2023-01-01,1", ""],
+    }
+    lines = _lines(spark, files)
+    summary = upload_file_summaries(lines, score_uploaded_files(lines)).orderBy("file_id").collect()
+    assert [(r.file_id, r.accepted, r.missing_columns, r.data_lines, r.valid_contracts, r.green + r.yellow + r.red)
+            for r in summary] == [(3, False, "paid_sum, accept_date", 1, 0, 0), (4, True, "", 1, 1, 1)]
