@@ -5,8 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -47,27 +46,26 @@ def whole_days_between(start: Column, end: Column) -> Column:
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
+def working_folder(spark: SparkSession) -> str:
+    """A new folder for intermediate tables, in storage that all executors share.
+
+    It lies in the session's checkpoint folder, or in its warehouse if it has none.
+    """
+    shared = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = shared or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a table that several later steps read.
 
-    The table is written as Parquet into a fresh folder under the session's
-    checkpoint directory (a shared folder on a cluster) and read back, so a
-    lost executor never forces recomputation of the upstream plan and later
-    scans keep column pruning and filter pushdown.  A table with fewer
-    partitions than the cluster's parallelism is spread out first.  Without a checkpoint
-    directory the table is persisted instead.
+    The table is computed once, written as Parquet into a new shared folder and
+    read back, so a lost executor never forces recomputation of the upstream
+    plan and later scans keep column pruning and filter pushdown.
     """
-    spark = df.sparkSession
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
-    # A small input read as one split would leave every later stage on one task.
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        df = df.repartition(parallelism)
+    path = working_folder(df.sparkSession)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def unit_uniform(*parts: Column) -> Column:
