@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tenderscope.llm.chat import read_turns, reply_examples, trained_text
 from tenderscope.llm.decontamination import find_benchmark_text
+from tenderscope.llm.jaccard_join import similar_documents
 from tenderscope.llm.licenses import find_licenses
 from tenderscope.llm.packing import pack, token_pieces
 from tenderscope.llm.quality import judge_quality
@@ -47,6 +48,11 @@ def benchmark_text_found(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def documents_grouped(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return similar_documents(_table(spark, folder, "documents"))
+
+
 def licenses_found(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in documents, with their places."""
     return find_licenses(_table(spark, folder, "documents"))
