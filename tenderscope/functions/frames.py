@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 MICROS_PER_DAY = 86_400_000_000
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -61,10 +63,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The table is computed once, written as Parquet into a new shared folder and
     read back, so a lost executor never forces recomputation of the upstream
-    plan and later scans keep column pruning and filter pushdown.
+    plan and later scans keep column pruning and filter pushdown.  The shuffle
+    files of the computation are then of no more use and are removed at once.
     """
     path = working_folder(df.sparkSession)
-    df.write.mode("errorifexists").parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
