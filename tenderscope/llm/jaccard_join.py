@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tenderscope.functions.frames import materialize
 from tenderscope.llm.components import connected_components
+from tenderscope.llm.phrases import keyed
 from tenderscope.llm.words import Words, mix, text_slices
 
 SHINGLE = 5
@@ -61,8 +62,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offered = [v[: np.searchsorted(v, _share(1.25 * TESTED, len(v)), side="right")].view(np.int64) for v in values]
         tested = [int(np.searchsorted(v, _share(TESTED, len(v)), side="right")) for v in values]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array([len(v) for v in values], pa.int64()), pa.array([_twin(v) for v in values], pa.binary()), pa.array(offered, pa.list_(pa.int64())), pa.array(tested, pa.int64())],
-            ["doc_id", "n_shingles", "twin", "offered", "tested"],
+            [batch["doc_id"], batch["text_key"], pa.array([len(v) for v in values], pa.int64()), pa.array([_twin(v) for v in values], pa.binary()), pa.array(offered, pa.list_(pa.int64())), pa.array(tested, pa.int64())],
+            ["doc_id", "text_key", "n_shingles", "twin", "offered", "tested"],
         )
 
 
@@ -99,9 +100,6 @@ def _signed(percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = list(_shingle_sets(batch["text"]))
-            # Of texts that share an id, only the chosen one.
-            own = [i for i, (v, twin) in enumerate(zip(values, batch["twin"].to_pylist())) if _twin(v) == twin]
-            values, batch = [values[i] for i in own], batch.take(pa.array(own, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([v.tobytes() for v in values], pa.binary()), pa.array([signatures(v, percent).view(np.int64) for v in values], pa.list_(pa.int64()))],
                 ["doc_id", "shingles", "signatures"],
@@ -134,9 +132,12 @@ def _compare(percent: int):
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    own = sets.select("doc_id", F.col("shingles").alias("own"))
-    lead = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("lead"))
-    return pairs.join(own, "doc_id").join(lead, "leader").select("doc_id", "leader", "own", "lead")
+    # Both sides read the same columns under the same names, so they share one shuffle.
+    sets = sets.select("doc_id", "shingles")
+    own, lead = sets.alias("own"), sets.alias("lead")
+    return pairs.alias("pair").join(own, F.col("pair.doc_id") == F.col("own.doc_id")).join(lead, F.col("pair.leader") == F.col("lead.doc_id")).select(
+        "pair.doc_id", "pair.leader", F.col("own.shingles").alias("own"), F.col("lead.shingles").alias("lead")
+    )
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
@@ -175,17 +176,21 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     component.  Rows that repeat an id have the same component, found by one of
     their texts.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sets = materialize(texts.mapInArrow(_sets, "doc_id bigint, n_shingles bigint, twin binary, offered array<bigint>, tested bigint"))
+    texts = keyed(docs)
+    sets = materialize(texts.mapInArrow(_sets, "doc_id bigint, text_key bigint, n_shingles bigint, twin binary, offered array<bigint>, tested bigint"))
     # Equal sets are one from here on, and the lowest document stands for it.
-    twins = sets.where("n_shingles > 0 and doc_id is not null").groupBy("twin").agg(F.min("doc_id").alias("first"))
-    chosen = twins.groupBy(F.col("first").alias("doc_id")).agg(F.min("twin").alias("twin"))
-    offers = sets.join(chosen, ["doc_id", "twin"]).dropDuplicates(["doc_id"]).select("doc_id", "twin", "n_shingles", "tested", F.posexplode("offered").alias("place", "shingle"))
+    twins = sets.where("n_shingles > 0 and doc_id is not null").groupBy("twin").agg(F.min("doc_id").alias("first"), F.min_by("text_key", "doc_id").alias("text_key"))
+    chosen = twins.groupBy(F.col("first").alias("doc_id")).agg(F.min("text_key").alias("text_key"))
+    offers = sets.join(chosen, ["doc_id", "text_key"], "left_semi").select("doc_id", F.posexplode("offered").alias("place", "shingle"), "tested")
     known = offers.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high").select("shingle")
-    common = offers.where("place < tested").join(known, "shingle").groupBy("doc_id", "twin", "n_shingles", "tested").agg(F.count("*").alias("common"))
-    likely = common.where(f"4 * common >= tested or tested < {TESTED // 2} and n_shingles > tested").select("doc_id", "twin")
-    signed = texts.join(likely, "doc_id").mapInArrow(_signed(percent), "doc_id bigint, shingles binary, signatures array<bigint>")
-    components = connected_components(_links(materialize(signed.dropDuplicates(["doc_id"])), percent))
+    common = offers.where("place < tested").select("doc_id", "shingle").join(known, "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("common"))
+    likely = (
+        sets.join(chosen, ["doc_id", "text_key"], "left_semi").join(common, "doc_id")
+        .where(f"4 * common >= tested or tested < {TESTED // 2} and n_shingles > tested").select("doc_id", "text_key").distinct()
+    )
+    candidates = texts.join(likely, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select("doc_id", "text")
+    signed = materialize(candidates.mapInArrow(_signed(percent), "doc_id bigint, shingles binary, signatures array<bigint>"))
+    components = connected_components(_links(signed, percent))
     # An empty set has no twins, and so no other component than its own.
     return (
         sets.select("doc_id", "n_shingles", "twin")
