@@ -48,14 +48,15 @@ def whole_days_between(start: Column, end: Column) -> Column:
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
-def working_folder(spark: SparkSession) -> str:
-    """A new folder for intermediate tables, in storage that all executors share.
-
-    It lies in the session's checkpoint folder, or in its warehouse if it has none.
-    """
+def shared_folder(spark: SparkSession) -> str:
+    """Storage that all executors share: the session's checkpoint folder, or its warehouse if it has none."""
     shared = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    base = shared or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    return (shared or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
+def working_folder(spark: SparkSession) -> str:
+    """A new folder for an intermediate table."""
+    return f"{shared_folder(spark)}/tables/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """A seeded isolation forest (Liu, Ting and Zhou, 2008) fitted and applied with Spark.
 
 * Sample: every row gets a hash-derived uniform number; the ``trees * sample``
-  rows with the smallest numbers form a bounded pool (a distributed top-k).
-  Tree ``t`` takes the ``m = min(sample, N)`` pool rows with the smallest
-  number derived from ``(seed, t, row_id)``, a uniform draw without
-  replacement that does not depend on partitioning.
+  rows with the smallest numbers form a bounded pool.  Each tree draws its own
+  ``m = min(sample, N)`` rows from the pool, without replacement, with a
+  generator seeded by ``(seed, tree)``; partitioning doesn't matter.
 * Fit: ``applyInPandas`` groups (a block of trees each) grow every tree to depth
   ``ceil(log2(m))``.  Node ``i`` has children ``2i`` and ``2i + 1``; a node
   splits on a random feature that varies there, at a uniform cut between its
@@ -63,6 +62,11 @@ def tree_depth(m: int) -> int:
     return int(math.ceil(math.log2(m))) if m > 1 else 0
 
 
+def tree_sample(n: int, m: int, seed: int, tree: int) -> np.ndarray:
+    """Which ``m`` of ``n`` rows a tree is grown on."""
+    return np.random.default_rng([seed, tree, 1]).choice(n, m, replace=False)
+
+
 def _grow_tree(x: np.ndarray, seed: int, tree: int, depth_limit: int) -> list:
     """Nodes (node, feature, cut, size) of one isolation tree grown on the rows of ``x``."""
     rng = np.random.default_rng([seed, tree])
@@ -92,34 +96,16 @@ def _grow_tree(x: np.ndarray, seed: int, tree: int, depth_limit: int) -> list:
     return nodes
 
 
-def _sample_rows(features: DataFrame, scope: Sequence[str], cfg: RiskConfig) -> DataFrame:
-    """The per-tree samples: scope, tree, row_id and the feature columns.
-
-    The pool is the ``trees * sample`` rows with the smallest hash-derived
-    number, in that order (a uniformly random order).  Tree ``t`` takes the
-    ``m`` pool positions ``(t * m + i) mod L`` for ``i < m``, where ``L`` is the
-    pool size: a uniform draw of ``m`` rows without replacement for every tree,
-    disjoint between trees when the pool is full.  At most ``trees * m`` rows
-    are produced per scope, whatever the input size.
-    """
-    spark = features.sparkSession
-    seed = F.lit(cfg.forest_seed)
+def _sample_pool(features: DataFrame, scope: Sequence[str], cfg: RiskConfig) -> DataFrame:
+    """The rows that trees draw from: at most ``trees * sample`` per scope, chosen at random by hash."""
     pool_size = cfg.forest_trees * cfg.forest_sample
-    ranked = features.withColumn("_u", unit_uniform(seed, F.col("row_id")))
+    ranked = features.withColumn("_u", unit_uniform(F.lit(cfg.forest_seed), F.col("row_id")))
     if scope:
         w = Window.partitionBy(*scope).orderBy("_u", "row_id")
-        pool = ranked.withColumn("_q", F.row_number().over(w) - 1).filter(F.col("_q") < pool_size)
-    else:
-        # The pool is bounded by pool_size rows, so numbering it needs no partitioning.
-        top = ranked.orderBy("_u", "row_id").limit(pool_size)
-        pool = top.withColumn("_q", F.row_number().over(Window.orderBy("_u", "row_id")) - 1)
-    sizes = pool.groupBy(*scope).agg(F.count(F.lit(1)).alias("_L"))
-    sizes = sizes.withColumn("_m", F.least(F.col("_L"), F.lit(cfg.forest_sample)))
-    trees = spark.range(cfg.forest_trees).select(F.col("id").cast("int").alias("tree"))
-    slots = spark.range(cfg.forest_sample).select(F.col("id").alias("_i"))
-    grid = sizes.crossJoin(F.broadcast(trees)).crossJoin(F.broadcast(slots)).filter(F.col("_i") < F.col("_m"))
-    grid = grid.select(*scope, "tree", F.pmod(F.col("tree") * F.col("_m") + F.col("_i"), F.col("_L")).alias("_q"))
-    return grid.join(pool, [*scope, "_q"]).drop("_q", "_u")
+        return ranked.withColumn("_q", F.row_number().over(w)).filter(F.col("_q") <= pool_size).drop("_u", "_q")
+    # Few more rows than the pool needs are left for the sort: twenty standard deviations of their number.
+    share = (pool_size + 20 * math.sqrt(pool_size)) / max(1, features.count())
+    return ranked.filter(F.col("_u") < share).orderBy("_u", "row_id").limit(pool_size).drop("_u")
 
 
 def fit_forest(
@@ -131,29 +117,32 @@ def fit_forest(
     """Grow ``cfg.forest_trees`` isolation trees per scope; returns the node table."""
     scope = list(scope)
     columns = list(columns)
-    sample = _sample_rows(features.select(*scope, "row_id", *columns), scope, cfg)
+    pool = _sample_pool(features.select(*scope, "row_id", *columns), scope, cfg)
     seed = cfg.forest_seed
     sample_cap = cfg.forest_sample
     schema = T.StructType([features.schema[c] for c in scope] + MODEL_FIELDS)
 
+    trees = cfg.forest_trees
+    # Many scopes are parallel by themselves; one alone has its trees grown in a few blocks.
+    blocks = 1 if scope else max(1, min(trees, FIT_BLOCKS))
+
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = pdf.sort_values("row_id", kind="stable")
+        x = rows[columns].to_numpy(dtype=float)
+        m = min(len(rows), sample_cap)
         parts = []
-        for tree, rows in pdf.groupby("tree", sort=True):
-            rows = rows.sort_values("row_id", kind="stable")
-            m = min(len(rows), sample_cap)
-            x = rows[columns].to_numpy(dtype=float)
-            out = pd.DataFrame(_grow_tree(x, seed, int(tree), tree_depth(m)), columns=["node", "feature", "cut", "size"])
+        for tree in range(int(pdf["_block"].iloc[0]), trees, blocks):
+            own = x[tree_sample(len(x), m, seed, tree)]
+            out = pd.DataFrame(_grow_tree(own, seed, tree, tree_depth(m)), columns=["node", "feature", "cut", "size"])
             for c in scope:
                 out[c] = rows[c].iloc[0]
-            out["tree"] = int(tree)
+            out["tree"] = tree
             out["sample_size"] = m
             parts.append(out[[*scope, "tree", "node", "feature", "cut", "size", "sample_size"]])
         return pd.concat(parts, ignore_index=True)
 
-    # Trees are grown in a few blocks per scope, each block one pandas group.
-    blocks = max(1, min(cfg.forest_trees, FIT_BLOCKS))
-    grouped = sample.withColumn("_block", F.pmod(F.col("tree"), F.lit(blocks)))
-    return grouped.groupBy(*scope, "_block").applyInPandas(lambda pdf: grow(pdf.drop(columns=["_block"])), schema)
+    dealt = pool.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return dealt.groupBy(*scope, "_block").applyInPandas(grow, schema)
 
 
 def _dense_model(model: pd.DataFrame, trees: int):

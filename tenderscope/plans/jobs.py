@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderscope.config import DEFAULT_CONFIG, RiskConfig
-from tenderscope.functions.frames import materialize
+from tenderscope.functions.frames import materialize, shared_folder
 from tenderscope.operators import approx, features, profiles, reports, splitting
 from tenderscope.operators.forest import fit_forest, score_forest
 from tenderscope.operators.ingest import coerce_types, rejected_rows, valid_contracts
@@ -40,11 +40,8 @@ DEFAULT_PRESET = 1
 
 
 def output_folder(spark: SparkSession, name: str) -> str:
-    """A folder for job output under the session's shared checkpoint directory."""
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
-    return f"{base.rstrip('/')}/tenderscope/{name}"
+    """A folder for job output in storage that all executors share."""
+    return f"{shared_folder(spark)}/tenderscope/{name}"
 
 
 # Shared inputs ----------------------------------------------------------------------

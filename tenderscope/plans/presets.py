@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +13,8 @@ from tenderscope.operators.risk import risk_level, weighted_blend
 
 WEIGHT_COLUMNS = ("price_weight", "concentration_weight", "splitting_weight", "competition_weight")
 
-# Every contract is re-graded under every preset, so the preset table is
-# broadcast; its size is checked first.
-MAX_PRESETS = 10_000
-
-
-def _checked(presets: DataFrame) -> DataFrame:
-    n = presets.count()
-    if n > MAX_PRESETS:
-        raise ValueError(f"{n} weight presets; at most {MAX_PRESETS} can be compared in one pass")
-    return F.broadcast(presets)
+#: Every contract is re-graded under every preset, so presets are broadcast, about so many at a time.
+BLOCK_PRESETS = 1_000
 
 
 def usable_presets(presets: DataFrame) -> DataFrame:
@@ -46,7 +40,7 @@ def _blend(scored: DataFrame) -> F.Column:
 def reweighted_risk(scored: DataFrame, presets: DataFrame, preset_id: int, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every contract re-graded under one preset; a preset with zero total weight gives no rows."""
     chosen = usable_presets(presets).filter(F.col("preset_id") == preset_id)
-    joined = scored.crossJoin(_checked(chosen))
+    joined = scored.crossJoin(F.broadcast(chosen))
     blend = _blend(joined)
     return joined.select(
         "row_id",
@@ -59,17 +53,19 @@ def reweighted_risk(scored: DataFrame, presets: DataFrame, preset_id: int, cfg:
 def preset_level_counts(scored: DataFrame, presets: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Contracts per level under every usable preset, 0 for an empty level.
 
-    The preset table is small by nature (one row per saved slider setting); its
-    size is checked, it is broadcast, and each partition counts all presets in
-    one pass with a partial aggregation before any shuffle.
+    Presets are taken in blocks.  Each partition counts all presets of a block
+    in one pass, with a partial aggregation before any shuffle.
     """
     usable = usable_presets(presets)
-    joined = scored.select(
-        "price_anomaly", "supplier_concentration", "contract_splitting", "low_competition"
-    ).crossJoin(_checked(usable))
-    counts = joined.groupBy("preset_id", risk_level(_blend(joined), cfg).alias("risk_level")).agg(
-        F.count(F.lit(1)).alias("contracts")
-    )
+    components = scored.select("price_anomaly", "supplier_concentration", "contract_splitting", "low_competition")
+    blocks = max(1, -(-usable.count() // BLOCK_PRESETS))
+    block = F.pmod(F.xxhash64("preset_id"), F.lit(blocks))
+
+    def count(part: DataFrame) -> DataFrame:
+        joined = components.crossJoin(F.broadcast(part))
+        return joined.groupBy("preset_id", risk_level(_blend(joined), cfg).alias("risk_level")).agg(F.count(F.lit(1)).alias("contracts"))
+
+    counts = reduce(DataFrame.unionByName, [count(usable.filter(block == b)) for b in range(blocks)])
     levels = scored.sparkSession.createDataFrame([(lv,) for lv in LEVELS], "risk_level string")
     grid = usable.select("preset_id", "preset_name").crossJoin(F.broadcast(levels))
     return grid.join(counts, ["preset_id", "risk_level"], "left").select(

@@ -71,7 +71,7 @@ def parse_upload_files(lines: DataFrame, required: Sequence[str] = REQUIRED_COLU
     return body.select(
         F.col("file_id").cast("bigint").alias("file_id"),
         F.col("line_no").cast("int").alias("line_no"),
-        *[F.element_at(fields, F.array_position(F.col("header"), c).cast("int")).alias(c) for c in required],
+        *[F.try_element_at(fields, F.array_position(F.col("header"), c).cast("int")).alias(c) for c in required],
     )
 
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tenderscope.config import RiskConfig
-from tenderscope.operators.forest import fit_forest, score_forest
+from tenderscope.operators.forest import fit_forest, score_forest, tree_sample
 from tenderscope.operators.price import forest_labels
 
 COLS = ["a", "b"]
@@ -49,3 +49,11 @@ def test_labels_mark_at_most_a_tenth(spark):
     flagged = [r for r in labels if r.forest_label == -1]
     assert 0 < len(flagged) <= 20
     assert min(r.anomaly_score for r in flagged) > max(r.anomaly_score for r in labels if r.forest_label == 1)
+
+
+def test_every_tree_has_its_own_rows():
+    assert len({frozenset(tree_sample(512, 256, 42, tree).tolist()) for tree in range(200)}) == 200
+
+
+def test_no_rows_give_no_scores(spark):
+    assert _scores(_frame(spark, 3).limit(0)).collect() == []
