@@ -53,3 +53,10 @@ def test_rejected_file_summary(spark):
     summary = upload_file_summaries(lines, score_uploaded_files(lines)).orderBy("file_id").collect()
     assert [(r.file_id, r.accepted, r.missing_columns, r.data_lines, r.valid_contracts, r.green + r.yellow + r.red)
             for r in summary] == [(3, False, "paid_sum, accept_date", 1, 0, 0), (4, True, "", 1, 1, 1)]
+
+
+def test_a_short_line_costs_only_itself(spark):
+    header = "lot_id,provider_bin,customer_bin,contract_sum,paid_sum,accept_date,order_method_id"
+    lines = [(1, 1, header), (1, 2, "7,1"), (1, 3, "8,1,2,3,4,2023-01-01,6"), (2, 1, header), (2, 2, "9,1,2,3,4,2023-01-01,6")]
+    rows = parse_upload_files(spark.createDataFrame(lines, "file_id bigint, line_no int, line string")).collect()
+    assert {(r.file_id, r.lot_id, r.order_method_id) for r in rows} >= {(1, "8", "6"), (2, "9", "6")}
