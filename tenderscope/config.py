@@ -93,9 +93,6 @@ class RiskConfig:
     forest_contamination: float = 0.1
     use_forest: bool = True
 
-    # Rank accuracy of the quantile sketch that brackets exact quantiles.
-    quantile_accuracy: int = 10_000
-
     def weights(self) -> tuple:
         return (self.price_weight, self.concentration_weight, self.splitting_weight, self.competition_weight)
 

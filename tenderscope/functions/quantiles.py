@@ -1,29 +1,29 @@
-"""Exact quantiles with linear interpolation that scale to very large groups.
-
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which breaks for a global quantile over billions of rows or
-for one hot supplier holding a third of the table.  Instead:
-
-1. A mergeable sketch (``percentile_approx``, rank error at most n / accuracy)
-   brackets each target rank by two values ``lo <= q <= hi``.
-2. One pass counts, per group, the rows below each ``lo`` and the rows inside
-   each bracket, keyed by their value (partial aggregation collapses repeats).
-3. A window over the few distinct values inside each bracket finds the exact
-   order statistics at ranks ``floor(p(n - 1))`` and ``ceil(p(n - 1))``.
-
-The result equals the exact linear-interpolation quantile (the definition used
-by NumPy, pandas and DuckDB's ``quantile_cont``).  Memory per task is bounded by
-the bracket width, about 8 n / accuracy values, not by the group size.
+"""Exact quantiles with linear interpolation, whatever the size of a group.
+
+Spark's ``percentile`` keeps every distinct value of a group in one aggregation
+buffer, which breaks for a quantile over billions of rows or for one supplier
+holding a third of the table.  Here the values are put in order across the
+cluster instead:
+
+1. Each group's values are counted, so repeats collapse before any shuffle and
+   a large group spreads over all tasks by its values.
+2. The counted values are range-partitioned by (group, value).  A large group
+   spans several slices of that order, and a slice may hold many small groups.
+3. The slices' row counts give the rank at which each slice starts, and with it
+   the slices that hold the ranks asked for.  Only those are read again.
+
+No task ever holds more of a group than one slice.  The result equals the
+linear-interpolation quantile of NumPy, pandas and DuckDB's ``quantile_cont``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderscope.functions.frames import attach
+from tenderscope.functions.frames import materialize
 
 
 def quantile_column(column: str, index: int) -> str:
@@ -31,135 +31,68 @@ def quantile_column(column: str, index: int) -> str:
     return f"{column}__q{index}"
 
 
-def exact_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probs: Sequence[float],
-    keys: Sequence[str] = (),
-    accuracy: int = 10_000,
-) -> DataFrame:
+def _counted_slices(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Every distinct value with its count, and the slice of the global order it lies in."""
+    entries = [F.struct(F.lit(i).alias("_column"), F.col(c).cast("double").alias("_value")) for i, c in enumerate(columns)]
+    stacked = df.select(*keys, F.explode(F.array(*entries)).alias("_entry")).select(*keys, "_entry.*")
+    order = [*keys, "_column", "_value"]
+    counted = stacked.where(F.col("_value").isNotNull()).groupBy(*order).agg(F.count(F.lit(1)).alias("_rows"))
+    # Written once: a second computation could cut the slices elsewhere.
+    return materialize(counted.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
     """One row per group of ``keys`` with the exact quantiles of each column.
 
     Output columns: the keys, ``<column>__n`` (non-null count) and
     ``<column>__q<i>`` for the i-th entry of ``probs``.  Nulls are ignored.
     With no keys the result has exactly one row (null quantiles when there are
-    no values); with keys, every group with at least one non-null value
-    appears.
-
-    Groups of at most ``accuracy / 2`` rows use Spark's exact ``percentile``,
-    whose buffer is bounded by the group size.  Larger groups are bracketed by
-    the sketch with at least 3 ranks of slack on each side and resolved exactly
-    inside the brackets.
+    no values); with keys, which must not be null, every group with at least
+    one non-null value appears.
     """
     keys = list(keys)
-    columns = list(columns)
-    order = sorted(range(len(probs)), key=lambda i: probs[i])
-    ps = [float(probs[i]) for i in order]
-    k = len(ps)
-    margin = 8.0 / accuracy
-    small_group = max(1, accuracy // 2)
-    bracket_probs = [max(0.0, p - margin) for p in ps] + [min(1.0, p + margin) for p in ps]
-
-    # 1. Group sizes and sketch brackets.
-    sketch_aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in columns:
-        sketch_aggs += [
-            F.count(c).alias(f"{c}__n"),
-            F.percentile_approx(c, bracket_probs, accuracy).alias(f"{c}__br"),
-        ]
-    grouped = df.groupBy(*keys) if keys else df.groupBy()
-    brackets = grouped.agg(*sketch_aggs)
-    slim = attach(df.select(*keys, *columns), brackets, keys)
-
-    # 2a. Small groups: the built-in exact percentile.
-    small = (
-        slim.filter(F.col("_rows") <= small_group)
-        .groupBy(*keys)
-        .agg(*[F.count(c).alias(f"{c}__n") for c in columns], *[F.percentile(c, ps).alias(f"{c}__all") for c in columns])
-        .select(
-            *keys,
-            *[f"{c}__n" for c in columns],
-            *[F.col(f"{c}__all")[jj].alias(quantile_column(c, order[jj])) for c in columns for jj in range(k)],
-        )
+    group = [*keys, "_column"]
+    values = _counted_slices(df, columns, keys)
+
+    def position(n: Column, p: float) -> Column:
+        """The 0-based rank of a quantile, between two rows unless it is whole."""
+        return F.lit(float(p)) * (n - 1)
+
+    # Where each slice starts within its group, for the slices that hold a wanted rank.
+    slices = values.groupBy(*group, "_slice").agg(F.sum("_rows").alias("_slice_rows"))
+    so_far = F.sum("_slice_rows").over(Window.partitionBy(*group).orderBy("_slice"))
+    slices = slices.select(
+        *group,
+        "_slice",
+        (so_far - F.col("_slice_rows")).alias("_start"),
+        so_far.alias("_end"),
+        F.sum("_slice_rows").over(Window.partitionBy(*group)).alias("_n"),
     )
-
-    # 2b. Large groups: each value once with its count, its position among the
-    #     lower bracket ends, and the value itself when it lies in a bracket.
-    large = slim.filter(F.col("_rows") > small_group)
-    entries = []
-    for ci, c in enumerate(columns):
-        br = F.col(f"{c}__br")
-        x = F.col(c)
-        below_ends = sum((F.when(br[j] <= x, 1).otherwise(0) for j in range(k)), F.lit(0))
-        inside = None
-        for j in range(k):
-            cond = (br[j] <= x) & (x <= br[j + k])
-            inside = cond if inside is None else (inside | cond)
-        entries.append(
-            F.when(
-                x.isNotNull(),
-                F.struct(
-                    F.lit(ci).alias("col"),
-                    below_ends.alias("bin"),
-                    F.when(inside, x).alias("v"),
-                    br.alias("br"),
-                    F.col(f"{c}__n").alias("n"),
-                ),
-            )
-        )
-    exploded = large.select(*keys, F.explode(F.array_compact(F.array(*entries))).alias("e"))
-    counted = exploded.groupBy(*keys, "e.col", "e.bin", "e.v", "e.br", "e.n").agg(F.count(F.lit(1)).alias("cnt"))
-
-    # 3. One rank window per target: rows below the target's lower end come
-    #    first (as one null value each), then the bracket's values in order.
-    #    A value is below lower end j exactly when j >= bin.
-    v = F.col("v")
-    parts = []
-    for j in range(k):
-        in_band = v.isNotNull() & (F.col("br")[j] <= v) & (v <= F.col("br")[j + k])
-        parts.append(F.when(in_band, F.struct(F.lit(j).alias("j"), v.alias("rv"))))
-        parts.append(F.when(F.col("bin") <= j, F.struct(F.lit(j).alias("j"), F.lit(None).cast("double").alias("rv"))))
-    contributions = counted.select(
-        *keys, "col", "n", "cnt", F.explode(F.array_compact(F.array(*parts))).alias("t")
-    ).select(*keys, "col", "n", "cnt", "t.j", "t.rv")
-    w = (
-        Window.partitionBy(*keys, "col", "j")
-        .orderBy(F.asc_nulls_first("rv"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranks = [rank(position(F.col("_n"), p)) for p in probs for rank in (F.floor, F.ceil)]
+    wanted = slices.where(F.exists(F.array(*ranks), lambda r: (r >= F.col("_start")) & (r < F.col("_end")))).drop("_end")
+
+    # The rank after the last row of each value, and the values at the wanted ranks.
+    in_slice = Window.partitionBy(*group, "_slice").orderBy("_value")
+    ranked = values.join(wanted, [*group, "_slice"]).withColumn("_after", F.col("_start") + F.sum("_rows").over(in_slice))
+
+    def value_at(i: int, rank: Column) -> Column:
+        here = (F.col("_column") == i) & (rank < F.col("_after")) & (rank >= F.col("_after") - F.col("_rows"))
+        return F.max(F.when(here, F.col("_value")))
+
+    found = []
+    for i, c in enumerate(columns):
+        found.append(F.coalesce(F.max(F.when(F.col("_column") == i, F.col("_n"))), F.lit(0)).alias(f"{c}__n"))
+        for j, p in enumerate(probs):
+            at = position(F.col("_n"), p)
+            found += [value_at(i, F.floor(at)).alias(f"{c}__lo{j}"), value_at(i, F.ceil(at)).alias(f"{c}__hi{j}")]
+
+    def quantile(c: str, j: int, p: float) -> Column:
+        at = position(F.col(f"{c}__n"), p)
+        lo, hi = F.col(f"{c}__lo{j}"), F.col(f"{c}__hi{j}")
+        between = lo + (hi - lo) * (at - F.floor(at))
+        missing = F.raise_error(F.lit(f"no value at a rank of {c}"))
+        return F.when(F.col(f"{c}__n") > 0, F.coalesce(between, missing)).alias(quantile_column(c, j))
+
+    return ranked.groupBy(*keys).agg(*found).select(
+        *keys, *[f"{c}__n" for c in columns], *[quantile(c, j, p) for c in columns for j, p in enumerate(probs)]
     )
-    p_j = F.lit(None).cast("double")
-    for j in range(k):
-        p_j = F.when(F.col("j") == j, F.lit(ps[j])).otherwise(p_j)
-    ranked = contributions.select(
-        *keys, "col", "j", "rv", "cnt", "n",
-        F.sum("cnt").over(w).alias("last_rank"),
-        (p_j * (F.col("n") - 1)).alias("pos"),
-    ).filter(F.col("rv").isNotNull())
-    first_rank = F.col("last_rank") - F.col("cnt") + 1
-    lo_rank = F.floor("pos") + 1
-    hi_rank = F.ceil("pos") + 1
-    per_target = ranked.groupBy(*keys, "col", "j").agg(
-        F.max(F.when((first_rank <= lo_rank) & (lo_rank <= F.col("last_rank")), F.col("rv"))).alias("v_lo"),
-        F.max(F.when((first_rank <= hi_rank) & (hi_rank <= F.col("last_rank")), F.col("rv"))).alias("v_hi"),
-        F.first("pos").alias("pos"),
-        F.first("n").alias("n"),
-    )
-    q = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("pos") - F.floor("pos"))
-    big = per_target.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("col") == ci, F.col("n"))).alias(f"{c}__n") for ci, c in enumerate(columns)],
-        *[
-            F.max(F.when((F.col("col") == ci) & (F.col("j") == jj), q)).alias(quantile_column(c, order[jj]))
-            for ci, c in enumerate(columns)
-            for jj in range(k)
-        ],
-    )
-
-    # 4. Both kinds of group.  A large group whose values are all null for one
-    #    column has no rows for it; its count is 0.
-    values = small.unionByName(big)
-    counts_fixed = [F.coalesce(F.col(f"{c}__n"), F.lit(0)).cast("bigint").alias(f"{c}__n") for c in columns]
-    quantiles = [quantile_column(c, i) for c in columns for i in range(k)]
-    if keys:
-        return values.select(*keys, *counts_fixed, *quantiles)
-    merged = values.agg(*[F.max(c).alias(c) for c in values.columns])
-    return merged.select(*counts_fixed, *quantiles)

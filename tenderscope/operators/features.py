@@ -1,22 +1,23 @@
 """The per-contract feature table: calendar, price, profiles, ratios and pair series.
 
-``feature_table`` joins every profile to the valid rows once.  Profiles are
-many-to-one, so the row count never changes; the optimizer broadcasts the
-small ones (methods, scope statistics) and adaptive execution splits skewed
-join partitions for the large ones.
+``feature_table`` joins profiles to the valid rows, but only those that the
+columns asked for are computed from.  Profiles are many-to-one, so the row count
+never changes; the optimizer broadcasts the small ones (methods, scope
+statistics) and adaptive execution splits skewed join partitions for the large
+ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderscope.config import DEFAULT_CONFIG, RiskConfig
 from tenderscope.functions.frames import attach, materialize
 from tenderscope.operators import profiles
-from tenderscope.operators.splitting import attach_pair_stats, pair_profile, pair_time_stats
+from tenderscope.operators.splitting import PAIR, attach_pair_stats, pair_profile, pair_time_stats
 
 VALID_COLUMNS = (
     "row_id",
@@ -68,118 +69,100 @@ FEATURE_COLUMNS = (
     ATTACHED_COLUMNS + CALENDAR_COLUMNS + PRICE_COLUMNS + ("price_category",) + RATIO_COLUMNS + ("provider_market_share",)
 )
 PAIR_SERIES_COLUMNS = ("prev_date", "days_since_last", "window_contracts", "window_cv", "round_share", "forward_contracts")
-
-
-def calendar_features(df: DataFrame) -> DataFrame:
-    """Year, month, quarter and day of week (Monday 0) of ``accept_date``."""
-    d = F.col("accept_date")
-    return df.withColumns({"year": F.year(d), "month": F.month(d), "quarter": F.quarter(d), "day_of_week": F.weekday(d)})
-
-
-def price_features(df: DataFrame) -> DataFrame:
-    """Payment ratio (paid over amount) and the log of one plus the amount."""
+METHOD_PRICE_COLUMNS = tuple(f"method_price_{c}" for c in ("mean", "std", "median", "q1", "q3", "iqr"))
+
+# What each derived feature is computed from, besides the columns of the contract itself.
+DERIVED_FROM = {
+    "price_category": ("decile_edges",),
+    "provider_concentration": ("cp_contracts", "customer_contracts"),
+    "value_concentration": ("cp_total_value", "customer_total_value"),
+    "provider_dependency": ("cp_contracts", "provider_contracts"),
+    "customer_loyalty": ("cp_contracts", "provider_contracts"),
+    "provider_market_share": ("provider_total_value", "market_value"),
+    "provider_win_rate": ("provider_contracts", "method_contracts"),
+}
+
+
+def derived_columns() -> dict[str, Column]:
+    """Every feature that follows from the columns of one row of the joined table."""
     x = F.col("contract_sum")
-    return df.withColumns({"payment_ratio": F.col("paid_sum") / (x + F.lit(1e-6)), "log_sum": F.log1p(x)})
-
-
-def price_category(amount: F.Column, edges: F.Column) -> F.Column:
+    d = F.col("accept_date")
+    dependency = F.col("cp_contracts") / F.col("provider_contracts")
+    return {
+        "year": F.year(d),
+        "month": F.month(d),
+        "quarter": F.quarter(d),
+        "day_of_week": F.weekday(d),
+        "payment_ratio": F.col("paid_sum") / (x + F.lit(1e-6)),
+        "log_sum": F.log1p(x),
+        "price_category": price_category(x, F.col("decile_edges")),
+        "provider_concentration": F.col("cp_contracts") / F.col("customer_contracts"),
+        "value_concentration": F.col("cp_total_value") / F.col("customer_total_value"),
+        "provider_dependency": dependency,
+        "customer_loyalty": dependency,
+        "provider_market_share": F.col("provider_total_value") / F.col("market_value"),
+        "provider_win_rate": F.col("provider_contracts") / F.col("method_contracts"),
+    }
+
+
+def price_category(amount: Column, edges: Column) -> Column:
     """0-based decile bin among the distinct edges: right-closed, the first bin holds the minimum."""
     below = F.size(F.filter(edges, lambda e: e < amount)) - 1
     return F.when(F.size(edges) > 1, F.greatest(below, F.lit(0))).cast("int")
 
 
-def concentration_ratios(df: DataFrame) -> DataFrame:
-    """Shares of the buyer's business and of the supplier's contracts held by the pair."""
-    dependency = F.col("cp_contracts") / F.col("provider_contracts")
-    return df.withColumns(
-        {
-            "provider_concentration": F.col("cp_contracts") / F.col("customer_contracts"),
-            "value_concentration": F.col("cp_total_value") / F.col("customer_total_value"),
-            "provider_dependency": dependency,
-            "customer_loyalty": dependency,
-        }
-    )
-
+def method_prices(valid: DataFrame, scope: Sequence[str], quartiles: DataFrame) -> DataFrame:
+    """``method_price_stats`` under the column names of the feature table."""
+    stats = profiles.method_price_stats(valid, scope, quartiles)
+    return stats.withColumnsRenamed({c.removeprefix("method_price_"): c for c in METHOD_PRICE_COLUMNS})
 
-def provider_win_rate(df: DataFrame) -> DataFrame:
-    """The supplier's contracts over all contracts of the row's method; null without a method."""
-    return df.withColumn("provider_win_rate", F.col("provider_contracts") / F.col("method_contracts"))
 
-
-def method_table(
-    valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG, quartiles: DataFrame | None = None
+def feature_table(
+    valid: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Method profile and method price statistics in one table keyed by method."""
-    keys = [*scope, "order_method_id"]
-    stats = profiles.method_price_stats(valid, scope, cfg, quartiles).select(
-        *keys,
-        F.col("mean").alias("method_price_mean"),
-        F.col("std").alias("method_price_std"),
-        F.col("median").alias("method_price_median"),
-        F.col("q1").alias("method_price_q1"),
-        F.col("q3").alias("method_price_q3"),
-        F.col("iqr").alias("method_price_iqr"),
-    )
-    return profiles.method_profile(valid, scope).join(stats, keys)
-
-
-def feature_table(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every valid row with all profiles, features, pair-series statistics and method price statistics.
-
-    The valid rows feed about a dozen aggregates, so their lineage is cut once
-    here instead of re-reading and re-typing the raw table for each.
+    """Every valid row with at least the features named in ``columns``.
+
+    Only the statistics behind those features are computed.  If there are any,
+    the valid rows feed several aggregates, so their lineage is cut once here
+    instead of typing the raw table again for each.
     """
     scope = list(scope)
-    valid = materialize(valid)
-    q = profiles.amount_quantiles(valid, scope, cfg)
-    pv = profiles.provider_profile(valid, scope, cfg, q["provider"])
-    cu = profiles.customer_profile(valid, scope, cfg, q["customer"])
-    methods = method_table(valid, scope, cfg, q["method"])
-    amounts = profiles.global_amount_stats(valid, scope, cfg, q["all"])
-    series = pair_time_stats(valid, scope, cfg)
-
-    df = attach_pair_stats(valid, series, scope)
-    df = df.join(pv, [*scope, "provider_bin"], "left")
-    df = df.join(cu, [*scope, "customer_bin"], "left")
-    df = df.join(methods, [*scope, "order_method_id"], "left")
-    df = attach(df, amounts, scope)
-    x = F.col("contract_sum")
-    d = F.col("accept_date")
-    dependency = F.col("cp_contracts") / F.col("provider_contracts")
-    return df.withColumns(
-        {
-            "year": F.year(d),
-            "month": F.month(d),
-            "quarter": F.quarter(d),
-            "day_of_week": F.weekday(d),
-            "payment_ratio": F.col("paid_sum") / (x + F.lit(1e-6)),
-            "log_sum": F.log1p(x),
-            "price_category": price_category(x, F.col("decile_edges")),
-            "provider_concentration": F.col("cp_contracts") / F.col("customer_contracts"),
-            "value_concentration": F.col("cp_total_value") / F.col("customer_total_value"),
-            "provider_dependency": dependency,
-            "customer_loyalty": dependency,
-            "provider_market_share": F.col("provider_total_value") / F.col("market_value"),
-            "provider_win_rate": F.col("provider_contracts") / F.col("method_contracts"),
-        }
-    )
-
-
-def attach_profiles(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The valid rows with the supplier, buyer, pair and method profile columns."""
-    scope = list(scope)
-    valid = materialize(valid)
-    pv = profiles.provider_profile(valid, scope, cfg)
-    cu = profiles.customer_profile(valid, scope, cfg)
-    pair = pair_profile(valid, scope, cfg)
-    methods = profiles.method_profile(valid, scope)
-    df = valid.join(pair, [*scope, "customer_bin", "provider_bin"], "left")
-    df = df.join(pv, [*scope, "provider_bin"], "left")
-    df = df.join(cu, [*scope, "customer_bin"], "left")
-    df = df.join(methods, [*scope, "order_method_id"], "left")
-    return df.select(*scope, *ATTACHED_COLUMNS)
-
-
-def contract_features(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The documented feature columns of every valid contract."""
-    return feature_table(valid, scope, cfg).select(*scope, *FEATURE_COLUMNS)
+    derived = {c: expression for c, expression in derived_columns().items() if c in columns}
+    inputs = set(columns).union(*[DERIVED_FROM.get(c, ()) for c in derived]) - set(derived) - set(VALID_COLUMNS)
+
+    def needs(*names: str) -> bool:
+        return not inputs.isdisjoint(names)
+
+    if inputs:
+        valid = materialize(valid)
+    kinds = {
+        "provider": needs("provider_median_value"),
+        "customer": needs("customer_median_value"),
+        "method": needs(*METHOD_PRICE_COLUMNS),
+        "all": needs("decile_edges", "p99"),
+    }
+    kinds = [kind for kind, needed in kinds.items() if needed]
+    quantiles = profiles.amount_quantiles(valid, kinds, scope, cfg) if kinds else {}
+
+    df = valid
+    if needs(*PAIR_SERIES_COLUMNS):
+        df = attach_pair_stats(df, pair_time_stats(valid, scope, cfg), scope)
+    elif needs(*PAIR_COLUMNS):
+        df = df.join(pair_profile(valid, scope), [*scope, *PAIR], "left")
+    if needs(*PROVIDER_COLUMNS):
+        df = df.join(profiles.provider_stats(valid, scope), [*scope, "provider_bin"], "left")
+    if "provider" in kinds:
+        df = df.join(quantiles["provider"], [*scope, "provider_bin"], "left")
+    if needs(*CUSTOMER_COLUMNS):
+        df = df.join(profiles.customer_stats(valid, scope), [*scope, "customer_bin"], "left")
+    if "customer" in kinds:
+        df = df.join(quantiles["customer"], [*scope, "customer_bin"], "left")
+    if needs(*METHOD_COLUMNS):
+        df = df.join(profiles.method_profile(valid, scope), [*scope, "order_method_id"], "left")
+    if "method" in kinds:
+        df = df.join(method_prices(valid, scope, quantiles["method"]), [*scope, "order_method_id"], "left")
+    if needs("market_value"):
+        df = attach(df, profiles.market_value(valid, scope), scope)
+    if "all" in kinds:
+        df = attach(df, quantiles["all"], scope)
+    return df.withColumns(derived) if derived else df

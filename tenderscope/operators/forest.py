@@ -9,9 +9,10 @@
   splits on a random feature that varies there, at a uniform cut between its
   extremes, ``value <= cut`` going left.  The model has at most
   ``trees * 2^(depth + 1)`` rows whatever N is.
-* Score: the model is broadcast and rows are scored in Arrow batches with
-  NumPy, all trees at once (``mapInPandas``).  For per-scope forests (one per
-  uploaded file) rows and their scope's model meet in a cogroup.
+* Score: the model is broadcast and the features are scored in Arrow batches
+  with NumPy, all trees at once; the other columns of a row stay in the JVM.
+  For per-scope forests (one per uploaded file) the features and their scope's
+  model meet in a cogroup, and the scores are joined to the rows.
 
 Scores are ``2 ** (-mean path length / c(m))`` with the usual ``c(n)``
 correction for unsplit leaves.
@@ -196,36 +197,34 @@ def score_forest(
     cfg: RiskConfig = DEFAULT_CONFIG,
     output: str = "anomaly_score",
 ) -> DataFrame:
-    """Add ``output``, the isolation score in (0, 1), to every row of ``features``."""
+    """Add ``output``, the isolation score in (0, 1), to every row of ``features``.
+
+    With a scope, ``row_id`` must be unique in it.
+    """
     scope = list(scope)
     columns = list(columns)
     trees = cfg.forest_trees
-    out_schema = T.StructType(features.schema.fields + [T.StructField(output, T.DoubleType())])
 
     if not scope:
         # The model is bounded by trees * 2^(depth+1) rows, independent of the data size.
-        local = model.toPandas()
-        dense = _dense_model(local, trees)
-        bc = features.sparkSession.sparkContext.broadcast(dense)
+        shared = features.sparkSession.sparkContext.broadcast(_dense_model(model.toPandas(), trees))
 
-        def score_batches(batches):
-            feature, cut, size, m = bc.value
-            for pdf in batches:
-                x = pdf[columns].to_numpy(dtype=float)
-                pdf[output] = _scores(x, feature, cut, size, m) if len(pdf) else np.zeros(0)
-                yield pdf
+        @F.pandas_udf("double")
+        def isolation(rows: pd.DataFrame) -> pd.Series:
+            return pd.Series(_scores(rows.to_numpy(dtype=float), *shared.value))
 
-        return features.mapInPandas(score_batches, out_schema)
+        return features.withColumn(output, isolation(F.struct(*columns)))
 
     def score_group(_key, rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+        ids = rows[[*scope, "row_id"]]
         if len(rows) == 0:
-            return rows.assign(**{output: np.zeros(0)})
-        feature, cut, size, m = _dense_model(nodes, trees)
-        x = rows[columns].to_numpy(dtype=float)
-        rows[output] = _scores(x, feature, cut, size, m)
-        return rows
+            return ids.assign(**{output: np.zeros(0)})
+        return ids.assign(**{output: _scores(rows[columns].to_numpy(dtype=float), *_dense_model(nodes, trees))})
 
-    return features.groupBy(*scope).cogroup(model.groupBy(*scope)).applyInPandas(score_group, out_schema)
+    slim = features.select(*scope, "row_id", *columns)
+    schema = T.StructType([features.schema[c] for c in [*scope, "row_id"]] + [T.StructField(output, T.DoubleType())])
+    scores = slim.groupBy(*scope).cogroup(model.groupBy(*scope)).applyInPandas(score_group, schema)
+    return features.join(scores, [*scope, "row_id"])
 
 
 # Executors need the tree kernels above but not this package: ship them by value.

@@ -23,7 +23,7 @@ MODEL_FEATURES = (
 SCALED_FEATURES = tuple(f"s_{c}" for c in MODEL_FEATURES)
 
 
-def robust_scale(df: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+def robust_scale(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``s_<feature>`` = (value - median) / IQR for the six model features.
 
     Nulls count as 0 before scaling; an IQR of 0 counts as 1.  Medians and
@@ -31,7 +31,7 @@ def robust_scale(df: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEF
     """
     scope = list(scope)
     filled = df.select(*scope, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in MODEL_FEATURES])
-    q = exact_quantiles(filled, MODEL_FEATURES, [0.25, 0.5, 0.75], scope, cfg.quantile_accuracy)
+    q = exact_quantiles(filled, MODEL_FEATURES, [0.25, 0.5, 0.75], scope)
     params = q.select(
         *scope,
         *[F.col(quantile_column(c, 1)).alias(f"_med_{c}") for c in MODEL_FEATURES],
@@ -66,7 +66,7 @@ def price_anomaly(stat_score: F.Column, model_risk: F.Column, extreme: F.Column,
 
 def forest_labels(scores: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``forest_label``: -1 for scores above their (1 - contamination) quantile, else 1."""
-    q = exact_quantiles(scores, ["anomaly_score"], [1.0 - cfg.forest_contamination], scope, cfg.quantile_accuracy)
+    q = exact_quantiles(scores, ["anomaly_score"], [1.0 - cfg.forest_contamination], scope)
     threshold = q.select(*scope, F.col(quantile_column("anomaly_score", 0)).alias("_t"))
     out = attach(scores, threshold, scope)
     label = F.when(F.col("anomaly_score") > F.col("_t"), F.lit(-1)).otherwise(F.lit(1)).cast("int")

@@ -21,28 +21,23 @@ from tenderscope.functions.quantiles import exact_quantiles, quantile_column
 X = "contract_sum"
 
 
-def provider_profile(
-    valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG, medians: DataFrame | None = None
-) -> DataFrame:
-    """Per supplier: contracts, value sum, mean, sample std, median, distinct buyers, commonest method.
-
-    ``medians`` (keys and ``provider_median_value``) may come from ``amount_quantiles``.
-    """
-    keys = [*scope, "provider_bin"]
-    stats = valid.groupBy(*keys).agg(
+def provider_stats(valid: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Per supplier: contracts, value sum, mean, sample std, distinct buyers, commonest method."""
+    return valid.groupBy(*scope, "provider_bin").agg(
         F.count(F.lit(1)).alias("provider_contracts"),
         F.sum(X).alias("provider_total_value"),
         F.avg(X).alias("provider_avg_value"),
         F.stddev_samp(X).alias("provider_std_value"),
         F.count_distinct("customer_bin").alias("provider_unique_customers"),
-        F.mode("order_method_id", deterministic=True).alias("provider_common_method"),
+        F.mode("order_method_id", deterministic=True).cast("bigint").alias("provider_common_method"),
     )
-    med = medians
-    if med is None:
-        med = exact_quantiles(valid, [X], [0.5], keys, cfg.quantile_accuracy).select(
-            *keys, F.col(quantile_column(X, 0)).alias("provider_median_value")
-        )
-    return stats.join(med, keys).select(
+
+
+def provider_profile(valid: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``provider_stats`` with the exact median amount of each supplier."""
+    keys = [*scope, "provider_bin"]
+    medians = amount_quantiles(valid, ["provider"], scope)["provider"]
+    return provider_stats(valid, scope).join(medians, keys).select(
         *keys,
         "provider_contracts",
         "provider_total_value",
@@ -50,31 +45,26 @@ def provider_profile(
         "provider_std_value",
         "provider_median_value",
         "provider_unique_customers",
-        F.col("provider_common_method").cast("bigint").alias("provider_common_method"),
+        "provider_common_method",
     )
 
 
-def customer_profile(
-    valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG, medians: DataFrame | None = None
-) -> DataFrame:
-    """Per buyer text: contracts, value sum, mean, median, distinct suppliers and methods.
-
-    ``medians`` (keys and ``customer_median_value``) may come from ``amount_quantiles``.
-    """
-    keys = [*scope, "customer_bin"]
-    stats = valid.groupBy(*keys).agg(
+def customer_stats(valid: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Per buyer text: contracts, value sum, mean, distinct suppliers and methods."""
+    return valid.groupBy(*scope, "customer_bin").agg(
         F.count(F.lit(1)).alias("customer_contracts"),
         F.sum(X).alias("customer_total_value"),
         F.avg(X).alias("customer_avg_value"),
         F.count_distinct("provider_bin").alias("customer_unique_providers"),
         F.count_distinct("order_method_id").alias("customer_unique_methods"),
     )
-    med = medians
-    if med is None:
-        med = exact_quantiles(valid, [X], [0.5], keys, cfg.quantile_accuracy).select(
-            *keys, F.col(quantile_column(X, 0)).alias("customer_median_value")
-        )
-    return stats.join(med, keys).select(
+
+
+def customer_profile(valid: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``customer_stats`` with the exact median amount of each buyer."""
+    keys = [*scope, "customer_bin"]
+    medians = amount_quantiles(valid, ["customer"], scope)["customer"]
+    return customer_stats(valid, scope).join(medians, keys).select(
         *keys,
         "customer_contracts",
         "customer_total_value",
@@ -101,105 +91,73 @@ def method_profile(valid: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def method_price_stats(
-    valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG, quartiles: DataFrame | None = None
-) -> DataFrame:
+def method_price_stats(valid: DataFrame, scope: Sequence[str] = (), quartiles: DataFrame | None = None) -> DataFrame:
     """Per non-null method: mean, sample std, median, q1, q3 and iqr of the amounts.
 
-    ``quartiles`` (keys, ``median``, ``q1``, ``q3``) may come from ``amount_quantiles``.
+    ``quartiles`` are those of ``amount_quantiles``, if the caller has them already.
     """
     keys = [*scope, "order_method_id"]
     with_method = valid.filter(F.col("order_method_id").isNotNull())
     moments = with_method.groupBy(*keys).agg(F.avg(X).alias("mean"), F.stddev_samp(X).alias("std"))
-    q = quartiles
-    if q is None:
-        q = exact_quantiles(with_method, [X], [0.5, 0.25, 0.75], keys, cfg.quantile_accuracy).select(
-            *keys,
-            F.col(quantile_column(X, 0)).alias("median"),
-            F.col(quantile_column(X, 1)).alias("q1"),
-            F.col(quantile_column(X, 2)).alias("q3"),
-        )
-    return moments.join(q, keys).select(
+    if quartiles is None:
+        quartiles = amount_quantiles(valid, ["method"], scope)["method"]
+    return moments.join(quartiles, keys).select(
         *keys, "mean", "std", "median", "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr")
     )
 
 
+def market_value(valid: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The total contract value of each scope."""
+    return valid.groupBy(*scope).agg(F.sum(X).alias("market_value"))
+
+
 def provider_market_share(valid: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each supplier's share of the total contract value of its scope."""
     keys = [*scope, "provider_bin"]
     per_provider = valid.groupBy(*keys).agg(F.sum(X).alias("provider_value"))
-    total = valid.groupBy(*scope).agg(F.sum(X).alias("market_value"))
-    return attach(per_provider, total, scope).select(
+    return attach(per_provider, market_value(valid, scope), scope).select(
         *keys, (F.col("provider_value") / F.col("market_value")).alias("provider_market_share")
     )
 
 
-def global_amount_stats(
-    valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG, quantiles: DataFrame | None = None
-) -> DataFrame:
-    """One row per scope: total value, the decile edges and the extreme-amount quantile.
+def amount_quantiles(
+    valid: DataFrame, kinds: Sequence[str], scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG
+) -> dict[str, DataFrame]:
+    """Exact amount quantiles for several groupings of the contracts, in one pass.
 
-    ``decile_edges`` holds the distinct values among the 0, 0.1, ..., 1
-    quantiles; ``p99`` is the ``extreme_quantile`` quantile.  All are exact.
-    ``quantiles`` (scope, ``decile_edges``, ``p99``) may come from ``amount_quantiles``.
-    """
-    steps = cfg.deciles
-    stats = quantiles
-    if stats is None:
-        probs = [i / steps for i in range(steps + 1)] + [cfg.extreme_quantile]
-        q = exact_quantiles(valid, [X], probs, scope, cfg.quantile_accuracy)
-        edges = F.array_distinct(F.array(*[F.col(quantile_column(X, i)) for i in range(steps + 1)]))
-        stats = q.select(*scope, edges.alias("decile_edges"), F.col(quantile_column(X, steps + 1)).alias("p99"))
-    total = valid.groupBy(*scope).agg(F.sum(X).alias("market_value"))
-    return stats.join(total, list(scope)) if scope else stats.crossJoin(total)
-
-
-def amount_quantiles(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> dict:
-    """Every exact amount quantile the feature table needs, in one distributed pass.
-
-    Each row is listed once per grouping (supplier, buyer, method, whole
-    scope) under a ``kind`` and a text ``key``; one quantile pass over that
-    stacked table replaces four.  Returns the inputs of ``provider_profile``,
-    ``customer_profile``, ``method_price_stats`` and ``global_amount_stats``.
+    ``kinds`` names the groupings: ``provider`` and ``customer`` give the median
+    of each supplier and buyer, ``method`` the quartiles of each method, and
+    ``all`` those of the whole scope: ``decile_edges``, the distinct values
+    among the 0, 0.1, ..., 1 quantiles, and ``p99``, the ``extreme_quantile``.
     """
     scope = list(scope)
-    steps = cfg.deciles
-    deciles = [i / steps for i in range(steps + 1)]
-    probs = deciles + [0.25, 0.75, cfg.extreme_quantile]
-    x = F.col(X)
-    method = F.col("order_method_id")
-    groupings = F.array_compact(
-        F.array(
-            F.struct(F.lit("provider").alias("kind"), F.col("provider_bin").cast("string").alias("key")),
-            F.struct(F.lit("customer").alias("kind"), F.col("customer_bin").alias("key")),
-            F.when(method.isNotNull(), F.struct(F.lit("method").alias("kind"), method.cast("string").alias("key"))),
-            F.struct(F.lit("all").alias("kind"), F.lit("").alias("key")),
-        )
-    )
-    stacked = valid.select(*scope, x.alias(X), F.explode(groupings).alias("g")).select(*scope, "g.kind", "g.key", X)
-    q = exact_quantiles(stacked, [X], probs, [*scope, "kind", "key"], cfg.quantile_accuracy)
-    q = materialize(q)
-    col = {p: F.col(quantile_column(X, i)) for i, p in enumerate(probs)}
-
-    def of(kind: str) -> DataFrame:
-        return q.filter(F.col("kind") == kind)
-
-    return {
-        "provider": of("provider").select(
-            *scope, F.col("key").cast("bigint").alias("provider_bin"), col[0.5].alias("provider_median_value")
-        ),
-        "customer": of("customer").select(*scope, F.col("key").alias("customer_bin"), col[0.5].alias("customer_median_value")),
-        "method": of("method").select(
-            *scope,
-            F.col("key").cast("bigint").alias("order_method_id"),
-            col[0.5].alias("median"),
-            col[0.25].alias("q1"),
-            col[0.75].alias("q3"),
-        ),
-        "all": of("all").select(
-            *scope,
-            F.array_distinct(F.array(*[col[p] for p in deciles])).alias("decile_edges"),
-            col[cfg.extreme_quantile].alias("p99"),
-        ),
+    deciles = [i / cfg.deciles for i in range(cfg.deciles + 1)]
+    probs = [0.5]
+    if "method" in kinds:
+        probs += [0.25, 0.75]
+    if "all" in kinds:
+        probs += [p for p in [*deciles, cfg.extreme_quantile] if p not in probs]
+    key = {
+        "provider": F.col("provider_bin").cast("string"),
+        "customer": F.col("customer_bin"),
+        "method": F.col("order_method_id").cast("string"),
+        "all": F.lit(""),
     }
-
+    groupings = F.array(*[F.struct(F.lit(kind).alias("kind"), key[kind].alias("key")) for kind in kinds])
+    stacked = valid.select(*scope, X, F.explode(groupings).alias("g")).select(*scope, "g.kind", "g.key", X)
+    found = exact_quantiles(stacked.where("key IS NOT NULL"), [X], probs, [*scope, "kind", "key"])
+    if len(kinds) > 1:
+        found = materialize(found)
+    at = {p: F.col(quantile_column(X, i)) for i, p in enumerate(probs)}
+    key = F.col("key")
+    columns = {
+        "provider": lambda: [key.cast("bigint").alias("provider_bin"), at[0.5].alias("provider_median_value")],
+        "customer": lambda: [key.alias("customer_bin"), at[0.5].alias("customer_median_value")],
+        "method": lambda: [
+            key.cast("bigint").alias("order_method_id"), at[0.5].alias("median"), at[0.25].alias("q1"), at[0.75].alias("q3")
+        ],
+        "all": lambda: [
+            F.array_distinct(F.array(*[at[p] for p in deciles])).alias("decile_edges"), at[cfg.extreme_quantile].alias("p99")
+        ],
+    }
+    return {kind: found.where(F.col("kind") == kind).select(*scope, *columns[kind]()) for kind in kinds}

@@ -1,8 +1,8 @@
 """The overall risk: components, the weighted blend, levels and the scored table.
 
-``score_contracts`` is the scorer.  It builds the feature table and every
-rule, cuts the lineage once (the table feeds the scaler, the forest fit and the
-forest scoring), fits the isolation forest, scores in Arrow batches, cuts the
+``score_contracts`` is the scorer.  It builds the features and every rule, cuts
+the lineage once (the table feeds the scaler, the forest fit and the forest
+scoring), fits the isolation forest, scores the rows where they are, cuts the
 lineage again and derives the blend.  Everything after the forest is a
 projection, so reports built on the scored table add only their own
 aggregation.
@@ -19,19 +19,11 @@ from tenderscope.config import COMPONENTS, DEFAULT_CONFIG, RiskConfig
 from tenderscope.functions.frames import materialize, round3
 from tenderscope.operators.features import VALID_COLUMNS, feature_table
 from tenderscope.operators.forest import fit_forest, score_forest
-from tenderscope.operators.price import SCALED_FEATURES, ml_risk, price_anomaly, robust_scale
-from tenderscope.operators.rules import RULE_COLUMNS, all_rules
+from tenderscope.operators.price import MODEL_FEATURES, SCALED_FEATURES, ml_risk, price_anomaly, robust_scale
+from tenderscope.operators.rules import ALL_RULES, rule_inputs, with_rules
 
 SCORED_COLUMNS = VALID_COLUMNS + COMPONENTS + ("risk_score", "risk_level")
 
-# Columns kept on the scored table besides the inputs.
-_CARRIED = (
-    RULE_COLUMNS
-    + ("long_term_score", "z_score", "stat_score")
-    + ("log_sum", "payment_ratio", "provider_avg_value", "customer_avg_value", "method_avg_value", "price_category")
-    + ("supplier_concentration", "contract_splitting", "low_competition")
-)
-
 
 def weighted_blend(price: Column, concentration: Column, splitting: Column, competition: Column, weights) -> Column:
     """w1 * price + w2 * concentration + w3 * splitting + w4 * competition, added in that order."""
@@ -48,9 +40,15 @@ def risk_level(blend: Column, cfg: RiskConfig = DEFAULT_CONFIG) -> Column:
     return out
 
 
-def rule_table(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every valid row with its rules and the three rule-based components (no model), lazily."""
-    return all_rules(feature_table(valid, scope, cfg), cfg)
+def rule_table(
+    valid: DataFrame,
+    rules: Sequence[str] = ALL_RULES,
+    scope: Sequence[str] = (),
+    cfg: RiskConfig = DEFAULT_CONFIG,
+    features: Sequence[str] = (),
+) -> DataFrame:
+    """Every valid row with the named rules and components, and any further features asked for."""
+    return with_rules(feature_table(valid, [*rule_inputs(rules), *features], scope, cfg), rules, cfg)
 
 
 def score_contracts(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -59,18 +57,15 @@ def score_contracts(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig
     With ``cfg.use_forest`` false the model term ``ml_risk`` is 0 on every row.
     """
     scope = list(scope)
-    rules = rule_table(valid, scope, cfg).select(*scope, *VALID_COLUMNS, *_CARRIED)
-    rules = materialize(rules)
+    features = MODEL_FEATURES if cfg.use_forest else ()
+    rules = rule_table(valid, ALL_RULES, scope, cfg, features).select(*scope, *VALID_COLUMNS, *ALL_RULES, *features)
     if cfg.use_forest:
-        scaled = materialize(robust_scale(rules, scope, cfg).select(*scope, "row_id", *SCALED_FEATURES))
+        scaled = robust_scale(materialize(rules), scope)
         model = fit_forest(scaled, SCALED_FEATURES, scope, cfg)
-        if scope:
-            model = materialize(model)
-        model_scores = score_forest(scaled, model, SCALED_FEATURES, scope, cfg).select(*scope, "row_id", "anomaly_score")
-        scored = rules.join(materialize(model_scores), [*scope, "row_id"])
-        scored = ml_risk(scored, scope)
+        scored = score_forest(scaled, model, SCALED_FEATURES, scope, cfg).drop(*MODEL_FEATURES, *SCALED_FEATURES)
+        scored = ml_risk(materialize(scored), scope)
     else:
-        scored = rules.withColumn("anomaly_score", F.lit(None).cast("double")).withColumn("ml_risk", F.lit(0.0))
+        scored = materialize(rules).withColumns({"anomaly_score": F.lit(None).cast("double"), "ml_risk": F.lit(0.0)})
     scored = scored.withColumn(
         "price_anomaly", price_anomaly(F.col("stat_score"), F.col("ml_risk"), F.col("is_extreme"), cfg)
     )

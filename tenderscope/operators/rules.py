@@ -7,13 +7,14 @@ definition.  A rule that does not fire scores 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderscope.config import DEFAULT_CONFIG, RiskConfig
 
 
-
 def _score(condition: Column, value) -> Column:
     value = value if isinstance(value, Column) else F.lit(float(value))
     return F.when(condition, value).otherwise(F.lit(0.0))
@@ -21,8 +22,8 @@ def _score(condition: Column, value) -> Column:
 
 # Supplier concentration ---------------------------------------------------------
 
-def concentration_rules(df: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Adds count_concentration, customer_dependency, value_concentration_score,
+def concentration_rules(cfg: RiskConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+    """The columns count_concentration, customer_dependency, value_concentration_score,
     long_term_exclusive, long_term_score, market_dominance and supplier_concentration."""
     pc = F.col("provider_concentration")
     vc = F.col("value_concentration")
@@ -38,23 +39,21 @@ def concentration_rules(df: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> Data
     value_conc = _score(vc > cfg.value_concentration_min, vc)
     dominance = _score(F.col("provider_market_share") > cfg.dominance_share, cfg.dominance_score)
     strongest = F.greatest(count_conc, dependency, value_conc, dominance)
-    return df.withColumns(
-        {
-            "count_concentration": count_conc,
-            "customer_dependency": dependency,
-            "value_concentration_score": value_conc,
-            "long_term_exclusive": exclusive,
-            "long_term_score": _score(exclusive, cfg.long_term_score),
-            "market_dominance": dominance,
-            "supplier_concentration": F.when(exclusive, F.lit(cfg.long_term_score)).otherwise(strongest),
-        }
-    )
+    return {
+        "count_concentration": count_conc,
+        "customer_dependency": dependency,
+        "value_concentration_score": value_conc,
+        "long_term_exclusive": exclusive,
+        "long_term_score": _score(exclusive, cfg.long_term_score),
+        "market_dominance": dominance,
+        "supplier_concentration": F.when(exclusive, F.lit(cfg.long_term_score)).otherwise(strongest),
+    }
 
 
 # Contract splitting --------------------------------------------------------------
 
-def splitting_rules(df: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Adds similar_amounts, round_amounts, rapid_sequence and contract_splitting."""
+def splitting_rules(cfg: RiskConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+    """The columns similar_amounts, round_amounts, rapid_sequence and contract_splitting."""
     n = F.col("window_contracts")
     cv = F.col("window_cv")
     burst = n >= cfg.burst_min_contracts
@@ -68,20 +67,18 @@ def splitting_rules(df: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFram
     rapid = gap.isNotNull() & (gap < cfg.rapid_days) & (F.col("forward_contracts") > cfg.rapid_min_forward)
     round_amounts = _score(burst & (F.col("round_share") > cfg.round_share_min), cfg.round_score)
     rapid_sequence = _score(rapid, cfg.rapid_score)
-    return df.withColumns(
-        {
-            "similar_amounts": similar,
-            "round_amounts": round_amounts,
-            "rapid_sequence": rapid_sequence,
-            "contract_splitting": F.greatest(similar, round_amounts, rapid_sequence),
-        }
-    )
+    return {
+        "similar_amounts": similar,
+        "round_amounts": round_amounts,
+        "rapid_sequence": rapid_sequence,
+        "contract_splitting": F.greatest(similar, round_amounts, rapid_sequence),
+    }
 
 
 # Low competition -----------------------------------------------------------------
 
-def competition_rules(df: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Adds low_competition_method, single_source, limited_providers, high_win_rate,
+def competition_rules(cfg: RiskConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+    """The columns low_competition_method, single_source, limited_providers, high_win_rate,
     closed_market and low_competition."""
     rules = {
         "low_competition_method": _score(
@@ -100,27 +97,25 @@ def competition_rules(df: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFr
             cfg.closed_score,
         ),
     }
-    return df.withColumns({**rules, "low_competition": F.greatest(*rules.values())})
+    return {**rules, "low_competition": F.greatest(*rules.values())}
 
 
 # Price statistics ----------------------------------------------------------------
 
-def price_rules(df: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Adds z_score, above_fence, stat_score and is_extreme from the method and scope statistics."""
+def price_rules(cfg: RiskConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+    """The columns z_score, above_fence, stat_score and is_extreme from the method and scope statistics."""
     x = F.col("contract_sum")
     std = F.col("method_price_std")
     z = F.when(std > 0, F.least(F.abs(x - F.col("method_price_median")) / std / F.lit(cfg.zscore_scale), F.lit(1.0)))
     z = F.coalesce(z, F.lit(0.0))
     fence = F.col("method_price_q3") + F.lit(cfg.iqr_fence) * F.col("method_price_iqr")
     above = F.coalesce(F.col("order_method_id").isNotNull() & (x > fence), F.lit(False))
-    return df.withColumns(
-        {
-            "z_score": z,
-            "above_fence": above,
-            "stat_score": F.when(above, F.greatest(z, F.lit(cfg.fence_score))).otherwise(z),
-            "is_extreme": F.coalesce(x > F.col("p99"), F.lit(False)),
-        }
-    )
+    return {
+        "z_score": z,
+        "above_fence": above,
+        "stat_score": F.when(above, F.greatest(z, F.lit(cfg.fence_score))).otherwise(z),
+        "is_extreme": F.coalesce(x > F.col("p99"), F.lit(False)),
+    }
 
 
 # Rule names for the audit summary, with the column that records each rule.
@@ -144,6 +139,51 @@ RULE_COLUMNS = (
 FLAG_RULES = ("long_term_exclusive", "above_fence", "is_extreme")
 
 
-def all_rules(df: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every rule and the three rule-based components."""
-    return price_rules(competition_rules(splitting_rules(concentration_rules(df, cfg), cfg), cfg), cfg)
+# What each rule reads besides the columns of the contract itself.
+_METHOD_PRICE = ("method_price_median", "method_price_std")
+_METHOD_FENCE = ("method_price_q3", "method_price_iqr")
+_LONG_TERM = ("cp_duration_days", "provider_concentration")
+_BURST = ("window_contracts",)
+RULE_INPUTS = {
+    "count_concentration": ("provider_concentration",),
+    "customer_dependency": ("provider_unique_customers", "provider_contracts"),
+    "value_concentration_score": ("value_concentration",),
+    "long_term_exclusive": _LONG_TERM,
+    "long_term_score": _LONG_TERM,
+    "market_dominance": ("provider_market_share",),
+    "similar_amounts": (*_BURST, "window_cv"),
+    "round_amounts": (*_BURST, "round_share"),
+    "rapid_sequence": ("days_since_last", "forward_contracts"),
+    "low_competition_method": ("method_competition_ratio",),
+    "single_source": (),
+    "limited_providers": ("customer_unique_providers", "customer_contracts"),
+    "high_win_rate": ("provider_win_rate",),
+    "closed_market": ("method_unique_providers", "method_contracts"),
+    "z_score": _METHOD_PRICE,
+    "above_fence": _METHOD_FENCE,
+    "stat_score": (*_METHOD_PRICE, *_METHOD_FENCE),
+    "is_extreme": ("p99",),
+}
+# The rules that each rule-based component takes the strongest of.
+COMPONENT_RULES = {
+    "supplier_concentration": (
+        "count_concentration", "customer_dependency", "value_concentration_score", "long_term_exclusive", "market_dominance"
+    ),
+    "contract_splitting": ("similar_amounts", "round_amounts", "rapid_sequence"),
+    "low_competition": (
+        "low_competition_method", "single_source", "limited_providers", "high_win_rate", "closed_market"
+    ),
+}
+ALL_RULES = (*RULE_INPUTS, *COMPONENT_RULES)
+
+
+def rule_inputs(names: Sequence[str]) -> list[str]:
+    """The features that the named rules and components are computed from."""
+    rules = [rule for name in names for rule in COMPONENT_RULES.get(name, (name,))]
+    return sorted({feature for rule in rules for feature in RULE_INPUTS[rule]})
+
+
+def with_rules(df: DataFrame, names: Sequence[str] = ALL_RULES, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add the named rules and components to a table that holds their inputs."""
+    rules = {**concentration_rules(cfg), **splitting_rules(cfg), **competition_rules(cfg), **price_rules(cfg)}
+    return df.withColumns({name: rules[name] for name in names})

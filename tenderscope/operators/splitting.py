@@ -4,26 +4,27 @@ A direct window ``partitionBy(customer, provider).orderBy(date)`` puts all of a
 pair's rows into one task; one busy pair can hold a third of the table.  The
 plan here never does that:
 
-1. Rows are pre-aggregated to one row per (pair, timestamp) with count, sum,
-   centred second moment and round-amount count.  Partial aggregation absorbs
-   any number of identical timestamps.
+1. Rows are pre-aggregated to one row per (pair, timestamp).  Partial
+   aggregation absorbs any number of identical timestamps.
 2. Those roll up to one row per (pair, day).  Windows over days are bounded by
    the calendar span (a few thousand rows per pair), whatever the volume.
 3. A window of [t - 30 days, t + 30 days] covers whole days strictly between
    the two boundary days plus parts of the boundary days.  The whole days come
-   from the day series; the boundary parts from a window over a single
+   from the day series; the boundary parts from windows over a single
    (pair, day), ordered by time of day, in which each timestamp leaves a probe.
 
-Second moments are combined around the pair's mean amount, so the window
-spread has no catastrophic cancellation.  Everything is keyed by (scope, pair,
-timestamp); ``attach_pair_stats`` joins the result back to the rows.
+The spread of a window is merged from the count, mean and squared deviation of
+its at most 59 whole days and two parts.  Nothing outside the window enters
+these sums and none is subtracted, so a huge amount elsewhere costs no
+precision.  Everything is keyed by (scope, pair, timestamp);
+``attach_pair_stats`` joins the result back to the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderscope.config import DEFAULT_CONFIG, RiskConfig
@@ -31,23 +32,6 @@ from tenderscope.functions.frames import MICROS_PER_DAY, epoch_day, epoch_micros
 
 PAIR = ("customer_bin", "provider_bin")
 X = "contract_sum"
-_MOMENTS = ("n", "a", "b", "m2", "rc")
-
-
-def pair_profile_from_keys(keys_table: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Pair profile rolled up from the (pair, timestamp) pre-aggregate."""
-    pk = [*scope, *PAIR]
-    return (
-        keys_table.groupBy(*pk)
-        .agg(
-            F.sum("n").alias("cp_contracts"),
-            F.sum("sx").alias("cp_total_value"),
-            F.min("accept_date").alias("cp_first_date"),
-            F.max("accept_date").alias("cp_last_date"),
-        )
-        .withColumn("cp_avg_value", F.col("cp_total_value") / F.col("cp_contracts"))
-        .withColumn("cp_duration_days", whole_days_between(F.col("cp_first_date"), F.col("cp_last_date")))
-    )
 
 
 def timestamp_keys(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -56,144 +40,160 @@ def timestamp_keys(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig
     return valid.groupBy(*scope, *PAIR, "accept_date").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(x).alias("sx"),
+        F.min(x).alias("lowest"),
         (F.var_pop(x) * F.count(F.lit(1))).alias("m2"),
         F.count_if((x % F.lit(cfg.round_unit)) == 0).alias("rc"),
         F.min("row_id").alias("min_row_id"),
     )
 
 
-def pair_profile(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+def pair_profile(valid: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per pair: contracts, value, mean, first and last date and whole days between."""
-    prof = pair_profile_from_keys(timestamp_keys(valid, scope, cfg), scope)
-    return prof.select(
-        *scope,
-        *PAIR,
-        "cp_contracts",
-        "cp_total_value",
-        "cp_avg_value",
-        "cp_first_date",
-        "cp_last_date",
-        "cp_duration_days",
+    profile = valid.groupBy(*scope, *PAIR).agg(
+        F.count(F.lit(1)).alias("cp_contracts"),
+        F.sum(X).alias("cp_total_value"),
+        F.avg(X).alias("cp_avg_value"),
+        F.min("accept_date").alias("cp_first_date"),
+        F.max("accept_date").alias("cp_last_date"),
     )
+    return profile.withColumn("cp_duration_days", whole_days_between(F.col("cp_first_date"), F.col("cp_last_date")))
 
 
-def pair_time_stats(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per (scope, pair, accept_date): pair profile, window statistics, forward count, previous date.
+def _part(n: Column, above: Column, squares: Column, base: Column) -> Column:
+    """Count, mean and squared deviation of amounts, from their sums and squares above ``base``."""
+    return F.struct(
+        n.cast("double").alias("n"),
+        (base + above / n).alias("mean"),
+        F.greatest(squares - above * above / n, F.lit(0.0)).alias("m2"),
+    )
 
-    Columns: the keys, ``min_row_id`` (the first row at this timestamp),
-    ``prev_ts`` (the pair's previous distinct timestamp), ``window_contracts``,
-    ``window_cv``, ``round_share``, ``forward_contracts`` and the ``cp_*``
-    pair profile.
-    """
-    pk = [*scope, *PAIR]
-    days = cfg.window_days
-    keys = timestamp_keys(valid, scope, cfg)
-    prof = pair_profile_from_keys(keys, scope)
-    k2 = keys.join(prof, pk).select(
-        *pk,
-        "accept_date",
-        "min_row_id",
-        "cp_contracts",
-        "cp_total_value",
-        "cp_avg_value",
-        "cp_first_date",
-        "cp_last_date",
-        "cp_duration_days",
-        epoch_day(F.col("accept_date")).alias("day"),
-        (epoch_micros(F.col("accept_date")) - epoch_day(F.col("accept_date")).cast("bigint") * F.lit(MICROS_PER_DAY)).alias("tod"),
-        "n",
-        (F.col("sx") - F.col("n") * F.col("cp_avg_value")).alias("a"),
-        "m2",
-        "rc",
-    ).withColumn("b", F.col("a") * F.col("a") / F.col("n"))
-
-    # Day series of each pair.
-    per_day = k2.groupBy(*pk, "day").agg(
-        *[F.sum(m).alias(f"d_{m}") for m in _MOMENTS],
+
+def _variation(parts: Column, n: Column) -> Column:
+    """Coefficient of variation of the amounts of several parts together."""
+    mean = F.aggregate(parts, F.lit(0.0), lambda total, p: total + p["n"] * p["mean"]) / n
+    m2 = F.aggregate(
+        parts, F.lit(0.0), lambda total, p: total + p["m2"] + p["n"] * (p["mean"] - mean) * (p["mean"] - mean)
+    )
+    return F.sqrt(m2 / n) / (mean + F.lit(1e-6))
+
+
+def _day_series(keys: DataFrame, pk: Sequence[str], days: int) -> DataFrame:
+    """Per (pair, day): its whole-day neighbours in the window, earlier contracts, and the pair profile."""
+    per_day = keys.groupBy(*pk, "day").agg(
+        F.sum("n").alias("d_n"),
+        F.sum("sx").alias("d_sx"),
+        F.sum("rc").alias("d_rc"),
+        _part(F.sum("n"), F.sum("above"), F.sum("squares"), F.max("base")).alias("part"),
+        F.min("accept_date").alias("day_first_ts"),
         F.max("accept_date").alias("day_last_ts"),
     )
-    w_day = Window.partitionBy(*pk).orderBy("day")
-    inner = w_day.rangeBetween(-(days - 1), days - 1)
-    before = w_day.rangeBetween(Window.unboundedPreceding, -(days + 1))
-    day_stats = per_day.select(
+    pair = Window.partitionBy(*pk)
+    by_day = pair.orderBy("day")
+    inner = by_day.rangeBetween(-(days - 1), days - 1)
+    before = by_day.rangeBetween(Window.unboundedPreceding, -(days + 1))
+    return per_day.select(
         *pk,
         "day",
-        *[F.sum(f"d_{m}").over(inner).alias(f"in_{m}") for m in _MOMENTS],
+        F.sum("d_n").over(inner).alias("in_n"),
+        F.sum("d_rc").over(inner).alias("in_rc"),
+        F.collect_list("part").over(inner).alias("parts"),
         F.coalesce(F.sum("d_n").over(before), F.lit(0)).alias("before_n"),
-        F.lag("day_last_ts").over(w_day).alias("prev_day_ts"),
+        F.lag("day_last_ts").over(by_day).alias("prev_day_ts"),
+        F.sum("d_n").over(pair).alias("cp_contracts"),
+        F.sum("d_sx").over(pair).alias("cp_total_value"),
+        F.min("day_first_ts").over(pair).alias("cp_first_date"),
+        F.max("day_last_ts").over(pair).alias("cp_last_date"),
     )
 
-    # Boundary days: each timestamp probes the day 30 days before (rows at or
-    # after its time of day) and the day 30 days after (rows at or before it).
-    zero = F.lit(0.0)
-    carried = ("min_row_id", "cp_contracts", "cp_total_value", "cp_avg_value", "cp_first_date", "cp_last_date",
-               "cp_duration_days")
-    data = k2.select(
-        *pk, "day", "tod", F.lit(1).alias("kind"), "accept_date", F.col("accept_date").alias("key_ts"),
-        *[F.col(m).cast("double").alias(m) for m in _MOMENTS],
-        *carried,
-    )
-    nulls = [F.lit(None).cast(k2.schema[c].dataType).alias(c) for c in carried]
-    low = k2.select(
-        *pk, (F.col("day") - days).alias("day"), "tod", F.lit(0).alias("kind"),
-        F.lit(None).cast("timestamp_ntz").alias("accept_date"), F.col("accept_date").alias("key_ts"),
-        *[zero.alias(m) for m in _MOMENTS], *nulls,
-    )
-    high = k2.select(
-        *pk, (F.col("day") + days).alias("day"), "tod", F.lit(2).alias("kind"),
-        F.lit(None).cast("timestamp_ntz").alias("accept_date"), F.col("accept_date").alias("key_ts"),
-        *[zero.alias(m) for m in _MOMENTS], *nulls,
+
+def _boundary_days(keys: DataFrame, pk: Sequence[str], days: int) -> DataFrame:
+    """Per (pair, timestamp): the parts of the two boundary days that lie in its window.
+
+    Each timestamp probes the day 30 days before, for rows at or after its time
+    of day (``low``), and the day 30 days after, for rows at or before it
+    (``high``).
+    """
+    sums = ("n", "rc", "above", "squares")
+
+    def probe(kind: int, shift: int) -> DataFrame:
+        return keys.select(*pk, (F.col("day") + shift).alias("day"), "tod", F.lit(kind).alias("kind"), F.col("accept_date").alias("key_ts"))
+
+    data = keys.select(
+        *pk, "day", "tod", F.lit(1).alias("kind"), F.col("accept_date").alias("key_ts"), "accept_date", "min_row_id", "base", *sums
     )
-    probes = data.unionByName(low).unionByName(high)
-    w_tod = Window.partitionBy(*pk, "day").orderBy("tod", "kind")
-    running = w_tod.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = w_tod.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*pk, "day")
-    is_data = F.col("kind") == 1
+    probes = data.unionByName(probe(0, -days), allowMissingColumns=True).unionByName(probe(2, days), allowMissingColumns=True)
+    day = Window.partitionBy(*pk, "day")
+    until = day.orderBy("tod", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    since = day.orderBy(F.desc("tod"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = day.orderBy("tod", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    is_low, is_data, is_high = (F.col("kind") == kind for kind in range(3))
     probed = probes.select(
         *pk,
-        "kind",
         "key_ts",
+        "kind",
+        "min_row_id",
         F.when(is_data, F.col("day")).alias("own_day"),
-        *[F.sum(m).over(running).alias(f"run_{m}") for m in _MOMENTS],
-        *[F.sum(m).over(whole).alias(f"tot_{m}") for m in _MOMENTS],
+        F.max("base").over(day).alias("day_base"),
+        F.sum("n").over(day).alias("day_n"),
         F.last("accept_date", ignorenulls=True).over(earlier).alias("prev_in_day"),
-        *carried,
+        *[F.sum(c).over(until).alias(f"until_{c}") for c in sums],
+        *[F.sum(c).over(since).alias(f"since_{c}") for c in sums],
     )
-    is_low = F.col("kind") == 0
-    is_high = F.col("kind") == 2
-    boundary = probed.groupBy(*pk, F.col("key_ts").alias("accept_date")).agg(
-        *[F.sum(F.when(is_low, F.col(f"tot_{m}") - F.col(f"run_{m}"))).alias(f"lo_{m}") for m in _MOMENTS],
-        *[F.sum(F.when(is_high, F.col(f"run_{m}"))).alias(f"hi_{m}") for m in _MOMENTS],
-        F.sum(F.when(is_low, F.col("tot_n"))).alias("low_day_n"),
-        F.max(F.when(is_data, F.col("prev_in_day"))).alias("prev_in_day"),
+    return probed.groupBy(*pk, F.col("key_ts").alias("accept_date")).agg(
         F.max("own_day").alias("day"),
-        *[F.max(c).alias(c) for c in carried],
+        F.max("min_row_id").alias("min_row_id"),
+        F.max(F.when(is_data, F.col("prev_in_day"))).alias("prev_in_day"),
+        F.coalesce(F.max(F.when(is_low, F.col("day_n"))), F.lit(0)).alias("low_day_n"),
+        *[F.max(F.when(is_low, F.col(f"since_{c}"))).alias(f"low_{c}") for c in sums],
+        *[F.max(F.when(is_high, F.col(f"until_{c}"))).alias(f"high_{c}") for c in sums],
+        F.max(F.when(is_low, F.col("day_base"))).alias("low_base"),
+        F.max(F.when(is_high, F.col("day_base"))).alias("high_base"),
     )
 
-    joined = boundary.join(day_stats, [*pk, "day"])
-    tot = {m: F.col(f"in_{m}") + F.col(f"lo_{m}") + F.col(f"hi_{m}") for m in _MOMENTS}
-    n = tot["n"]
-    spread = tot["m2"] + tot["b"] - tot["a"] * tot["a"] / n
-    variance = F.greatest(spread / n, F.lit(0.0))
-    mean = F.col("cp_avg_value") + tot["a"] / n
+
+def pair_time_stats(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per (scope, pair, accept_date): pair profile, window statistics, forward count, previous date.
+
+    Columns: the keys, ``min_row_id`` (the first row at this timestamp),
+    ``prev_ts`` (the pair's previous distinct timestamp), ``window_contracts``,
+    ``window_cv``, ``round_share``, ``forward_contracts`` and the ``cp_*``
+    pair profile.
+    """
+    pk = [*scope, *PAIR]
+    day = epoch_day(F.col("accept_date"))
+    keys = timestamp_keys(valid, scope, cfg).withColumns(
+        {"day": day, "tod": epoch_micros(F.col("accept_date")) - day.cast("bigint") * F.lit(MICROS_PER_DAY)}
+    )
+    # Amounts are summed above the lowest one of their day, which keeps the squares small.
+    keys = keys.withColumn("base", F.min("lowest").over(Window.partitionBy(*pk, "day")))
+    keys = keys.withColumn("above", F.col("sx") - F.col("n") * F.col("base"))
+    keys = keys.withColumn("squares", F.col("m2") + F.col("above") * F.col("above") / F.col("n"))
+
+    joined = _boundary_days(keys, pk, cfg.window_days).join(_day_series(keys, pk, cfg.window_days), [*pk, "day"])
+
+    def held(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0))
+
+    n = F.col("in_n") + held("low_n") + held("high_n")
+    sides = [
+        F.when(held(f"{side}_n") > 0, _part(*[F.col(f"{side}_{c}") for c in ("n", "above", "squares", "base")]))
+        for side in ("low", "high")
+    ]
     return joined.select(
         *pk,
         "accept_date",
         "min_row_id",
         F.coalesce(F.col("prev_in_day"), F.col("prev_day_ts")).alias("prev_ts"),
-        n.cast("bigint").alias("window_contracts"),
-        (F.sqrt(variance) / (mean + F.lit(1e-6))).alias("window_cv"),
-        (tot["rc"] / n).alias("round_share"),
-        (F.col("cp_contracts") - F.col("before_n") - F.col("low_day_n") + F.col("lo_n")).cast("bigint").alias(
-            "forward_contracts"
-        ),
+        n.alias("window_contracts"),
+        _variation(F.concat("parts", F.array_compact(F.array(*sides))), n).alias("window_cv"),
+        ((F.col("in_rc") + held("low_rc") + held("high_rc")) / n).alias("round_share"),
+        (F.col("cp_contracts") - F.col("before_n") - F.col("low_day_n") + held("low_n")).alias("forward_contracts"),
         "cp_contracts",
         "cp_total_value",
-        "cp_avg_value",
+        (F.col("cp_total_value") / F.col("cp_contracts")).alias("cp_avg_value"),
         "cp_first_date",
         "cp_last_date",
-        "cp_duration_days",
+        whole_days_between(F.col("cp_first_date"), F.col("cp_last_date")).alias("cp_duration_days"),
     )
 
 

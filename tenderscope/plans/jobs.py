@@ -21,6 +21,7 @@ from tenderscope.operators.forest import fit_forest, score_forest
 from tenderscope.operators.ingest import coerce_types, rejected_rows, valid_contracts
 from tenderscope.operators.price import MODEL_FEATURES, SCALED_FEATURES, forest_labels, ml_risk, robust_scale
 from tenderscope.operators.risk import risk_level, rounded_scores, rule_table, score_contracts
+from tenderscope.operators.rules import RULE_COLUMNS
 from tenderscope.plans import presets as preset_plans
 from tenderscope.plans import uploads as upload_plans
 from tenderscope.plans.batch import run_analysis
@@ -55,14 +56,6 @@ def _valid_once(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(_valid(spark, base_dir))
 
 
-def _features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.feature_table(_valid(spark, base_dir))
-
-
-def _rules(spark: SparkSession, base_dir: str, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    return rule_table(_valid(spark, base_dir), (), cfg)
-
-
 def _scored(spark: SparkSession, base_dir: str, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     return score_contracts(_valid(spark, base_dir), (), cfg)
 
@@ -92,20 +85,21 @@ def rejected_contract_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Features and profiles ----------------------------------------------------------------
 
+def _features(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The named features of every valid contract; nothing else is computed."""
+    return features.feature_table(_valid(spark, base_dir), columns).select("row_id", *columns)
+
+
 def calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.calendar_features(_valid(spark, base_dir)).select("row_id", *features.CALENDAR_COLUMNS)
+    return _features(spark, base_dir, *features.CALENDAR_COLUMNS)
 
 
 def price_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.price_features(_valid(spark, base_dir)).select("row_id", *features.PRICE_COLUMNS)
+    return _features(spark, base_dir, *features.PRICE_COLUMNS)
 
 
 def price_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
-    valid = _valid_once(spark, base_dir)
-    stats = profiles.global_amount_stats(valid)
-    return valid.crossJoin(F.broadcast(stats)).select(
-        "row_id", features.price_category(F.col("contract_sum"), F.col("decile_edges")).alias("price_category")
-    )
+    return _features(spark, base_dir, "price_category")
 
 
 def provider_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,49 +127,42 @@ def method_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attach_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.attach_profiles(_valid(spark, base_dir))
+    return features.feature_table(_valid(spark, base_dir), features.ATTACHED_COLUMNS).select(*features.ATTACHED_COLUMNS)
 
 
 def concentration_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.concentration_ratios(features.attach_profiles(_valid(spark, base_dir))).select(
-        "row_id", *features.RATIO_COLUMNS
-    )
+    return _features(spark, base_dir, *features.RATIO_COLUMNS)
 
 
 def provider_win_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.provider_win_rate(features.attach_profiles(_valid(spark, base_dir))).select(
-        "row_id", "provider_win_rate"
-    )
+    return _features(spark, base_dir, "provider_win_rate")
 
 
 def contract_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.contract_features(_valid(spark, base_dir))
+    return features.feature_table(_valid(spark, base_dir)).select(*features.FEATURE_COLUMNS)
 
 
 # Pair series ------------------------------------------------------------------------
 
-def _series(spark: SparkSession, base_dir: str) -> DataFrame:
-    valid = _valid_once(spark, base_dir)
-    return splitting.attach_pair_stats(valid, splitting.pair_time_stats(valid))
-
-
 def days_since_last(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _series(spark, base_dir).select("row_id", "prev_date", "days_since_last")
+    return _features(spark, base_dir, "prev_date", "days_since_last")
 
 
 def pair_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _series(spark, base_dir).select("row_id", "window_contracts", "window_cv", "round_share")
+    return _features(spark, base_dir, "window_contracts", "window_cv", "round_share")
 
 
 def pair_forward_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _series(spark, base_dir).select("row_id", "forward_contracts")
+    return _features(spark, base_dir, "forward_contracts")
 
 
 # Rules and components -----------------------------------------------------------------
 
-def _rule_job(*columns: str):
+def _rule_job(*rules: str):
+    """A job that computes the named rules and only the statistics that they read."""
+
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        return _rules(spark, base_dir).select("row_id", *columns)
+        return rule_table(_valid(spark, base_dir), rules).select("row_id", *rules)
 
     return job
 
@@ -202,22 +189,21 @@ price_extreme = _rule_job("is_extreme")
 
 
 def rule_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.rule_hit_counts(_rules(spark, base_dir))
+    return reports.rule_hit_counts(rule_table(_valid(spark, base_dir), RULE_COLUMNS))
 
 
 def concentration_top10(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.concentration_top(_rules(spark, base_dir), 10)
+    return reports.concentration_top(rule_table(_valid(spark, base_dir), ["supplier_concentration"]), 10)
 
 
 # Price model -------------------------------------------------------------------------
 
 def robust_scaled_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    feats = _features(spark, base_dir).select("row_id", *MODEL_FEATURES)
-    return robust_scale(feats).select("row_id", *SCALED_FEATURES)
+    return robust_scale(materialize(_features(spark, base_dir, *MODEL_FEATURES))).select("row_id", *SCALED_FEATURES)
 
 
 def _forest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    feats = materialize(_features(spark, base_dir).select("row_id", *MODEL_FEATURES))
+    feats = materialize(_features(spark, base_dir, *MODEL_FEATURES))
     scaled = robust_scale(feats).select("row_id", *SCALED_FEATURES)
     model = fit_forest(scaled, SCALED_FEATURES)
     return materialize(score_forest(scaled, model, SCALED_FEATURES).select("row_id", "anomaly_score"))

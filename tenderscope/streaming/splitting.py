@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderscope.config import DEFAULT_CONFIG, RiskConfig
-from tenderscope.operators.rules import splitting_rules
+from tenderscope.operators.rules import with_rules
 from tenderscope.operators.splitting import PAIR, attach_pair_stats, pair_time_stats
 from tenderscope.streaming.validated import raw_contract_stream, validated_stream
 
@@ -44,7 +44,7 @@ def _bucket() -> F.Column:
 def pair_splitting_scores(rows: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Splitting score of every row, from its pair's rows alone."""
     series = attach_pair_stats(rows, pair_time_stats(rows, (), cfg))
-    return splitting_rules(series, cfg).select("row_id", *PAIR, "contract_splitting")
+    return with_rules(series, ["contract_splitting"], cfg).select("row_id", *PAIR, "contract_splitting")
 
 
 def _read(spark: SparkSession, folder: str, schema: str, buckets=None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact distributed quantiles equal NumPy's linear interpolation on both routes."""
+"""Exact distributed quantiles equal NumPy's linear interpolation."""
 
 from __future__ import annotations
 
@@ -12,14 +12,23 @@ from tenderscope.functions.quantiles import exact_quantiles
 PROBS = [0.5, 0.1, 0.9, 0.0, 1.0, 0.25, 0.99]
 
 
-@pytest.mark.parametrize("accuracy", [100_000, 50, 20])
-def test_keyed_quantiles(spark, accuracy):
+@pytest.fixture(params=["true", "false"], ids=["few slices", "many slices"])
+def slices(spark, request):
+    """Without merging of small partitions, each group is spread over several slices."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_keyed_quantiles(spark, slices):
     rng = np.random.default_rng(1)
     pdf = pd.DataFrame({"g": rng.integers(0, 3, 3000), "x": np.round(rng.exponential(1000, 3000), 0),
                         "y": rng.normal(0, 1, 3000)})
     pdf.loc[::7, "y"] = np.nan
     df = spark.createDataFrame(pdf).withColumn("y", F.when(~F.isnan("y"), F.col("y")))
-    got = exact_quantiles(df, ["x", "y"], PROBS, ["g"], accuracy=accuracy).toPandas()
+    got = exact_quantiles(df, ["x", "y"], PROBS, ["g"]).toPandas()
     assert sorted(got.g) == [0, 1, 2]
     for _, row in got.iterrows():
         sub = pdf[pdf.g == row.g]
@@ -30,9 +39,9 @@ def test_keyed_quantiles(spark, accuracy):
                 assert row[f"{c}__q{i}"] == pytest.approx(np.quantile(values, p), rel=1e-12, abs=1e-12)
 
 
-def test_global_quantiles_and_empty_input(spark):
+def test_global_quantiles_and_empty_input(spark, slices):
     df = spark.createDataFrame([(float(v),) for v in [10, 20, 30, 40, 1000]], "x double")
-    row = exact_quantiles(df, ["x"], [0.5, 0.25, 0.75, 0.99], accuracy=4).first()
+    row = exact_quantiles(df, ["x"], [0.5, 0.25, 0.75, 0.99]).first()
     assert (row["x__q0"], row["x__q1"], row["x__q2"]) == (30.0, 20.0, 40.0)
     assert row["x__q3"] == pytest.approx(961.6)
     empty = exact_quantiles(df.filter("x < 0"), ["x"], [0.5]).collect()

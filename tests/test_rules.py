@@ -13,7 +13,7 @@ from tests.helpers import daily, pair_rows, raw_table
 
 
 def _rules(spark, rows):
-    return rule_table(valid_contracts(coerce_types(raw_table(spark, rows)))).orderBy("row_id")
+    return rule_table(valid_contracts(coerce_types(raw_table(spark, rows))), features=["price_category"]).orderBy("row_id")
 
 
 def _col(df, name):
@@ -26,6 +26,15 @@ def test_similar_amount_bursts(spark, n, expected):
     assert _col(df, "similar_amounts") == pytest.approx([expected] * n)
 
 
+@pytest.mark.parametrize("huge_on", ["2022-06-01", "2022-12-02 06:00:00", "2023-01-31 18:00:00", "2023-09-01"])
+def test_window_spread_ignores_a_huge_contract_outside_it(spark, huge_on):
+    dates = [f"2023-01-{d:02d} 12:00:00" for d in (1, 1, 2, 3, 4, 4)]
+    df = _rules(spark, pair_rows([700, 1300] * 3 + [1e12], [*dates, huge_on]))
+    first = df.where("row_id <= 2")
+    assert _col(first, "window_contracts") == [6, 6]
+    assert _col(first, "window_cv") == pytest.approx([0.3] * 2, abs=1e-7)
+
+
 def test_alternating_amounts_and_rapid_sequence(spark):
     df = _rules(spark, pair_rows([70, 130, 70, 130, 70, 130], daily(6)))
     assert _col(df, "window_cv") == pytest.approx([0.3] * 6, abs=1e-6)
