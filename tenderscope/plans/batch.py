@@ -3,8 +3,8 @@
 ``run_analysis`` is what a scheduler runs.  It fails fast when a required
 column is missing, logs the number of valid rows, writes the scored table as
 CSV (without ``row_id``) into a fresh committed run, and logs the risk summary
-and the ten riskiest contracts.  The scored DataFrame is returned for further
-reports in the same session.
+and the ten riskiest contracts.  The scored table is computed once, and returned
+for further reports in the same session.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderscope.config import DEFAULT_CONFIG, RiskConfig
+from tenderscope.functions.frames import materialize
 from tenderscope.operators.ingest import check_required, coerce_types, valid_contracts, with_row_ids
 from tenderscope.operators.reports import risk_summary, top_risks
 from tenderscope.operators.risk import risk_scores
@@ -51,7 +52,7 @@ def run_analysis(
     raw = read_raw(spark, input_path, fmt)
     check_required(raw)
     valid = valid_contracts(coerce_types(raw))
-    results = risk_scores(valid, (), cfg)
+    results = materialize(risk_scores(valid, (), cfg))
     n_valid = results.count()
     log.info("valid contracts: %d", n_valid)
     run_dir = write_csv_run(results_csv(results), output_dir)

@@ -1,9 +1,11 @@
 """CSV exports that a rerun replaces whole.
 
-Each write goes to a fresh run folder under the target and, only after Spark
-has committed it, a marker naming the run is written under ``_committed``.
-Readers take the newest committed run, so a stopped run is never seen, a rerun
-is never doubled, and no earlier output has to be deleted.
+Each write goes to a fresh run folder under ``_runs`` in the target and, only
+after Spark has committed it, a marker naming the run is written under
+``_committed``.  ``read_csv_run`` takes the newest committed run, so a stopped
+run is never seen, a rerun is never doubled, and no earlier output has to be
+deleted.  Spark skips folders whose names start with an underscore, so a plain
+read of the target never mixes runs.
 """
 
 from __future__ import annotations
@@ -43,7 +45,7 @@ def new_run_id() -> str:
 def write_csv_run(df: DataFrame, target: str, single_file: bool = False) -> str:
     """Write ``df`` as CSV with a header into a new run under ``target``; returns the run folder."""
     run_id = new_run_id()
-    run_dir = f"{target.rstrip('/')}/run={run_id}"
+    run_dir = f"{target.rstrip('/')}/_runs/{run_id}"
     out = df.coalesce(1) if single_file else df
     out.write.options(**CSV_OPTIONS).mode("errorifexists").csv(run_dir)
     marker = df.sparkSession.createDataFrame([(run_id, run_dir)], "run_id string, path string")

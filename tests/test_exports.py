@@ -23,6 +23,7 @@ def test_round_trip_keeps_texts(spark, scratch):
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, df.collect()))
     write_csv_run(results_csv(df.limit(1)), target)
     assert read_csv_run(spark, target, SCORED_CSV_SCHEMA).count() == 1
+    assert all(name.startswith("_") for name in os.listdir(target))
 
 
 def test_batch_job_reads_csv_without_row_ids(spark, scratch):
