@@ -5,28 +5,29 @@ words, the phrase with the smallest fingerprint.  Sorting them brings those
 with the longest common beginnings together; each is compared with its
 neighbours, and a match is extended to the left as well as to the right.  The
 sort is dealt by ranges of the whole order, so even one phrase that a large
-part of all documents share is spread over many tasks.
+part of all documents share is spread over many slices.  Matches between the
+slices of such a phrase are found by the fingerprints of the windows around it.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64
 
 from tenderscope.functions.frames import materialize
 from tenderscope.llm.phrases import keyed, phrase_length, shared_runs, with_shared_phrases
-
-#: Where the sorted order is cut, so many suffixes of one phrase on either side are compared again.
-EDGE_SUFFIXES = 1_000
+from tenderscope.llm.words import mix
 
 _SUFFIX = "phrase bigint, after binary, before binary, doc_id bigint, start bigint, last bigint"
 _ORDER = ("phrase", "after", "before", "doc_id", "start")
-_MATCH = "doc_id bigint, start bigint, end bigint, other bigint"
+#: A match with another document, or a window that suffixes of other slices may share.
+_FOUND = "doc_id bigint, start bigint, end bigint, other bigint, window bigint"
 
 
 def _suffixes(window: int):
@@ -69,28 +70,64 @@ def _common(a: bytes, b: bytes) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
-def _neighbours(window: int, edges: bool):
+@lru_cache(1024)
+def _beginnings(words: bytes) -> np.ndarray:
+    """Fingerprints of the first 0, 1, 2, ... words."""
+    state = xxh3_64()
+    out = [state.intdigest()]
+    for word in words.split():
+        state.update(word + b" ")
+        out.append(state.intdigest())
+    return np.array(out, dtype=np.uint64)
+
+
+def _windows_beyond(suffixes: list[tuple], ends: list[tuple], window: int) -> pa.RecordBatch:
+    """The windows around suffixes of one phrase that may occur in another slice too.
+
+    ``ends`` are the suffixes at the slice's ends.  What lies beyond an end has
+    no more words in common with a suffix than the end itself has.  Of a window
+    that several documents of this slice share, two of them stand for all.
+    """
+    parts = [np.zeros((4, 0), dtype=np.int64)]
+    for _, after, before, doc, start, last in suffixes:
+        left, right = _beginnings(before), _beginnings(after)
+        reach = min(window, max(_common(after, end[1]) for end in ends))
+        ahead = np.arange(window - len(left) + 1, reach + 1)
+        if len(ahead):
+            prints = mix(left[window - ahead] + mix(right[ahead], 5), 11).view(np.int64)
+            parts.append(np.stack([np.full(len(ahead), doc), start - window + ahead, last + ahead, prints]))
+    doc, start, end, prints = np.concatenate(parts, axis=1)
+    order = np.lexsort((doc, prints))
+    doc, start, end, prints = doc[order], start[order], end[order], prints[order]
+    head = np.flatnonzero(np.append(True, prints[1:] != prints[:-1])[: len(prints)])
+    size = np.diff(np.append(head, len(prints)))
+    keep = np.repeat(doc[head] == doc[head + size - 1], size)
+    keep[head] = keep[head + size - 1] = True
+    columns = [doc[keep], start[keep], end[keep], None, prints[keep]]
+    return _found([pa.nulls(int(keep.sum()), pa.int64()) if c is None else pa.array(c) for c in columns])
+
+
+def _neighbours(window: int):
     """Compare each suffix of a sorted slice with its nearest predecessors.
 
     For every number of words to the left, the nearest earlier suffix with the
     same words there has the longest match to the right, so no other needs a
-    look.  ``edges``: also return the suffixes beside the slice's two ends.
+    look.  The first and the last phrase of a slice may go on in others, so
+    their windows are returned as well.
     """
-    names = [*(c.split()[0] for c in _MATCH.split(", ")), "phrase", "after", "before"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrase, first, lead, tail, seen = None, True, [], deque(maxlen=EDGE_SUFFIXES), {}
+        opening: list[tuple] = []
+        current: list[tuple] = []
+        seen: dict = {}
         for batch in batches:
             out: list[tuple] = []
             for row in zip(*(batch[c].to_pylist() for c in (*_ORDER, "last"))):
-                if row[0] != phrase:
-                    first, phrase = phrase is None, row[0]
-                    tail.clear()
+                if current and row[0] != current[0][0]:
+                    opening = opening or current
+                    current = []
                     seen.clear()
-                if edges:
-                    tail.append(row)
-                    if first and len(lead) < EDGE_SUFFIXES:
-                        lead.append(row)
+                current.append(row)
                 key, near = 0, []
                 for word in (None, *row[2].split()):
                     key = hash((key, word))
@@ -100,16 +137,19 @@ def _neighbours(window: int, edges: bool):
                 for x in {id(x): x for x in near if x}.values():
                     right, left = _common(x[1], row[1]), _common(x[2], row[2])
                     if left + right >= window:
-                        out += [(a[3], a[4] - left, a[5] + right, b[3], None, None, None) for a, b in ((x, row), (row, x))]
-            yield _rows(out, names)
-        yield _rows([(x[3], x[4], x[5], None, *x[:3]) for x in (*lead, *tail)] if edges else [], names)
+                        out += [(a[3], a[4] - left, a[5] + right, b[3], None) for a, b in ((x, row), (row, x))]
+            yield _found([pa.array([r[i] for r in out], pa.int64()) for i in range(5)])
+        if opening:
+            yield _windows_beyond(opening, opening[:1], window)
+            yield _windows_beyond(current, current[-1:], window)
+        elif current:
+            yield _windows_beyond(current, [current[0], current[-1]], window)
 
     return compare
 
 
-def _rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    kinds = [pa.int64()] * 5 + [pa.binary()] * 2
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names)
+def _found(columns: list[pa.Array]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _FOUND.split(", ")])
 
 
 def shared_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -124,11 +164,13 @@ def shared_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     marked = with_shared_phrases(keyed(docs), window)
     suffixes = marked.mapInArrow(_suffixes(window), _SUFFIX).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-    both = f"{_MATCH}, phrase bigint, after binary, before binary"
-    found = materialize(suffixes.mapInArrow(_neighbours(window, True), both))
-    # Neighbours that the slicing has parted.
-    ends = found.where("phrase is not null").select(*_ORDER, F.col("end").alias("last")).repartition("phrase").sortWithinPartitions(*_ORDER)
-    matches = found.where("phrase is null").unionByName(ends.mapInArrow(_neighbours(window, False), both))
+    found = materialize(suffixes.mapInArrow(_neighbours(window), _FOUND))
+    # Matches between suffixes that lie in different slices.
+    windows = found.where("window is not null").drop("other")
+    shared = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
+    partner = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other")
+    between = windows.join(shared, "window").select("doc_id", "start", "end", partner)
+    matches = found.where("window is null").drop("window").unionByName(between)
     merge = """aggregate(array_sort(collect_set(struct(start, end))), cast(array() as array<struct<start: bigint, end: bigint>>),
         (done, x) -> if(size(done) > 0 and x.start <= element_at(done, -1).end,
             concat(slice(done, 1, size(done) - 1), array(struct(element_at(done, -1).start as start, greatest(element_at(done, -1).end, x.end) as end))),

@@ -28,6 +28,26 @@ def test_finds_shared_passages(spark):
     assert got == want
 
 
+def test_phrase_over_many_slices(spark):
+    """A passage that all documents share; pairs of them share more of it, to the left or to the right."""
+    common = [f"c{i}" for i in range(6)]
+    rows = []
+    for i in range(300):
+        left = [f"l{i % 150}x{j}" for j in range(4)]
+        right = [f"r{(i * 7) % 150}x{j}" for j in range(4)] if i % 3 else [f"q{i}x{j}" for j in range(4)]
+        rows.append((i, " ".join([f"a{i}", *left, *common, *right, f"z{i}"])))
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], SCHEMA)
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        got = {r.doc_id: {i for s in r.spans for i in range(s.start, s.end)} for r in shared_passages(docs, 10).collect()}
+    finally:
+        spark.conf.set(name, before)
+    want = windows_elsewhere(rows, 10)
+    assert got == want and len(want) == 300
+
+
 def test_odd_rows(spark):
     assert shared_passages(spark.createDataFrame([], SCHEMA)).collect() == []
     text = " ".join(map(str, range(60)))
