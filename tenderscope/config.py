@@ -29,6 +29,9 @@ MISSING_TEXT = "nan"
 class RiskConfig:
     """Every tunable number of the scorer; defaults reproduce the standard screening."""
 
+    # Contracts without a buyer count as those of one buyer; otherwise they are left out.
+    pool_missing_customers: bool = True
+
     # Blend weights, added in this order.
     price_weight: float = 0.25
     concentration_weight: float = 0.30

@@ -2,12 +2,12 @@
 
 Each uses a mergeable sketch with a bounded buffer: ``percentile_approx``
 (Greenwald-Khanna, returns actual values with rank error at most
-n / accuracy) and ``approx_count_distinct`` (HyperLogLog++).
+n / accuracy) and HyperLogLog sketches, which stay small for small groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderscope.operators.features import price_category
@@ -31,10 +31,18 @@ def approx_method_quartiles(valid: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-def approx_partner_counts(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct buyers per supplier and distinct suppliers per buyer."""
-    providers = valid.groupBy("provider_bin").agg(F.approx_count_distinct("customer_bin", rsd).alias("partners"))
-    customers = valid.groupBy("customer_bin").agg(F.approx_count_distinct("provider_bin", rsd).alias("partners"))
+def approx_partner_counts(valid: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Approximate distinct buyers per supplier and distinct suppliers per buyer.
+
+    The standard error is about ``0.83 / sqrt(2 ** log2_buckets)``, 0.7 % by default.
+    """
+
+    def distinct(column: str) -> Column:
+        # Sketches skip empty texts, so they get hashes.
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(column), log2_buckets)).alias("partners")
+
+    providers = valid.groupBy("provider_bin").agg(distinct("customer_bin"))
+    customers = valid.groupBy("customer_bin").agg(distinct("provider_bin"))
     return providers.select(
         F.lit("provider").alias("side"), F.col("provider_bin").cast("string").alias("entity"), "partners"
     ).unionByName(customers.select(F.lit("customer").alias("side"), F.col("customer_bin").alias("entity"), "partners"))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderscope.config import MISSING_TEXT, REQUIRED_COLUMNS
+from tenderscope.config import DEFAULT_CONFIG, MISSING_TEXT, REQUIRED_COLUMNS, RiskConfig
 from tenderscope.functions.parsing import parse_date, parse_number, parse_whole
 
 TYPED_COLUMNS = ("row_id",) + REQUIRED_COLUMNS
@@ -61,9 +61,10 @@ def _is_valid() -> F.Column:
     )
 
 
-def valid_contracts(typed: DataFrame) -> DataFrame:
-    """Rows with a date, a supplier and a positive amount.  No deduplication."""
-    return typed.filter(_is_valid())
+def valid_contracts(typed: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rows with a date, a supplier and a positive amount, and a buyer if the settings ask for one.  No deduplication."""
+    valid = typed.filter(_is_valid())
+    return valid if cfg.pool_missing_customers else valid.filter(F.col("customer_bin") != MISSING_TEXT)
 
 
 def rejection_reason(accept_date: F.Column, provider_bin: F.Column, contract_sum: F.Column) -> F.Column:

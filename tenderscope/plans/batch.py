@@ -9,6 +9,7 @@ for further reports in the same session.
 
 from __future__ import annotations
 
+import datetime
 import logging
 from dataclasses import dataclass
 
@@ -17,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderscope.config import DEFAULT_CONFIG, RiskConfig
 from tenderscope.functions.frames import materialize
 from tenderscope.operators.ingest import check_required, coerce_types, valid_contracts, with_row_ids
-from tenderscope.operators.reports import risk_summary, top_risks
+from tenderscope.operators.reports import risk_summary, summary_report, top_risks
 from tenderscope.operators.risk import risk_scores
-from tenderscope.sources.exports import results_csv, write_csv_run
+from tenderscope.sources.exports import results_csv, write_csv_run, write_report_run
 
 log = logging.getLogger(__name__)
 
@@ -48,15 +49,20 @@ def run_analysis(
     output_dir: str,
     fmt: str = "parquet",
     cfg: RiskConfig = DEFAULT_CONFIG,
+    report_dir: str | None = None,
 ) -> BatchRun:
+    """Score the contracts under ``input_path``; ``report_dir`` also asks for the report as a text file."""
     raw = read_raw(spark, input_path, fmt)
     check_required(raw)
-    valid = valid_contracts(coerce_types(raw))
+    valid = valid_contracts(coerce_types(raw), cfg)
     results = materialize(risk_scores(valid, (), cfg))
     n_valid = results.count()
     log.info("valid contracts: %d", n_valid)
     run_dir = write_csv_run(results_csv(results), output_dir)
     log.info("scored table written to %s", run_dir)
+    if report_dir:
+        started = datetime.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
+        log.info("report written to %s", write_report_run(summary_report(results, started), report_dir))
     summary = risk_summary(results).first().asDict()
     log.info("risk summary: %s", summary)
     top = [r.asDict() for r in top_risks(results, 10).collect()]

@@ -20,15 +20,15 @@ from tenderscope.sources.uploads import data_lines, parse_upload_files, upload_h
 SCOPE = ("file_id",)
 
 
-def valid_upload_rows(lines: DataFrame) -> DataFrame:
+def valid_upload_rows(lines: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Typed and validated data lines of accepted files, with ``row_id`` = line number."""
     parsed = parse_upload_files(lines).withColumn("row_id", F.col("line_no").cast("bigint"))
-    return valid_contracts(coerce_types(parsed, keep=["file_id"]))
+    return valid_contracts(coerce_types(parsed, keep=["file_id"]), cfg)
 
 
 def score_uploaded_files(lines: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every valid line of every accepted file, scored as if its file were the whole input."""
-    valid = valid_upload_rows(lines)
+    valid = valid_upload_rows(lines, cfg)
     scored = rounded_scores(score_contracts(valid, SCOPE, cfg), SCOPE, cfg)
     return scored.select(
         "file_id",

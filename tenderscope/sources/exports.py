@@ -1,4 +1,4 @@
-"""CSV exports that a rerun replaces whole.
+"""CSV and text exports that a rerun replaces whole.
 
 Each write goes to a fresh run folder under ``_runs`` in the target and, only
 after Spark has committed it, a marker naming the run is written under
@@ -44,10 +44,19 @@ def new_run_id() -> str:
 
 def write_csv_run(df: DataFrame, target: str, single_file: bool = False) -> str:
     """Write ``df`` as CSV with a header into a new run under ``target``; returns the run folder."""
+    out = df.coalesce(1) if single_file else df
+    return _write_run(out, target, "csv", CSV_OPTIONS)
+
+
+def write_report_run(report: DataFrame, target: str) -> str:
+    """Write the lines of a text report, in order, as one file into a new run under ``target``."""
+    return _write_run(report.coalesce(1).sortWithinPartitions("line_no").select("line"), target, "text", {})
+
+
+def _write_run(df: DataFrame, target: str, fmt: str, options: dict[str, str]) -> str:
     run_id = new_run_id()
     run_dir = f"{target.rstrip('/')}/_runs/{run_id}"
-    out = df.coalesce(1) if single_file else df
-    out.write.options(**CSV_OPTIONS).mode("errorifexists").csv(run_dir)
+    df.write.format(fmt).options(**options).mode("errorifexists").save(run_dir)
     marker = df.sparkSession.createDataFrame([(run_id, run_dir)], "run_id string, path string")
     marker.coalesce(1).write.mode("errorifexists").json(f"{target.rstrip('/')}/_committed/{run_id}")
     return run_dir

@@ -28,7 +28,7 @@ def test_round_trip_keeps_texts(spark, scratch):
 
 def test_batch_job_reads_csv_without_row_ids(spark, scratch):
     from tenderscope.plans.batch import run_analysis
-    from tenderscope.sources.exports import read_csv_run
+    from tenderscope.sources.exports import latest_run, read_csv_run
 
     # Made-up CSV export: a repeated line stays two contracts.
     header = "lot_id,provider_bin,customer_bin,contract_sum,paid_sum,accept_date,order_method_id"
@@ -36,7 +36,9 @@ def test_batch_job_reads_csv_without_row_ids(spark, scratch):
     path = os.path.join(scratch, "in.csv")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("\n".join([header, *body, body[0]]) + "\n")
-    run = run_analysis(spark, path, os.path.join(scratch, "out"), fmt="csv")
+    run = run_analysis(spark, path, os.path.join(scratch, "out"), fmt="csv", report_dir=os.path.join(scratch, "report"))
     assert run.valid_count == 13
     assert read_csv_run(spark, os.path.join(scratch, "out"), SCORED_CSV_SCHEMA).count() == 13
     assert len(run.top) == 10
+    report = [r.value for r in spark.read.text(latest_run(spark, os.path.join(scratch, "report"))).collect()]
+    assert report[0].isupper() and "Contracts scored: 13" in report and report[-1].startswith("Lot L")

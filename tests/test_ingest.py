@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from tenderscope.config import RiskConfig
 from tenderscope.operators.ingest import coerce_types, rejected_rows, valid_contracts
 from tenderscope.operators.profiles import provider_profile
-from tests.helpers import raw_table
+from tests.helpers import pair_rows, raw_table
 
 # Made-up dirty rows covering leading zeros, junk, comma decimals and impossible dates.
 DIRTY = [
@@ -51,3 +52,9 @@ def test_provider_without_methods_has_null_mode(spark):
     prof = provider_profile(valid_contracts(coerce_types(raw_table(spark, DIRTY))))
     modes = {r.provider_bin: r.provider_common_method for r in prof.collect()}
     assert modes[13] is None and modes[12] == 6
+
+
+def test_contracts_without_a_buyer(spark):
+    typed = coerce_types(raw_table(spark, pair_rows([5], ["2023-01-01"]) + pair_rows([6], ["2023-01-01"], customer=None)))
+    assert valid_contracts(typed).count() == 2
+    assert valid_contracts(typed, RiskConfig(pool_missing_customers=False)).count() == 1

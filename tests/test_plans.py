@@ -23,3 +23,11 @@ def test_rule_table_stays_in_the_jvm(spark, data_root):
     plan = _plan(rule_table(valid))
     assert "CartesianProduct" not in plan
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_a_rule_reads_only_its_own_statistics(spark, data_root):
+    valid = valid_contracts(coerce_types(read_contract_rows(spark, f"{data_root}/sf0.001")))
+    single_source = _plan(rule_table(valid, ["single_source"]).select("row_id", "single_source"))
+    assert "Exchange" not in single_source and "Join" not in single_source
+    method = _plan(rule_table(valid, ["closed_market"]).select("row_id", "closed_market"))
+    assert method.count("Join") == 1
