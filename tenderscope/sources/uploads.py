@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tenderscope.config import REQUIRED_COLUMNS
 
-# A comma separates fields when an even number of double quotes follows it.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: quoted stretches may hold commas; a quote without a partner is text.
+_FIELD = r',((?:[^",]++|"[^"]*+"|")*+)'
 
 
 def clean_line(line: Column, line_no: Column) -> Column:
@@ -26,7 +26,7 @@ def clean_line(line: Column, line_no: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The fields of one CSV line: quoted fields unquoted, doubled quotes undone, empty as null."""
-    raw = F.split(line, _FIELD_SPLIT, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import random
+
 from tenderscope.plans.uploads import score_uploaded_files, upload_file_summaries
-from tenderscope.sources.uploads import parse_upload_files, rejected_upload_files
+from tenderscope.sources.uploads import parse_upload_files, rejected_upload_files, split_fields
 
 HEADER = "lot_id,provider_bin,customer_bin,contract_sum,paid_sum,accept_date,order_method_id"
 
@@ -60,3 +64,18 @@ def test_a_short_line_costs_only_itself(spark):
     lines = [(1, 1, header), (1, 2, "7,1"), (1, 3, "8,1,2,3,4,2023-01-01,6"), (2, 1, header), (2, 2, "9,1,2,3,4,2023-01-01,6")]
     rows = parse_upload_files(spark.createDataFrame(lines, "file_id bigint, line_no int, line string")).collect()
     assert {(r.file_id, r.lot_id, r.order_method_id) for r in rows} >= {(1, "8", "6"), (2, "9", "6")}
+
+
+def test_fields_come_back_as_a_csv_writer_wrote_them(spark):
+    # Made-up fields with many commas and quotes, and one very long line.
+    rng = random.Random(1)
+    rows = [["".join(rng.choices('a ,"', k=rng.randrange(5))) for _ in range(rng.randrange(2, 7))] for _ in range(300)]
+    rows.append(['x,"y",' * 20_000, "", "z" * 100_000])
+    lines = []
+    for i, row in enumerate(rows):
+        out = io.StringIO()
+        csv.writer(out, lineterminator="").writerow(row)
+        lines.append((i, out.getvalue()))
+    df = spark.createDataFrame(lines, "i int, line string")
+    got = [r[0] for r in df.orderBy("i").select(split_fields(df.line)).collect()]
+    assert got == [[field or None for field in row] for row in rows]
