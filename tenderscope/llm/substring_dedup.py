@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderscope.llm.phrases import keyed, shared_runs, with_shared_phrases
-from tenderscope.llm.words import Words, mix, text_slices
+from tenderscope.llm.words import Words
 
 #: A phrase in more documents than this is split by longer prefixes.
 GROUP_DOCUMENTS = 5_000
