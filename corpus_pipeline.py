@@ -14,13 +14,14 @@ from tenderscope.functions.frames import materialize
 from tenderscope.llm.decontamination import find_benchmark_text
 from tenderscope.llm.jaccard_join import similar_documents
 from tenderscope.llm.packing import pack, token_pieces
-from tenderscope.llm.quality import judge_quality
+from tenderscope.llm.quality import judge_quality, usual_bands
 from tenderscope.llm.secrets import redacted
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return docs.join(judge_quality(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    judged = judge_quality(docs, *usual_bands(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tenderscope.llm.decontamination import find_benchmark_text
 from tenderscope.llm.jaccard_join import similar_documents
 from tenderscope.llm.licenses import find_licenses
 from tenderscope.llm.packing import pack, token_pieces
-from tenderscope.llm.quality import judge_quality
+from tenderscope.llm.quality import judge_quality, usual_bands
 from tenderscope.llm.secrets import PATTERNS, find_secrets
 from tenderscope.llm.substring_dedup import remove_repeated_passages
 from tenderscope.llm.suffix_array import shared_passages
@@ -37,7 +37,8 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_judged(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents read like prose, by their counts and by how well they compress."""
-    return judge_quality(_table(spark, folder, "documents"))
+    docs = _table(spark, folder, "documents")
+    return judge_quality(docs, *usual_bands(docs, _table(spark, folder, "labels")))
 
 
 def benchmark_text_found(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tenderscope.llm.chat import read_turns, reply_examples, trained_text
 from tenderscope.llm.decontamination import find_benchmark_text
 from tenderscope.llm.licenses import find_licenses
 from tenderscope.llm.packing import pack, token_pieces
-from tenderscope.llm.quality import judge_quality
+from tenderscope.llm.quality import judge_quality, usual_bands
 from tenderscope.llm.secrets import find_secrets, find_spans, redact
 from tenderscope.llm.url_rules import judge_urls
 
@@ -51,6 +51,20 @@ def test_quality_counts_and_bands(spark):
     assert judge_quality(documents(spark, [])).count() == 0
 
 
+def test_quality_bands_follow_good_texts(spark):
+    # Made-up prose, the same with symbols after each word, and random characters.
+    rng = random.Random(7)
+    good = [prose(rng, rng.randrange(600, 1500)) for _ in range(120)]
+    marked = [" ".join(w + 3 * rng.choice("#$%&*") for w in prose(rng, 900).split()) for _ in range(10)]
+    letters = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz     ") for _ in range(6000)) for _ in range(5)]
+    encoded = [" ".join(base64.b64encode(rng.randbytes(60)).decode() for _ in range(80)) for _ in range(5)]
+    docs = documents(spark, enumerate(good + marked + letters + encoded))
+    labels = spark.createDataFrame([(i, int(i < 100)) for i in range(110)] + [(None, 1), (5, 1), (999, 1)], "doc_id bigint, quality int")
+    kept = {r.doc_id for r in judge_quality(docs, *usual_bands(docs, labels)).where("kept").collect()}
+    assert not {i for i in kept if i >= 120} and len({i for i in kept if i < 120}) >= 116
+    assert judge_quality(docs, *usual_bands(docs, labels.limit(0))).where("kept").count() >= 120
+
+
 def test_secrets(spark):
     # All of these are made up for the test.
     token = ".".join(base64.urlsafe_b64encode(x).decode().rstrip("=") for x in (b'{"alg":"HS256"}', b'{"sub":"1"}', b"0123456789"))
