@@ -11,6 +11,7 @@ slices of such a phrase are found by the fingerprints of the windows around it.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -107,15 +108,51 @@ def _windows_beyond(suffixes: list[tuple], ends: list[tuple], window: int) -> pa
     return _found([pa.nulls(int(keep.sum()), pa.int64()) if c is None else pa.array(c) for c in columns])
 
 
+def _nearest(row: tuple, seen: dict) -> list[tuple]:
+    """For every number of words to the left, the last suffix of another document that came with the same words there."""
+    key, near = 0, []
+    for word in (None, *row[2].split()):
+        key = hash((key, word))
+        last, other = seen.get(key, (None, None))
+        near.append(last if last is None or last[3] != row[3] else other)
+        seen[key] = (row, other if last is None or last[3] == row[3] else last)
+    return list({id(x): x for x in near if x}.values())
+
+
+def _match(a: tuple, b: tuple, window: int) -> list[tuple]:
+    """What both suffixes have in common, as a match for either one; nothing if it is too short."""
+    right, left = _common(a[1], b[1]), _common(a[2], b[2])
+    return [(x[3], x[4] - left, x[5] + right, y[3], None) for x, y in ((a, b), (b, a))] if left + right >= window else []
+
+
+def _backwards(suffixes: list[tuple], window: int) -> list[tuple]:
+    """Compare the suffixes of documents that have a phrase twice or more with their nearest successors.
+
+    A successor looks back to the last of them only, so the others would miss it.
+    """
+    times, seen, out = Counter(x[3] for x in suffixes), {}, []
+    if len(times) in (1, len(suffixes)):
+        return out
+    for row in reversed(suffixes):
+        near = _nearest(row, seen)
+        if times[row[3]] > 1:
+            for x in near:
+                out += _match(row, x, window)[:1]
+    return out
+
+
 def _neighbours(window: int):
-    """Compare each suffix of a sorted slice with its nearest predecessors.
+    """Compare each suffix of a sorted slice with its nearest predecessors and successors.
 
-    For every number of words to the left, the nearest earlier suffix with the
-    same words there has the longest match to the right, so no other needs a
-    look.  The first and the last phrase of a slice may go on in others, so
-    their windows are returned as well.
+    For every number of words to the left, the nearest suffix with the same
+    words there has the longest match to the right, so no other needs a look.
+    The first and the last phrase of a slice may go on in others, so their
+    windows are returned as well.
     """
 
+    def matches(rows: list[tuple]) -> pa.RecordBatch:
+        return _found([pa.array([r[i] for r in rows], pa.int64()) for i in range(5)])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opening: list[tuple] = []
         current: list[tuple] = []
@@ -124,21 +161,15 @@ def _neighbours(window: int):
             out: list[tuple] = []
             for row in zip(*(batch[c].to_pylist() for c in (*_ORDER, "last"))):
                 if current and row[0] != current[0][0]:
+                    out += _backwards(current, window)
                     opening = opening or current
                     current = []
                     seen.clear()
                 current.append(row)
-                key, near = 0, []
-                for word in (None, *row[2].split()):
-                    key = hash((key, word))
-                    last, other = seen.get(key, (None, None))
-                    near.append(last if last is None or last[3] != row[3] else other)
-                    seen[key] = (row, other if last is None or last[3] == row[3] else last)
-                for x in {id(x): x for x in near if x}.values():
-                    right, left = _common(x[1], row[1]), _common(x[2], row[2])
-                    if left + right >= window:
-                        out += [(a[3], a[4] - left, a[5] + right, b[3], None) for a, b in ((x, row), (row, x))]
-            yield _found([pa.array([r[i] for r in out], pa.int64()) for i in range(5)])
+                for x in _nearest(row, seen):
+                    out += _match(x, row, window)
+            yield matches(out)
+        yield matches(_backwards(current, window))
         if opening:
             yield _windows_beyond(opening, opening[:1], window)
             yield _windows_beyond(current, current[-1:], window)

@@ -48,6 +48,20 @@ def test_phrase_over_many_slices(spark):
     assert got == want and len(want) == 300
 
 
+def test_passage_twice_in_one_document(spark):
+    """Each place counts, in the lowest document too, and where one place has more in common with the other document."""
+    rows = []
+    for k in range(60):
+        passage, own = [f"p{k}x{i}" for i in range(14)], [f"o{k}x{i}" for i in range(40)]
+        rows.append((3 * k, " ".join(["a", *passage, *own[:20], *passage, *own[20:], *passage[:11], "b"])))
+        rows.append((3 * k + 1, " ".join(["c", *passage, "d"])))
+        if k % 2:
+            rows.append((3 * k + 2, " ".join(["e", *passage[2:], *own[5:9], *passage, "f"])))
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], SCHEMA)
+    got = {r.doc_id: {i for s in r.spans for i in range(s.start, s.end)} for r in shared_passages(docs, 10).collect()}
+    assert got == windows_elsewhere(rows, 10)
+
+
 def test_odd_rows(spark):
     assert shared_passages(spark.createDataFrame([], SCHEMA)).collect() == []
     text = " ".join(map(str, range(60)))
