@@ -2,7 +2,9 @@
 
 Suffixes that can repeat are split by their leading content into groups that
 fit in memory.  Where a leading phrase is too common, its suffixes are split
-again by a longer prefix of their own.  Each group becomes one subtree; its
+by the longest prefix that matters, a whole window: any shorter one can be a
+header that many documents have before they differ.  Equal windows are one row
+by then, so such a group never grows.  Each group becomes one subtree; its
 internal nodes at the depth of a whole window are the repeats, and the lowest
 document below such a node keeps the passage.
 """
@@ -19,10 +21,8 @@ from pyspark.sql import functions as F
 from tenderscope.llm.phrases import keyed, shared_runs, with_shared_phrases
 from tenderscope.llm.words import Words
 
-#: A phrase in more documents than this is split by longer prefixes.
+#: A phrase in more documents than this is split by whole windows.
 GROUP_DOCUMENTS = 5_000
-#: Words of the longer prefix.
-LONG_PREFIX = 8
 #: Subtrees are built together up to about so many bytes of text.
 TREE_BYTES = 4 << 20
 
@@ -37,13 +37,13 @@ def _cut(window: int, group_documents: int, with_words: bool):
             for row, words, runs, found, documents in shared_runs(batch, window):
                 common = documents > group_documents
                 rare, hot = found[~common], found[common]
-                # Runs of a common phrase fall apart into single windows, dealt by their own first words.
+                # Runs of a common phrase fall apart into single windows, each dealt by all its words.
                 each = np.repeat(hot, runs.windows[hot])
                 step = np.arange(len(each)) - np.repeat(np.cumsum(runs.windows[hot]) - runs.windows[hot], runs.windows[hot])
                 single = runs.start[each] + step
                 start = np.concatenate([runs.start[rare], single])
                 length = np.concatenate([runs.windows[rare] + window - 1, np.full(len(single), window)])
-                prefix = words.between(single, single + min(LONG_PREFIX, window)).view(np.int64)
+                prefix = words.between(single, single + window).view(np.int64)
                 part = np.concatenate([runs.phrase[rare], prefix])
                 of = np.concatenate([runs.row[rare], runs.row[each]])
                 owner = pa.array(of + row)
@@ -149,6 +149,12 @@ def _kept(window: int):
     return keep
 
 
+def suffix_groups(marked: DataFrame, window: int, group_documents: int) -> DataFrame:
+    """The different suffixes (``words``) of each group (``part``), with the lowest document that has each."""
+    suffixes = marked.mapInArrow(_cut(window, group_documents, True), f"{_SUFFIXES}, words binary")
+    return suffixes.groupBy("part", "words").agg(F.min("doc_id").alias("doc_id"))
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 50, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
     """Drop every word inside a window of ``window`` words that a document with a smaller id has too.
 
@@ -161,10 +167,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, group_documents:
     """
     texts = keyed(docs)
     marked = with_shared_phrases(texts, window)
-    suffixes = marked.mapInArrow(_cut(window, group_documents, True), f"{_SUFFIXES}, words binary")
     # Equal runs need one entry in a tree; the lowest document stands for them.
-    distinct = suffixes.groupBy("part", "words").agg(F.min("doc_id").alias("doc_id"))
-    found = distinct.repartition("part").sortWithinPartitions("part").mapInArrow(
+    found = suffix_groups(marked, window, group_documents).repartition("part").sortWithinPartitions("part").mapInArrow(
         _subtrees(window), "part bigint, mark bigint, keeper bigint, ranges array<int>"
     )
     own = marked.mapInArrow(_cut(window, group_documents, False), _SUFFIXES).join(found, ["part", "mark"])

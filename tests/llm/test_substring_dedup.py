@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from tenderscope.llm.substring_dedup import remove_repeated_passages
+from tenderscope.llm.phrases import keyed, with_shared_phrases
+from tenderscope.llm.substring_dedup import remove_repeated_passages, suffix_groups
 
 SCHEMA = "doc_id bigint, text string, n_words string"
 
@@ -52,6 +53,16 @@ def test_matches_brute_force(spark, group_documents):
     assert sorted(map(tuple, got)) == brute_force(rows, 10)
 
 
+def test_common_header_stays_in_small_groups(spark):
+    """Documents that begin alike and then differ have many different windows behind one long prefix."""
+    header = [f"h{i}" for i in range(30)]
+    rows = [(i, " ".join([*header, *(f"t{i}x{j}" for j in range(40))])) for i in range(200)]
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], SCHEMA)
+    groups = suffix_groups(with_shared_phrases(keyed(docs), 40), 40, 20).groupBy("part").count().collect()
+    assert len(groups) >= 200 and max(r["count"] for r in groups) <= 20
+    assert sorted(map(tuple, remove_repeated_passages(docs, 25, 20).collect())) == brute_force(rows, 25)
+
+
 def test_odd_rows(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
     text = " ".join(map(str, range(20)))
