@@ -122,6 +122,19 @@ def test_licenses(spark):
     assert got == [(1, "GPL-3.0", before, before + 12), (2, "MIT", 0, 5)]
 
 
+def test_license_versions_and_variants(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU %sGeneral Public License as published by the Free Software Foundation, either version %s of the License"
+    cases = [
+        ("Licensed under the MIT License", "MIT"), ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"), ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+        (gnu % ("", "2"), "GPL-2.0"), (gnu % ("Lesser ", "2.1"), "LGPL-2.1"), (gnu % ("Affero ", "3"), "AGPL-3.0"), ("under the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0"), ("Mozilla Public License 2.0", "MPL-2.0"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"), ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"), ("Licensed under CC BY 3.0.", "CC-BY-3.0"), ("Licensed under the Apache License, Version 1.1.", None),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"), ("Licensed under the ISC license", "ISC"), ("SPDX-License-Identifier: LGPL-3.0", "LGPL-3.0"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"), ("under the GNU General Public License", "GPL"),
+    ]
+    found = find_licenses(documents(spark, enumerate(text for text, _ in cases))).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (_, name) in enumerate(cases) if name]
+
+
 def test_url_rules(spark):
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("a.net/", "allow"), (None, "block"), ("/x", "block"), ("org", "block")]
     rng = random.Random(5)
