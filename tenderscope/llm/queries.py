@@ -15,9 +15,14 @@ from tenderscope.llm.jaccard_join import similar_documents
 from tenderscope.llm.licenses import find_licenses
 from tenderscope.llm.packing import pack, token_pieces
 from tenderscope.llm.quality import judge_quality, usual_bands
+from tenderscope.llm.resampling import resample
 from tenderscope.llm.secrets import PATTERNS, find_secrets
 from tenderscope.llm.substring_dedup import remove_repeated_passages
 from tenderscope.llm.suffix_array import shared_passages
+from tenderscope.llm.toxicity import learn_lexicon, score_toxicity
+
+#: Documents that score as much or more are called toxic.
+TOXIC_SCORE = 0.7
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,6 +79,19 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
+def toxicity_scored(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a lexicon learned on two thirds of the labels; the rest is held out."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    scored = score_toxicity(docs, learn_lexicon(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "n_words", "terms")
+
+
+def documents_resampled(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents drawn for reading like the benchmark texts, and what each document weighs."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def conversations_formatted(conversations: DataFrame) -> DataFrame:
     """Format conversations for training, read the result back, and digest its turns and what is trained on."""
     examples = trained_text(reply_examples(conversations))
