@@ -19,6 +19,7 @@ linear-interpolation quantile of NumPy, pandas and DuckDB's ``quantile_cont``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,18 @@ def quantile_column(column: str, index: int) -> str:
     return f"{column}__q{index}"
 
 
+def rank_at(n: Column, p: float) -> tuple[Column, Column, Column]:
+    """The 0-based ranks of the two rows around a quantile of ``n`` rows, and how far it lies between them.
+
+    Counted in whole numbers: 0.7 * 90 is slightly below 63 in floating point,
+    which would miss the row that is the quantile.
+    """
+    share = Fraction(p).limit_denominator(1_000_000)
+    steps, parts = (n - 1) * F.lit(share.numerator).cast("bigint"), F.lit(share.denominator).cast("bigint")
+    below, rest = F.call_function("div", steps, parts), steps % parts
+    return below, below + F.when(rest > 0, 1).otherwise(0), rest / parts
+
+
 def _counted_slices(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Every distinct value with its count, and the slice of the global order it lies in."""
     entries = [F.struct(F.lit(i).alias("_column"), F.col(c).cast("double").alias("_value")) for i, c in enumerate(columns)]
@@ -54,10 +67,6 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     group = [*keys, "_column"]
     values = _counted_slices(df, columns, keys)
 
-    def position(n: Column, p: float) -> Column:
-        """The 0-based rank of a quantile, between two rows unless it is whole."""
-        return F.lit(float(p)) * (n - 1)
-
     # Where each slice starts within its group, for the slices that hold a wanted rank.
     slices = values.groupBy(*group, "_slice").agg(F.sum("_rows").alias("_slice_rows"))
     so_far = F.sum("_slice_rows").over(Window.partitionBy(*group).orderBy("_slice"))
@@ -68,7 +77,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
         so_far.alias("_end"),
         F.sum("_slice_rows").over(Window.partitionBy(*group)).alias("_n"),
     )
-    ranks = [rank(position(F.col("_n"), p)) for p in probs for rank in (F.floor, F.ceil)]
+    ranks = [rank for p in probs for rank in rank_at(F.col("_n"), p)[:2]]
     wanted = slices.where(F.exists(F.array(*ranks), lambda r: (r >= F.col("_start")) & (r < F.col("_end")))).drop("_end")
 
     # The rank after the last row of each value, and the values at the wanted ranks.
@@ -83,13 +92,12 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     for i, c in enumerate(columns):
         found.append(F.coalesce(F.max(F.when(F.col("_column") == i, F.col("_n"))), F.lit(0)).alias(f"{c}__n"))
         for j, p in enumerate(probs):
-            at = position(F.col("_n"), p)
-            found += [value_at(i, F.floor(at)).alias(f"{c}__lo{j}"), value_at(i, F.ceil(at)).alias(f"{c}__hi{j}")]
+            below, above, _ = rank_at(F.col("_n"), p)
+            found += [value_at(i, below).alias(f"{c}__lo{j}"), value_at(i, above).alias(f"{c}__hi{j}")]
 
     def quantile(c: str, j: int, p: float) -> Column:
-        at = position(F.col(f"{c}__n"), p)
         lo, hi = F.col(f"{c}__lo{j}"), F.col(f"{c}__hi{j}")
-        between = lo + (hi - lo) * (at - F.floor(at))
+        between = lo + (hi - lo) * rank_at(F.col(f"{c}__n"), p)[2]
         missing = F.raise_error(F.lit(f"no value at a rank of {c}"))
         return F.when(F.col(f"{c}__n") > 0, F.coalesce(between, missing)).alias(quantile_column(c, j))
 

@@ -10,6 +10,7 @@ ones.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,18 +150,21 @@ def feature_table(
         df = attach_pair_stats(df, pair_time_stats(valid, scope, cfg), scope)
     elif needs(*PAIR_COLUMNS):
         df = df.join(pair_profile(valid, scope), [*scope, *PAIR], "left")
-    if needs(*PROVIDER_COLUMNS):
-        df = df.join(profiles.provider_stats(valid, scope), [*scope, "provider_bin"], "left")
+    # The rows meet each key once, so that adaptive execution can split a hot supplier or buyer.
+    by_key = {
+        "provider_bin": [profiles.provider_stats(valid, scope)] if needs(*PROVIDER_COLUMNS) else [],
+        "customer_bin": [profiles.customer_stats(valid, scope)] if needs(*CUSTOMER_COLUMNS) else [],
+        "order_method_id": [profiles.method_profile(valid, scope)] if needs(*METHOD_COLUMNS) else [],
+    }
     if "provider" in kinds:
-        df = df.join(quantiles["provider"], [*scope, "provider_bin"], "left")
-    if needs(*CUSTOMER_COLUMNS):
-        df = df.join(profiles.customer_stats(valid, scope), [*scope, "customer_bin"], "left")
+        by_key["provider_bin"].append(quantiles["provider"])
     if "customer" in kinds:
-        df = df.join(quantiles["customer"], [*scope, "customer_bin"], "left")
-    if needs(*METHOD_COLUMNS):
-        df = df.join(profiles.method_profile(valid, scope), [*scope, "order_method_id"], "left")
+        by_key["customer_bin"].append(quantiles["customer"])
     if "method" in kinds:
-        df = df.join(method_prices(valid, scope, quantiles["method"]), [*scope, "order_method_id"], "left")
+        by_key["order_method_id"].append(method_prices(valid, scope, quantiles["method"]))
+    for key, stats in by_key.items():
+        if stats:
+            df = df.join(reduce(lambda a, b: a.join(b, [*scope, key]), stats), [*scope, key], "left")
     if needs("market_value"):
         df = attach(df, profiles.market_value(valid, scope), scope)
     if "all" in kinds:

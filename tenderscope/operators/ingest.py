@@ -31,20 +31,22 @@ def check_required(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) ->
         raise ValueError("missing required columns: " + ", ".join(missing))
 
 
-def coerce_types(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def coerce_types(raw: DataFrame, keep: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Type the seven contract columns; ``row_id`` and the ``keep`` columns pass through.
 
     Numbers must be finite; provider and method IDs must be whole numbers;
     amounts that are not numbers become 0; dates are ``YYYY-MM-DD``,
     ``YYYY-MM-DD HH:MM:SS`` or day-first ``DD.MM.YYYY`` and otherwise null.
-    Missing lot and buyer texts become ``nan``, so missing buyers pool together.
+    Missing lot and buyer texts become ``nan``, so missing buyers pool
+    together; without pooling a missing buyer stays null.
     """
     check_required(raw)
+    customer = F.col("customer_bin").cast("string")
     return raw.select(
         F.col("row_id").cast("bigint").alias("row_id"),
         F.coalesce(F.col("lot_id").cast("string"), F.lit(MISSING_TEXT)).alias("lot_id"),
         parse_whole(F.col("provider_bin").cast("string")).alias("provider_bin"),
-        F.coalesce(F.col("customer_bin").cast("string"), F.lit(MISSING_TEXT)).alias("customer_bin"),
+        (F.coalesce(customer, F.lit(MISSING_TEXT)) if cfg.pool_missing_customers else customer).alias("customer_bin"),
         F.coalesce(parse_number(F.col("contract_sum").cast("string")), F.lit(0.0)).alias("contract_sum"),
         F.coalesce(parse_number(F.col("paid_sum").cast("string")), F.lit(0.0)).alias("paid_sum"),
         parse_date(F.col("accept_date").cast("string")).alias("accept_date"),
@@ -64,7 +66,7 @@ def _is_valid() -> F.Column:
 def valid_contracts(typed: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows with a date, a supplier and a positive amount, and a buyer if the settings ask for one.  No deduplication."""
     valid = typed.filter(_is_valid())
-    return valid if cfg.pool_missing_customers else valid.filter(F.col("customer_bin") != MISSING_TEXT)
+    return valid if cfg.pool_missing_customers else valid.filter(F.col("customer_bin").isNotNull())
 
 
 def rejection_reason(accept_date: F.Column, provider_bin: F.Column, contract_sum: F.Column) -> F.Column:
@@ -101,18 +103,3 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 def rejected_reasons(raw: DataFrame) -> DataFrame:
     """``row_id`` and ``reason`` of every rejected row."""
     return rejected_rows(raw).select("row_id", "reason")
-
-
-def with_row_ids(raw: DataFrame) -> DataFrame:
-    """Give rows without a load ordinal a stable ``row_id``.
-
-    The id hashes the seven contract texts together with the row's ordinal
-    among exact copies, so it is the same whatever the partitioning and
-    repeated lines stay separate contracts.  Ties in date order then follow
-    this id instead of the file position.
-    """
-    from pyspark.sql import Window
-
-    cols = [F.col(c).cast("string") for c in REQUIRED_COLUMNS]
-    copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
-    return raw.withColumn("row_id", F.xxhash64(*cols, copy_no))

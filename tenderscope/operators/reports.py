@@ -256,8 +256,41 @@ def summary_report(results: DataFrame, generated_at: str, top_k: int = 10) -> Da
     top = top_risks(results, top_k).select(
         (F.col("rank") + F.lit(offset)).cast("int").alias("line_no"),
         F.concat(
-            F.lit("Lot "), F.col("lot_id"), F.lit(": risk "), F.format_number("risk_score", 3),
+            F.lit("Lot "), F.regexp_replace("lot_id", "[\\r\\n]+", " "), F.lit(": risk "), F.format_number("risk_score", 3),
             F.lit(", "), F.format_number("contract_sum", 0), F.lit(" KZT"),
         ).alias("line"),
     )
     return head.unionByName(top)
+
+
+def method_outlier_summary(rules: DataFrame) -> DataFrame:
+    """Per non-null method: contracts above the method's fence and above the overall 99th percentile, and their value."""
+
+    def value(flag: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(flag), F.col("contract_sum"))), F.lit(0.0))
+
+    return rules.filter(F.col("order_method_id").isNotNull()).groupBy("order_method_id").agg(
+        F.count(F.lit(1)).alias("contracts"),
+        F.count_if("above_fence").alias("fence_contracts"),
+        value("above_fence").alias("fence_value"),
+        F.count_if("is_extreme").alias("extreme_contracts"),
+        value("is_extreme").alias("extreme_value"),
+    )
+
+
+def rejected_row_summary(rejected: DataFrame) -> DataFrame:
+    """Quarantined rows per loading day and reason; ``loaded_at`` counts as it was stored, in no time zone."""
+    load_date = F.col("loaded_at").cast("timestamp_ntz").cast("date").alias("load_date")
+    return rejected.groupBy(load_date, "reason").agg(F.count(F.lit(1)).alias("rejected_rows"))
+
+
+def level_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Contracts that are new since the ``previous`` scoring run, or that changed their level.
+
+    Both are results of a scoring run, each over its own contracts.  Writing
+    the new levels over those of the previous run gives the current ones.
+    """
+    before = previous.select("row_id", F.lit(True).alias("held"), F.col("risk_level").alias("previous_level"), F.col("risk_score").alias("previous_score"))
+    both = current.join(before, "row_id", "left")
+    changed = F.col("held").isNull() | ~F.col("previous_level").eqNullSafe(F.col("risk_level"))
+    return both.where(changed).select("row_id", "previous_level", "risk_level", "previous_score", "risk_score")

@@ -97,6 +97,9 @@ def _day_series(keys: DataFrame, pk: Sequence[str], days: int) -> DataFrame:
         F.sum("d_n").over(inner).alias("in_n"),
         F.sum("d_rc").over(inner).alias("in_rc"),
         F.collect_list("part").over(inner).alias("parts"),
+        F.sum("d_sx").over(inner).alias("in_sx"),
+        F.min("day_first_ts").over(inner).alias("in_first"),
+        F.max("day_last_ts").over(inner).alias("in_last"),
         F.coalesce(F.sum("d_n").over(before), F.lit(0)).alias("before_n"),
         F.lag("day_last_ts").over(by_day).alias("prev_day_ts"),
         F.sum("d_n").over(pair).alias("cp_contracts"),
@@ -113,7 +116,7 @@ def _boundary_days(keys: DataFrame, pk: Sequence[str], days: int) -> DataFrame:
     of day (``low``), and the day 30 days after, for rows at or before it
     (``high``).
     """
-    sums = ("n", "rc", "above", "squares")
+    sums = ("n", "rc", "above", "squares", "sx")
 
     def probe(kind: int, shift: int) -> DataFrame:
         return keys.select(*pk, (F.col("day") + shift).alias("day"), "tod", F.lit(kind).alias("kind"), F.col("accept_date").alias("key_ts"))
@@ -136,6 +139,8 @@ def _boundary_days(keys: DataFrame, pk: Sequence[str], days: int) -> DataFrame:
         F.max("base").over(day).alias("day_base"),
         F.sum("n").over(day).alias("day_n"),
         F.last("accept_date", ignorenulls=True).over(earlier).alias("prev_in_day"),
+        F.min("accept_date").over(since).alias("since_first"),
+        F.max("accept_date").over(until).alias("until_last"),
         *[F.sum(c).over(until).alias(f"until_{c}") for c in sums],
         *[F.sum(c).over(since).alias(f"since_{c}") for c in sums],
     )
@@ -146,6 +151,8 @@ def _boundary_days(keys: DataFrame, pk: Sequence[str], days: int) -> DataFrame:
         F.coalesce(F.max(F.when(is_low, F.col("day_n"))), F.lit(0)).alias("low_day_n"),
         *[F.max(F.when(is_low, F.col(f"since_{c}"))).alias(f"low_{c}") for c in sums],
         *[F.max(F.when(is_high, F.col(f"until_{c}"))).alias(f"high_{c}") for c in sums],
+        F.max(F.when(is_low, F.col("since_first"))).alias("low_first"),
+        F.max(F.when(is_high, F.col("until_last"))).alias("high_last"),
         F.max(F.when(is_low, F.col("day_base"))).alias("low_base"),
         F.max(F.when(is_high, F.col("day_base"))).alias("high_base"),
     )
@@ -156,8 +163,9 @@ def pair_time_stats(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig
 
     Columns: the keys, ``min_row_id`` (the first row at this timestamp),
     ``prev_ts`` (the pair's previous distinct timestamp), ``window_contracts``,
-    ``window_cv``, ``round_share``, ``forward_contracts`` and the ``cp_*``
-    pair profile.
+    ``window_cv``, ``round_share``, ``window_value``, ``window_first`` and
+    ``window_last`` (its earliest and latest date), ``forward_contracts`` and
+    the ``cp_*`` pair profile.  Columns that nothing reads cost nothing.
     """
     pk = [*scope, *PAIR]
     day = epoch_day(F.col("accept_date"))
@@ -187,6 +195,9 @@ def pair_time_stats(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig
         n.alias("window_contracts"),
         _variation(F.concat("parts", F.array_compact(F.array(*sides))), n).alias("window_cv"),
         ((F.col("in_rc") + held("low_rc") + held("high_rc")) / n).alias("round_share"),
+        (F.col("in_sx") + held("low_sx") + held("high_sx")).alias("window_value"),
+        F.coalesce("low_first", "in_first").alias("window_first"),
+        F.coalesce("high_last", "in_last").alias("window_last"),
         (F.col("cp_contracts") - F.col("before_n") - F.col("low_day_n") + held("low_n")).alias("forward_contracts"),
         "cp_contracts",
         "cp_total_value",
@@ -209,4 +220,4 @@ def attach_pair_stats(valid: DataFrame, stats: DataFrame, scope: Sequence[str] =
     prev = F.when(first, F.col("prev_ts")).otherwise(F.col("accept_date"))
     return out.withColumns(
         {"prev_date": prev, "days_since_last": whole_days_between(prev, F.col("accept_date"))}
-    ).drop("min_row_id", "prev_ts")
+    ).drop("min_row_id", "prev_ts", "window_value", "window_first", "window_last")

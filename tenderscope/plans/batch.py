@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderscope.config import DEFAULT_CONFIG, RiskConfig
 from tenderscope.functions.frames import materialize
-from tenderscope.operators.ingest import check_required, coerce_types, valid_contracts, with_row_ids
+from tenderscope.operators.ingest import check_required, coerce_types, valid_contracts
 from tenderscope.operators.reports import risk_summary, summary_report, top_risks
 from tenderscope.operators.risk import risk_scores
+from tenderscope.sources.contract_files import read_contract_files
 from tenderscope.sources.exports import results_csv, write_csv_run, write_report_run
 
 log = logging.getLogger(__name__)
@@ -35,14 +36,17 @@ class BatchRun:
 
 
 def read_raw(spark: SparkSession, input_path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw contract rows from Parquet, or from a CSV file with a header (all columns as text)."""
+    """Raw contract rows from Parquet, or from CSV files with a header (all columns as text)."""
     if fmt == "csv":
-        raw = spark.read.options(header="true", escape='"', inferSchema="false").csv(input_path)
-        check_required(raw)
-        return raw if "row_id" in raw.columns else with_row_ids(raw)
+        return read_contract_files(spark, input_path)
     return spark.read.parquet(input_path)
 
 
+def ingest_contract_files(spark: SparkSession, path: str, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The typed valid contracts of the CSV files under ``path``, repeated records included."""
+    return valid_contracts(coerce_types(read_contract_files(spark, path), cfg=cfg), cfg).drop("row_id")
+
+
 def run_analysis(
     spark: SparkSession,
     input_path: str,
@@ -54,7 +58,7 @@ def run_analysis(
     """Score the contracts under ``input_path``; ``report_dir`` also asks for the report as a text file."""
     raw = read_raw(spark, input_path, fmt)
     check_required(raw)
-    valid = valid_contracts(coerce_types(raw), cfg)
+    valid = valid_contracts(coerce_types(raw, cfg=cfg), cfg)
     results = materialize(risk_scores(valid, (), cfg))
     n_valid = results.count()
     log.info("valid contracts: %d", n_valid)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tenderscope.config import DEFAULT_CONFIG, RiskConfig
 from tenderscope.functions.frames import materialize, shared_folder
 from tenderscope.operators import approx, features, profiles, reports, splitting
+from tenderscope.operators.bursts import pair_bursts
 from tenderscope.operators.forest import fit_forest, score_forest
 from tenderscope.operators.ingest import coerce_types, rejected_rows, valid_contracts
 from tenderscope.operators.price import MODEL_FEATURES, SCALED_FEATURES, forest_labels, ml_risk, robust_scale
@@ -27,6 +28,7 @@ from tenderscope.plans import uploads as upload_plans
 from tenderscope.plans.batch import run_analysis
 from tenderscope.sources import exports
 from tenderscope.sources.tables import (
+    CONTRACT_ROWS,
     read_contract_rows,
     read_upload_lines,
     read_weight_presets,
@@ -38,6 +40,8 @@ from tenderscope.streaming.splitting import run_splitting_stream
 from tenderscope.streaming.validated import run_validated_stream
 
 DEFAULT_PRESET = 1
+#: Contract rows loaded since then are those that have arrived after the last full screening.
+LATEST_LOAD = "2024-01-01 00:00:00"
 
 
 def output_folder(spark: SparkSession, name: str) -> str:
@@ -83,6 +87,10 @@ def rejected_contract_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(run).select("row_id", "reason")
 
 
+def rejected_row_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.rejected_row_summary(rejected_rows(read_contract_rows(spark, base_dir)))
+
+
 # Features and profiles ----------------------------------------------------------------
 
 def _features(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
@@ -156,6 +164,10 @@ def pair_forward_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return _features(spark, base_dir, "forward_contracts")
 
 
+def pair_burst_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pair_bursts(_valid_once(spark, base_dir))
+
+
 # Rules and components -----------------------------------------------------------------
 
 def _rule_job(*rules: str):
@@ -196,6 +208,10 @@ def concentration_top10(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.concentration_top(rule_table(_valid(spark, base_dir), ["supplier_concentration"]), 10)
 
 
+def method_outlier_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.method_outlier_summary(rule_table(_valid(spark, base_dir), ["above_fence", "is_extreme"]))
+
+
 # Price model -------------------------------------------------------------------------
 
 def robust_scaled_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -244,6 +260,24 @@ def rule_only_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return rounded_scores(_scored(spark, base_dir, cfg), (), cfg)
 
 
+def known_buyer_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores among the contracts that name their buyer; the others are left out before any statistic."""
+    cfg = RiskConfig(pool_missing_customers=False)
+    named = valid_contracts(coerce_types(read_contract_rows(spark, base_dir), cfg=cfg), cfg)
+    return rounded_scores(score_contracts(named, (), cfg), (), cfg)
+
+
+def risk_level_changes(spark: SparkSession, base_dir: str, since: str = LATEST_LOAD) -> DataFrame:
+    """What the contracts loaded since a point in time changed in the levels of a rule-only screening."""
+    cfg = RiskConfig(use_forest=False)
+    raw = read_contract_rows(spark, base_dir)
+
+    def run(rows: DataFrame) -> DataFrame:
+        return rounded_scores(score_contracts(valid_contracts(coerce_types(rows)), (), cfg), (), cfg)
+
+    return reports.level_changes(run(raw.where(F.col("loaded_at") < F.lit(since).cast("timestamp_ntz"))), run(raw))
+
+
 def reweighted_risk(spark: SparkSession, base_dir: str, preset_id: int = DEFAULT_PRESET) -> DataFrame:
     presets = read_weight_presets(spark, base_dir)
     return preset_plans.reweighted_risk(_scored(spark, base_dir), presets, preset_id)
@@ -318,6 +352,13 @@ def summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.summary_report(_results(spark, base_dir), started)
 
 
+def summary_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the text report as one file and returns its lines."""
+    target = output_folder(spark, "summary_report_export")
+    exports.write_report_run(summary_report(spark, base_dir), target)
+    return exports.read_report_run(spark, target)
+
+
 # Exports -----------------------------------------------------------------------------
 
 def results_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -378,16 +419,13 @@ def _stream_folder(spark: SparkSession, name: str, source: str) -> str:
     return output_folder(spark, f"{name}/{hashlib.sha1(source.encode()).hexdigest()[:12]}")
 
 
-CONTRACT_FILES = "contract_rows*.parquet"
-
-
 def validated_contracts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = _stream_folder(spark, "validated_contracts_stream", base_dir)
-    return run_validated_stream(spark, base_dir, f"{folder}/table", f"{folder}/checkpoint", CONTRACT_FILES)
+    return run_validated_stream(spark, table_path(base_dir, CONTRACT_ROWS), f"{folder}/table", f"{folder}/checkpoint")
 
 
 def splitting_scores_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = _stream_folder(spark, "splitting_scores_stream", base_dir)
     return run_splitting_stream(
-        spark, base_dir, f"{folder}/state", f"{folder}/scores", f"{folder}/checkpoint", CONTRACT_FILES
+        spark, table_path(base_dir, CONTRACT_ROWS), f"{folder}/scores", f"{folder}/checkpoint"
     )

@@ -23,7 +23,7 @@ SCOPE = ("file_id",)
 def valid_upload_rows(lines: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Typed and validated data lines of accepted files, with ``row_id`` = line number."""
     parsed = parse_upload_files(lines).withColumn("row_id", F.col("line_no").cast("bigint"))
-    return valid_contracts(coerce_types(parsed, keep=["file_id"]), cfg)
+    return valid_contracts(coerce_types(parsed, ["file_id"], cfg), cfg)
 
 
 def score_uploaded_files(lines: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:

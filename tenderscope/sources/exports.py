@@ -15,9 +15,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+# What an empty text reads as before it becomes empty again; a missing value has no quotes and reads as null.
+EMPTY_TEXT = "\u0001"
 
 # Write and read options shared by every export: quoted texts keep their
-# commas, quotes and surrounding spaces.
+# commas, quotes, line breaks and surrounding spaces.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -27,6 +31,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+FILE_RECORDS = 1_000_000
+
 SCORED_CSV_SCHEMA = (
     "lot_id string, provider_bin bigint, customer_bin string, contract_sum double, paid_sum double, "
     "accept_date timestamp_ntz, order_method_id bigint, price_anomaly double, supplier_concentration double, "
@@ -45,7 +51,8 @@ def new_run_id() -> str:
 def write_csv_run(df: DataFrame, target: str, single_file: bool = False) -> str:
     """Write ``df`` as CSV with a header into a new run under ``target``; returns the run folder."""
     out = df.coalesce(1) if single_file else df
-    return _write_run(out, target, "csv", CSV_OPTIONS)
+    # A record may span lines, so a file is read by one task: no file gets too large for that.
+    return _write_run(out, target, "csv", CSV_OPTIONS if single_file else {**CSV_OPTIONS, "maxRecordsPerFile": str(FILE_RECORDS)})
 
 
 def write_report_run(report: DataFrame, target: str) -> str:
@@ -72,8 +79,17 @@ def latest_run(spark: SparkSession, target: str) -> str:
 
 
 def read_csv_run(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """Read the newest committed run of ``target`` with the given schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(latest_run(spark, target))
+    """Read the newest committed run of ``target`` with the given schema, as it was written."""
+    rows = spark.read.options(**CSV_OPTIONS, multiLine="true", emptyValue=EMPTY_TEXT).schema(schema).csv(latest_run(spark, target))
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, F.lit("")).otherwise(F.col(c)) for c in texts})
+
+
+def read_report_run(spark: SparkSession, target: str) -> DataFrame:
+    """The lines of the newest committed text report of ``target``, numbered from 1."""
+    whole = spark.read.text(latest_run(spark, target), wholetext=True)
+    lines = F.split(F.regexp_replace("value", "\n$", ""), "\n")
+    return whole.select(F.posexplode(lines).alias("at", "line")).select((F.col("at") + 1).cast("int").alias("line_no"), "line")
 
 
 def results_csv(scored: DataFrame) -> DataFrame:

@@ -40,8 +40,10 @@ def split_fields(line: Column) -> Column:
 def upload_headers(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """One row per file: its header names, acceptance and missing required names."""
     names = F.array(*[F.lit(c) for c in required])
+    # A saved index column has no name, which must not make the look-up of the other names unknown.
     header = lines.filter(F.col("line_no") == 1).select(
-        "file_id", split_fields(clean_line(F.col("line"), F.col("line_no"))).alias("header")
+        "file_id",
+        F.transform(split_fields(clean_line(F.col("line"), F.col("line_no"))), lambda name: F.coalesce(name, F.lit(""))).alias("header"),
     )
     missing = F.filter(names, lambda n: ~F.array_contains(F.col("header"), n))
     return header.select(

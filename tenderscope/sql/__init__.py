@@ -299,6 +299,33 @@ SELECT row_id, lot_id, provider_bin, customer_bin, contract_sum, paid_sum, accep
             WHEN risk_blend > 0.65 AND risk_blend <= 1.01 THEN 'RED' END AS risk_level
 FROM scored"""
 
+_CURRENT_ROWS, _EARLIER_ROWS = "FROM contract_rows", "FROM contract_rows WHERE loaded_at < TIMESTAMP '2024-01-01 00:00:00'"
+
+RISK_LEVEL_CHANGES_SQL = f"""WITH previous AS ({RULE_ONLY_RISK_SCORES_SQL.replace(_CURRENT_ROWS, _EARLIER_ROWS)}),
+newest AS ({RULE_ONLY_RISK_SCORES_SQL})
+SELECT n.row_id, p.risk_level AS previous_level, n.risk_level, p.risk_score AS previous_score, n.risk_score
+FROM newest n LEFT JOIN previous p USING (row_id)
+WHERE p.row_id IS NULL OR p.risk_level IS DISTINCT FROM n.risk_level"""
+
+METHOD_OUTLIER_SUMMARY_SQL = _with(*_ALL) + """SELECT order_method_id, count(*) AS contracts,
+       count_if(above_fence) AS fence_contracts, coalesce(sum(contract_sum) FILTER (above_fence), 0.0) AS fence_value,
+       count_if(is_extreme) AS extreme_contracts, coalesce(sum(contract_sum) FILTER (is_extreme), 0.0) AS extreme_value
+FROM rules WHERE order_method_id IS NOT NULL GROUP BY order_method_id"""
+
+REJECTED_ROW_SUMMARY_SQL = f"""SELECT CAST(loaded_at AS DATE) AS load_date, reason, count(*) AS rejected_rows
+FROM ({REJECTED_CONTRACT_ROWS_SQL}) JOIN contract_rows USING (row_id) GROUP BY load_date, reason"""
+
+PAIR_BURST_REPORT_SQL = _with(*_ALL) + """, bursts AS (
+  SELECT row_id FROM rules WHERE similar_amounts > 0 OR round_amounts > 0), windows AS (
+  SELECT row_id, customer_bin, provider_bin, min(accept_date) OVER w AS burst_start, max(accept_date) OVER w AS burst_end,
+         count(*) OVER w AS contracts, sum(contract_sum) OVER w AS total_value
+  FROM valid WINDOW w AS (PARTITION BY customer_bin, provider_bin ORDER BY accept_date
+                          RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND INTERVAL 30 DAYS FOLLOWING))
+SELECT customer_bin, provider_bin, burst_start, burst_end, max(contracts) AS contracts, max(total_value) AS total_value,
+       max(window_cv) AS amount_cv, max(round_share) AS round_share
+FROM bursts JOIN windows USING (row_id) JOIN series USING (row_id)
+GROUP BY customer_bin, provider_bin, burst_start, burst_end"""
+
 DATE_RANGE_SQL = _with(*_BASE) + "SELECT min(accept_date) AS first_date, max(accept_date) AS last_date FROM valid"
 
 

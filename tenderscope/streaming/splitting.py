@@ -1,122 +1,70 @@
 """Contract-splitting scores kept current while contract rows stream in.
 
 A contract's splitting score depends only on the rows of its own
-buyer-supplier pair, so every micro-batch:
-
-1. appends its validated rows to the pair-rows state table (one folder per
-   batch attempt, partitioned by a hash bucket of the pair; readers drop
-   repeats by ``row_id``, so a replayed batch never doubles a row);
-2. recomputes the splitting score of every row of each pair the batch touched,
-   from that pair's full history (read from the touched buckets only), with
-   the same distributed pair-series plan as the batch scorer;
-3. appends, as a new revision, only the rows whose score changed.
-
-The current score of a row is its latest revision.  Batches may hold any mix of
-late and fresh rows; after the whole input has arrived the current scores equal
-the batch scores over the whole table.
+buyer-supplier pair.  Spark keeps each pair's contracts as keyed state, and a
+micro-batch recomputes the scores that its rows can change
+(``tenderscope.streaming.pair_state``).  Rows whose score is new or has changed
+are appended to the score table as a revision; the current score of a row is
+its latest one.  Batches may hold any mix of late and fresh rows: after the
+whole input has arrived the current scores equal the batch scores over the
+whole table.  Spark compacts the state and drops old versions of it, so it
+grows with the contracts and not with the number of batches.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import asdict
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderscope.config import DEFAULT_CONFIG, RiskConfig
-from tenderscope.operators.rules import with_rules
-from tenderscope.operators.splitting import PAIR, attach_pair_stats, pair_time_stats
+from tenderscope.functions.frames import epoch_micros
+from tenderscope.operators.splitting import PAIR
+from tenderscope.streaming.pair_state import OUTPUT, PairScores
 from tenderscope.streaming.validated import raw_contract_stream, validated_stream
 
-STATE_COLUMNS = ("row_id", "customer_bin", "provider_bin", "contract_sum", "accept_date")
-SCORE_SCHEMA = "row_id bigint, customer_bin string, provider_bin bigint, contract_splitting double, batch_id bigint"
-STATE_SCHEMA = "row_id bigint, customer_bin string, provider_bin bigint, contract_sum double, accept_date timestamp_ntz"
-
-# State and revisions are partitioned by a hash bucket of the pair, so a batch
-# reads only the buckets of the pairs it touched.
-STATE_BUCKETS = 256
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64(*PAIR), F.lit(STATE_BUCKETS)).cast("int")
-
-
-def pair_splitting_scores(rows: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Splitting score of every row, from its pair's rows alone."""
-    series = attach_pair_stats(rows, pair_time_stats(rows, (), cfg))
-    return with_rules(series, ["contract_splitting"], cfg).select("row_id", *PAIR, "contract_splitting")
+SCORE_SCHEMA = f"{OUTPUT}, batch_id bigint"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _read(spark: SparkSession, folder: str, schema: str, buckets=None) -> DataFrame:
-    df = spark.read.schema(f"{schema}, bucket int, attempt string").option("basePath", folder).parquet(folder)
-    if buckets is not None:
-        df = df.filter(F.col("bucket").isin(list(buckets)))
-    return df
-
-
-def _read_state(spark: SparkSession, state: str, buckets=None) -> DataFrame:
-    return _read(spark, state, STATE_SCHEMA, buckets).drop("bucket", "attempt").dropDuplicates(["row_id"])
-
-
-def current_scores(spark: SparkSession, scores: str, buckets=None) -> DataFrame:
+def current_scores(spark: SparkSession, scores: str) -> DataFrame:
     """The latest revision of every row's splitting score."""
-    revisions = _read(spark, scores, SCORE_SCHEMA, buckets)
-    return revisions.groupBy("row_id").agg(
-        F.max_by("customer_bin", "batch_id").alias("customer_bin"),
-        F.max_by("provider_bin", "batch_id").alias("provider_bin"),
-        F.max_by("contract_splitting", "batch_id").alias("contract_splitting"),
-    )
-
-
-def _write(df: DataFrame, folder: str, attempt: str) -> None:
-    df.withColumn("bucket", _bucket()).write.partitionBy("bucket").mode("errorifexists").parquet(
-        f"{folder}/attempt={attempt}"
-    )
+    revisions = spark.read.schema(SCORE_SCHEMA).parquet(f"{scores}/*")
+    latest = F.max_by(F.struct(*PAIR, "contract_splitting"), "batch_id").alias("latest")
+    return revisions.groupBy("row_id").agg(latest).select("row_id", "latest.*")
 
 
-def _batch_writer(state: str, scores: str, cfg: RiskConfig):
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*STATE_COLUMNS)
-        attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        _write(rows, state, attempt)
-        touched = rows.select(*PAIR).distinct()
-        # At most STATE_BUCKETS small integers reach the driver.
-        buckets = [r[0] for r in touched.select(_bucket().alias("b")).distinct().collect()]
-        history = _read_state(spark, state, buckets).join(touched, list(PAIR), "left_semi")
-        fresh = pair_splitting_scores(history, cfg)
-        previous = current_scores(spark, scores, buckets).select("row_id", F.col("contract_splitting").alias("_old"))
-        changed = (
-            fresh.join(previous, "row_id", "left")
-            .filter(F.col("_old").isNull() | (F.col("_old") != F.col("contract_splitting")))
-            .drop("_old")
-        )
-        _write(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), scores, attempt)
+def _append_to(scores: str):
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # A batch that is run again writes the same revisions once more, under the same number.
+        revisions = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        revisions.write.mode("errorifexists").parquet(f"{scores}/{batch_id:012d}-{uuid.uuid4().hex[:12]}")
 
-    return process
+    return append
 
 
 def run_splitting_stream(
-    spark: SparkSession,
-    source: str,
-    state: str,
-    scores: str,
-    checkpoint: str,
-    file_glob: str = "*.parquet",
-    files_per_batch: int = 1,
-    cfg: RiskConfig = DEFAULT_CONFIG,
+    spark: SparkSession, source: str, scores: str, checkpoint: str, files_per_batch: int = 1, cfg: RiskConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Process every file available under ``source``; returns the current scores."""
-    for folder, schema in ((state, STATE_SCHEMA), (scores, SCORE_SCHEMA)):
-        # An empty first attempt lets the first batch read the (empty) history.
-        empty = spark.createDataFrame([], schema)
-        _write(empty, folder, f"start-{uuid.uuid4().hex[:12]}")
-    query = (
-        validated_stream(raw_contract_stream(spark, source, file_glob, files_per_batch))
-        .writeStream.foreachBatch(_batch_writer(state, scores, cfg))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Process every file of the table ``source`` that has not been yet; returns the current scores.
+
+    ``checkpoint`` holds the state.  A later run goes on after the last
+    committed batch.
+    """
+    valid = validated_stream(raw_contract_stream(spark, source, files_per_batch))
+    rows = valid.select("row_id", *PAIR, epoch_micros(F.col("accept_date")).alias("micros"), "contract_sum")
+    scored = rows.groupBy(*PAIR).transformWithStateInPandas(PairScores(SimpleNamespace(**asdict(cfg))), OUTPUT, "Update", "None")
+    # An empty table of revisions, in case nothing has arrived yet.
+    spark.createDataFrame([], SCORE_SCHEMA).write.mode("errorifexists").parquet(f"{scores}/start-{uuid.uuid4().hex[:12]}")
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        stream = scored.writeStream.foreachBatch(_append_to(scores)).outputMode("update")
+        stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     return current_scores(spark, scores)

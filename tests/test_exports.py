@@ -10,9 +10,12 @@ from tenderscope.sources.exports import SCORED_CSV_SCHEMA, read_csv_run, results
 
 
 def test_round_trip_keeps_texts(spark, scratch):
-    # Made-up scored rows whose texts hold commas, quotes and surrounding spaces.
+    # Made-up scored rows whose texts hold commas, quotes, line breaks and surrounding spaces, are empty or missing.
     rows = [
         ('L,1', 1, ' 007 ', 1.5, 0.0, "2023-01-01 10:00:00", None, 0.1, 0.2, 0.3, 0.4, 0.25, "GREEN"),
+        ("", 3, None, 2.5, 0.0, "2023-01-01 10:00:00", None, 0.1, 0.2, 0.3, 0.4, 0.25, "GREEN"),
+        (None, 4, "", 2.5, 0.0, "2023-01-01 10:00:00", None, 0.1, 0.2, 0.3, 0.4, 0.25, "GREEN"),
+        ('two\nlines, "and"\r\none\rmore\n', 5, '""', 2.5, 0.0, "2023-01-01 10:00:00", None, 0.1, 0.2, 0.3, 0.4, 0.25, "GREEN"),
         ('L"2"', 2, "nan", 1e9, -5.0, "2024-02-29 00:00:00", 7, 1.0, 0.9, 0.0, 0.5, 0.6, "YELLOW"),
     ]
     schema = SCORED_CSV_SCHEMA.replace("timestamp_ntz", "string")
@@ -20,7 +23,7 @@ def test_round_trip_keeps_texts(spark, scratch):
     target = os.path.join(scratch, "export")
     write_csv_run(results_csv(df), target)
     first = read_csv_run(spark, target, SCORED_CSV_SCHEMA)
-    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, df.collect()))
+    assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     write_csv_run(results_csv(df.limit(1)), target)
     assert read_csv_run(spark, target, SCORED_CSV_SCHEMA).count() == 1
     assert all(name.startswith("_") for name in os.listdir(target))

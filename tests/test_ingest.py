@@ -55,6 +55,7 @@ def test_provider_without_methods_has_null_mode(spark):
 
 
 def test_contracts_without_a_buyer(spark):
-    typed = coerce_types(raw_table(spark, pair_rows([5], ["2023-01-01"]) + pair_rows([6], ["2023-01-01"], customer=None)))
-    assert valid_contracts(typed).count() == 2
-    assert valid_contracts(typed, RiskConfig(pool_missing_customers=False)).count() == 1
+    raw = raw_table(spark, pair_rows([5], ["2023-01-01"]) + pair_rows([6], ["2023-01-01"], customer=None))
+    named = RiskConfig(pool_missing_customers=False)
+    assert valid_contracts(coerce_types(raw)).count() == 2
+    assert valid_contracts(coerce_types(raw, cfg=named), named).count() == 1

@@ -46,3 +46,11 @@ def test_global_quantiles_and_empty_input(spark, slices):
     assert row["x__q3"] == pytest.approx(961.6)
     empty = exact_quantiles(df.filter("x < 0"), ["x"], [0.5]).collect()
     assert len(empty) == 1 and empty[0]["x__n"] == 0 and empty[0]["x__q0"] is None
+
+
+def test_a_quantile_that_is_a_row_is_that_row(spark):
+    # 64 is the 0.7 quantile of 1 to 91, though 0.7 * 90 is slightly below 63 in floating point.
+    df = spark.range(1, 92).select(F.col("id").cast("double").alias("x"))
+    probs = [i / 10 for i in range(11)]
+    row = exact_quantiles(df, ["x"], probs).first()
+    assert [row[f"x__q{i}"] for i in range(11)] == [1.0 + 9 * i for i in range(11)]

@@ -79,3 +79,12 @@ def test_fields_come_back_as_a_csv_writer_wrote_them(spark):
     df = spark.createDataFrame(lines, "i int, line string")
     got = [r[0] for r in df.orderBy("i").select(split_fields(df.line)).collect()]
     assert got == [[field or None for field in row] for row in rows]
+
+
+def test_a_header_with_an_empty_name(spark):
+    # Made-up files with a saved index column: one is complete, one lacks paid_sum.
+    files = {1: ["," + HEADER, "0,L,1,C,5,5,2023-01-01,1"], 2: ["," + HEADER.replace("paid_sum", '""'), "0,L,1,C,5,5,2023-01-01,1"], 3: [HEADER, "L,1,C,5,5,2023-01-01,1"]}
+    lines = _lines(spark, files)
+    assert [tuple(r) for r in rejected_upload_files(lines).collect()] == [(2, "paid_sum")]
+    scored = score_uploaded_files(lines).select("file_id", "lot_id", "order_method_id").collect()
+    assert sorted(map(tuple, scored)) == [(1, "L", 1), (3, "L", 1)]
