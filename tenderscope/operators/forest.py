@@ -11,8 +11,8 @@
   ``trees * 2^(depth + 1)`` rows whatever N is.
 * Score: the model is broadcast and the features are scored in Arrow batches
   with NumPy, all trees at once; the other columns of a row stay in the JVM.
-  For per-scope forests (one per uploaded file) the features and their scope's
-  model meet in a cogroup, and the scores are joined to the rows.
+  For per-scope forests (one per uploaded file) chunks of the features meet
+  their scope's model in a cogroup, and the scores are joined to the rows.
 
 Scores are ``2 ** (-mean path length / c(m))`` with the usual ``c(n)``
 correction for unsplit leaves.
@@ -37,6 +37,8 @@ from tenderscope.functions.frames import unit_uniform
 EULER_GAMMA = 0.5772156649
 # Number of pandas groups the trees of one scope are grown in.
 FIT_BLOCKS = 16
+# Rows of one scope that a task scores at a time, about.
+CHUNK_ROWS = 100_000
 
 MODEL_FIELDS = [
     T.StructField("tree", T.IntegerType()),
@@ -101,11 +103,14 @@ def _sample_pool(features: DataFrame, scope: Sequence[str], cfg: RiskConfig) ->
     """The rows that trees draw from: at most ``trees * sample`` per scope, chosen at random by hash."""
     pool_size = cfg.forest_trees * cfg.forest_sample
     ranked = features.withColumn("_u", unit_uniform(F.lit(cfg.forest_seed), F.col("row_id")))
+    # Few more rows than the pool needs are left for the sort: twenty standard deviations of their number.
+    wanted = pool_size + 20 * math.sqrt(pool_size)
     if scope:
+        sizes = features.groupBy(*scope).agg(F.count(F.lit(1)).alias("_n"))
+        few = ranked.join(sizes, scope).filter(F.col("_u") * F.col("_n") < wanted)
         w = Window.partitionBy(*scope).orderBy("_u", "row_id")
-        return ranked.withColumn("_q", F.row_number().over(w)).filter(F.col("_q") <= pool_size).drop("_u", "_q")
-    # Few more rows than the pool needs are left for the sort: twenty standard deviations of their number.
-    share = (pool_size + 20 * math.sqrt(pool_size)) / max(1, features.count())
+        return few.withColumn("_q", F.row_number().over(w)).filter(F.col("_q") <= pool_size).drop("_u", "_n", "_q")
+    share = wanted / max(1, features.count())
     return ranked.filter(F.col("_u") < share).orderBy("_u", "row_id").limit(pool_size).drop("_u")
 
 
@@ -221,9 +226,13 @@ def score_forest(
             return ids.assign(**{output: np.zeros(0)})
         return ids.assign(**{output: _scores(rows[columns].to_numpy(dtype=float), *_dense_model(nodes, trees))})
 
-    slim = features.select(*scope, "row_id", *columns)
+    # A large scope is scored in chunks, each with a copy of the scope's model.
+    sizes = features.groupBy(*scope).agg(F.ceil(F.count(F.lit(1)) / CHUNK_ROWS).alias("_chunks"))
+    slim = features.select(*scope, "row_id", *columns).join(sizes, scope)
+    slim = slim.withColumn("_chunk", F.pmod(F.xxhash64("row_id"), F.col("_chunks"))).drop("_chunks")
+    copies = model.join(sizes, scope).withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_chunks") - 1))).drop("_chunks")
     schema = T.StructType([features.schema[c] for c in [*scope, "row_id"]] + [T.StructField(output, T.DoubleType())])
-    scores = slim.groupBy(*scope).cogroup(model.groupBy(*scope)).applyInPandas(score_group, schema)
+    scores = slim.groupBy(*scope, "_chunk").cogroup(copies.groupBy(*scope, "_chunk")).applyInPandas(score_group, schema)
     return features.join(scores, [*scope, "row_id"])
 
 

@@ -23,16 +23,12 @@ MODEL_FEATURES = (
 SCALED_FEATURES = tuple(f"s_{c}" for c in MODEL_FEATURES)
 
 
-def robust_scale(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``s_<feature>`` = (value - median) / IQR for the six model features.
-
-    Nulls count as 0 before scaling; an IQR of 0 counts as 1.  Medians and
-    quartiles are exact and computed per scope.
-    """
+def scaling(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The exact median and IQR of the six model features per scope: what ``robust_scale`` scales by."""
     scope = list(scope)
     filled = df.select(*scope, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in MODEL_FEATURES])
     q = exact_quantiles(filled, MODEL_FEATURES, [0.25, 0.5, 0.75], scope)
-    params = q.select(
+    return q.select(
         *scope,
         *[F.col(quantile_column(c, 1)).alias(f"_med_{c}") for c in MODEL_FEATURES],
         *[
@@ -42,7 +38,15 @@ def robust_scale(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             for c in MODEL_FEATURES
         ],
     )
-    out = attach(df, params, scope)
+
+
+def robust_scale(df: DataFrame, scope: Sequence[str] = (), params: DataFrame | None = None) -> DataFrame:
+    """Add ``s_<feature>`` = (value - median) / IQR for the six model features.
+
+    Nulls count as 0 before scaling; an IQR of 0 counts as 1.  Medians and IQRs
+    are those of each scope, or those in ``params`` if other rows set the scale.
+    """
+    out = attach(df, scaling(df, scope) if params is None else params, list(scope))
     scaled = {
         f"s_{c}": (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - F.col(f"_med_{c}")) / F.col(f"_iqr_{c}")
         for c in MODEL_FEATURES

@@ -26,6 +26,7 @@ from tenderscope.operators.rules import RULE_COLUMNS
 from tenderscope.plans import presets as preset_plans
 from tenderscope.plans import uploads as upload_plans
 from tenderscope.plans.batch import run_analysis
+from tenderscope.plans.price_model import fit_price_model, score_with_model
 from tenderscope.sources import exports
 from tenderscope.sources.tables import (
     CONTRACT_ROWS,
@@ -36,6 +37,8 @@ from tenderscope.sources.tables import (
 )
 from tenderscope.sources.uploads import parse_upload_files as parse_uploads
 from tenderscope.sources.uploads import rejected_upload_files
+from tenderscope.sources.versions import latest_version
+from tenderscope.streaming.prices import freeze_price_statistics, run_price_screening
 from tenderscope.streaming.splitting import run_splitting_stream
 from tenderscope.streaming.validated import run_validated_stream
 
@@ -429,3 +432,24 @@ def splitting_scores_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_splitting_stream(
         spark, table_path(base_dir, CONTRACT_ROWS), f"{folder}/scores", f"{folder}/checkpoint"
     )
+
+
+def _loaded_before(spark: SparkSession, base_dir: str, since: str) -> DataFrame:
+    return valid_contracts(coerce_types(read_contract_rows(spark, base_dir).where(F.col("loaded_at") < F.lit(since).cast("timestamp_ntz"))))
+
+
+def price_screening_stream(spark: SparkSession, base_dir: str, since: str = LATEST_LOAD) -> DataFrame:
+    """Screens of the contracts loaded since a point in time, by statistics frozen from those loaded before."""
+    folder = _stream_folder(spark, "price_screening_stream", f"{base_dir} {since}")
+    statistics = latest_version(spark, f"{folder}/statistics") or freeze_price_statistics(_loaded_before(spark, base_dir, since), f"{folder}/statistics")
+    return run_price_screening(spark, table_path(base_dir, CONTRACT_ROWS), since, statistics, f"{folder}/table", f"{folder}/checkpoint")
+
+
+# Stored models ---------------------------------------------------------------------
+
+def stored_model_screening(spark: SparkSession, base_dir: str, since: str = LATEST_LOAD) -> DataFrame:
+    """Scores of the contracts loaded since a point in time, by a price model fitted once on those loaded before."""
+    folder = _stream_folder(spark, "stored_model_screening", f"{base_dir} {since}")
+    version = latest_version(spark, folder) or fit_price_model(_loaded_before(spark, base_dir, since), folder)
+    new = read_contract_rows(spark, base_dir).where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
+    return score_with_model(spark, version, valid_contracts(coerce_types(new)))

@@ -64,11 +64,16 @@ def _write_run(df: DataFrame, target: str, fmt: str, options: dict[str, str]) ->
     run_id = new_run_id()
     run_dir = f"{target.rstrip('/')}/_runs/{run_id}"
     df.write.format(fmt).options(**options).mode("errorifexists").save(run_dir)
-    marker = df.sparkSession.createDataFrame([(run_id, run_dir)], "run_id string, path string")
-    marker.coalesce(1).write.mode("errorifexists").json(f"{target.rstrip('/')}/_committed/{run_id}")
+    commit_run(df.sparkSession, target, run_id, run_dir)
     return run_dir
 
 
+def commit_run(spark: SparkSession, target: str, run_id: str, run_dir: str) -> None:
+    """Make a run that is written in full the newest one of ``target``."""
+    marker = spark.createDataFrame([(run_id, run_dir)], "run_id string, path string")
+    marker.coalesce(1).write.mode("errorifexists").json(f"{target.rstrip('/')}/_committed/{run_id}")
+
+
 def latest_run(spark: SparkSession, target: str) -> str:
     """The folder of the newest committed run under ``target``."""
     markers = spark.read.schema("run_id string, path string").json(f"{target.rstrip('/')}/_committed/*")

@@ -326,6 +326,19 @@ SELECT customer_bin, provider_bin, burst_start, burst_end, max(contracts) AS con
 FROM bursts JOIN windows USING (row_id) JOIN series USING (row_id)
 GROUP BY customer_bin, provider_bin, burst_start, burst_end"""
 
+PRICE_SCREENING_STREAM_SQL = _with(TYPED_CTE, VALID_CTE) + """, loads AS (
+  SELECT v.*, r.loaded_at >= TIMESTAMP '2024-01-01 00:00:00' AS streamed FROM valid v JOIN contract_rows r USING (row_id)),
+history AS (SELECT * FROM loads WHERE NOT streamed), stats AS (
+  SELECT order_method_id, stddev_samp(contract_sum) AS std, quantile_cont(contract_sum, [0.25, 0.5, 0.75]) AS q
+  FROM history WHERE order_method_id IS NOT NULL GROUP BY order_method_id),
+screened AS (
+  SELECT row_id, contract_sum, CASE WHEN std > 0 THEN least(abs(contract_sum - q[2]) / std / 3, 1.0e0) ELSE 0.0e0 END AS z_score,
+         coalesce(contract_sum > q[3] + 1.5 * (q[3] - q[1]), false) AS above_fence
+  FROM loads LEFT JOIN stats USING (order_method_id) WHERE streamed)
+SELECT row_id, z_score, above_fence, CASE WHEN above_fence THEN greatest(z_score, 0.7e0) ELSE z_score END AS stat_score,
+       coalesce(contract_sum > (SELECT quantile_cont(contract_sum, 0.99) FROM history), false) AS is_extreme
+FROM screened"""
+
 DATE_RANGE_SQL = _with(*_BASE) + "SELECT min(accept_date) AS first_date, max(accept_date) AS last_date FROM valid"
 
 
