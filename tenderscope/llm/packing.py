@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tenderscope.functions.frames import materialize
 
@@ -27,6 +29,9 @@ END_ID = 1
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: The fast tokenizer's splitting rule overflows its stack in very long runs without, or of, white space.
+LONG_RUN = 20_000
+_LONG_SPACE = re.compile(r"\s{%d}" % LONG_RUN)
 
 _PIECES = "doc_id bigint, start bigint, length int, ids binary, doc_tokens bigint"
 
@@ -38,14 +43,30 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def encoder(path: str) -> Callable[[str], list[int]]:
+    """Encodes texts by a file of ranks.
+
+    Texts with very long runs are left to the slower tokenizer that reads the
+    same vocabulary from the ``.json`` file beside it, with equal ids.
+    """
+    fast, steady = load_tokenizer(path), None
+
+    def encode(text: str) -> list[int]:
+        nonlocal steady
+        if len(text) > LONG_RUN and (_LONG_SPACE.search(text) or max(map(len, text.split()), default=0) > LONG_RUN):
+            steady = steady or Tokenizer.from_file(f"{path.removesuffix('.tiktoken')}.json")
+            return steady.encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all") if END_OF_TEXT in text else fast.encode_ordinary(text)
+
+    return encode
+
+
 def _cut(path: str, capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(path)
+        encode = encoder(path)
         for batch in batches:
             for row, text in enumerate(batch["text"].to_pylist()):
-                text = text or ""
-                ids = tokenizer.encode(text, allowed_special="all") if END_OF_TEXT in text else tokenizer.encode_ordinary(text)
-                ids = np.array([*ids, END_ID], dtype="<u4")
+                ids = np.array([*encode(text or ""), END_ID], dtype="<u4")
                 starts = list(range(0, len(ids), capacity))
                 pieces = [ids[i : i + capacity] for i in starts]
                 yield pa.RecordBatch.from_arrays(
@@ -66,7 +87,8 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     the folder that the environment variable ``TOKENIZER_DIR`` names.  Only
     ``doc_id`` and ``text`` are read.  Returns ``doc_id``, ``start`` (tokens
     before the piece), ``length``, ``ids`` (unsigned 32-bit little-endian) and
-    ``doc_tokens``.  A null or empty text is a single end id.
+    ``doc_tokens``.  A null or empty text is a single end id, and an empty
+    table gives no pieces.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(_cut(path, capacity), _PIECES)
