@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from tenderscope.plans import presets as preset_plans
 from tenderscope.plans import uploads as upload_plans
 from tenderscope.plans.batch import run_analysis
 from tenderscope.plans.price_model import fit_price_model, score_with_model
+from tenderscope.plans.profile_store import add_days, last_day, stored_profiles
 from tenderscope.sources import exports
 from tenderscope.sources.tables import (
     CONTRACT_ROWS,
@@ -453,3 +455,22 @@ def stored_model_screening(spark: SparkSession, base_dir: str, since: str = LATE
     version = latest_version(spark, folder) or fit_price_model(_loaded_before(spark, base_dir, since), folder)
     new = read_contract_rows(spark, base_dir).where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
     return score_with_model(spark, version, valid_contracts(coerce_types(new)))
+
+
+def profile_refresh(spark: SparkSession, base_dir: str, since: str = LATEST_LOAD) -> DataFrame:
+    """Profiles of all suppliers, buyers and methods from stored summaries, brought up to date by the days loaded since.
+
+    The first run also stores the days before ``since``; later ones begin with
+    the last day that is stored, which may have been loaded in part.
+    """
+    store = _stream_folder(spark, "profile_refresh", f"{base_dir} {since}")
+    typed = coerce_types(read_contract_rows(spark, base_dir), ["loaded_at"])
+    begin = F.lit(since).cast("timestamp_ntz")
+    try:
+        begin = F.lit(last_day(spark, store)).cast("timestamp_ntz")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        add_days(typed.where(F.col("loaded_at") < begin), store)
+    add_days(typed.where(F.col("loaded_at") >= begin), store)
+    return stored_profiles(spark, store)
