@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from tenderscope.config import DEFAULT_CONFIG, RiskConfig
 from tenderscope.functions.frames import materialize, shared_folder
-from tenderscope.operators import approx, features, profiles, reports, splitting
+from tenderscope.operators import approx, features, profiles, registry, reports, splitting
 from tenderscope.operators.bursts import pair_bursts
 from tenderscope.operators.forest import fit_forest, score_forest
 from tenderscope.operators.ingest import coerce_types, rejected_rows, valid_contracts
 from tenderscope.operators.price import MODEL_FEATURES, SCALED_FEATURES, forest_labels, ml_risk, robust_scale
+from tenderscope.operators.registry import with_organisations
 from tenderscope.operators.risk import risk_level, rounded_scores, rule_table, score_contracts
 from tenderscope.operators.rules import RULE_COLUMNS
 from tenderscope.plans import presets as preset_plans
@@ -31,8 +32,11 @@ from tenderscope.plans.price_model import fit_price_model, score_with_model
 from tenderscope.plans.profile_store import add_days, last_day, stored_profiles
 from tenderscope.sources import exports
 from tenderscope.sources.tables import (
+    BUYER_REGISTRY,
     CONTRACT_ROWS,
+    SUPPLIER_REGISTRY,
     read_contract_rows,
+    read_table,
     read_upload_lines,
     read_weight_presets,
     table_path,
@@ -379,6 +383,22 @@ def high_risk_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.read_csv_run(spark, target, exports.HIGH_RISK_CSV_SCHEMA)
 
 
+def _located(spark: SparkSession, base_dir: str) -> DataFrame:
+    registries = [read_table(spark, base_dir, name) for name in (BUYER_REGISTRY, SUPPLIER_REGISTRY)]
+    return with_organisations(_results(spark, base_dir), *registries)
+
+
+def regional_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return registry.regional_risk_report(_located(spark, base_dir))
+
+
+def regional_case_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the RED contracts of each region apart from the others, and returns them all."""
+    target = output_folder(spark, "regional_case_files")
+    exports.write_case_files(registry.regional_cases(_located(spark, base_dir)), target)
+    return exports.read_csv_run(spark, target, exports.CASE_CSV_SCHEMA).drop("of_region")
+
+
 # Uploaded files ----------------------------------------------------------------------
 
 def parse_upload_files(spark: SparkSession, base_dir: str) -> DataFrame:

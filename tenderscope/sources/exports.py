@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,11 @@ HIGH_RISK_CSV_SCHEMA = (
     "risk_indicators string"
 )
 
+CASE_CSV_SCHEMA = (
+    "row_id bigint, region string, lot_id string, customer_bin string, buyer_name string, provider_bin bigint, supplier_name string, "
+    "contract_sum double, accept_date timestamp_ntz, risk_score double, risk_indicators string"
+)
+
 
 def new_run_id() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
@@ -55,15 +61,21 @@ def write_csv_run(df: DataFrame, target: str, single_file: bool = False) -> str:
     return _write_run(out, target, "csv", CSV_OPTIONS if single_file else {**CSV_OPTIONS, "maxRecordsPerFile": str(FILE_RECORDS)})
 
 
+def write_case_files(cases: DataFrame, target: str) -> str:
+    """Write each region's cases into a folder of their own, in a new run under ``target``; returns the run folder."""
+    # The region stays in the files too: a folder name can't tell a missing region from an empty one.
+    return _write_run(cases.withColumn("of_region", F.col("region")), target, "csv", CSV_OPTIONS, ["of_region"])
+
+
 def write_report_run(report: DataFrame, target: str) -> str:
     """Write the lines of a text report, in order, as one file into a new run under ``target``."""
     return _write_run(report.coalesce(1).sortWithinPartitions("line_no").select("line"), target, "text", {})
 
 
-def _write_run(df: DataFrame, target: str, fmt: str, options: dict[str, str]) -> str:
+def _write_run(df: DataFrame, target: str, fmt: str, options: dict[str, str], folders: Sequence[str] = ()) -> str:
     run_id = new_run_id()
     run_dir = f"{target.rstrip('/')}/_runs/{run_id}"
-    df.write.format(fmt).options(**options).mode("errorifexists").save(run_dir)
+    df.write.format(fmt).options(**options).partitionBy(*folders).mode("errorifexists").save(run_dir)
     commit_run(df.sparkSession, target, run_id, run_dir)
     return run_dir
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 CONTRACT_ROWS = "contract_rows"
 UPLOAD_LINES = "upload_lines"
 WEIGHT_PRESETS = "weight_presets"
+BUYER_REGISTRY = "buyer_registry"
+SUPPLIER_REGISTRY = "supplier_registry"
 
 
 def table_path(base_dir: str, name: str) -> str:
