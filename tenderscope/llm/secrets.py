@@ -1,7 +1,7 @@
 """Secret scans: patterns for credentials, and encoded keys confirmed by their structure.
 
 Random-looking text alone says little, so an encoded candidate is decoded and
-reported only if its bytes are built like a key or a signed token: lengths
+reported only if its bytes are built like a private key or a signed token: lengths
 that nest exactly, a known key header, or a token header that names its
 signature.
 """
@@ -26,8 +26,9 @@ PATTERNS = {
     "hex": (re.compile(r"[0-9a-f]+"), 0, 24),
 }
 _SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-_KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]*KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{40,}|[A-Za-z0-9_-]{40,})={0,2}")
+_KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----\s*((?:[A-Za-z-]+: [^\n]*\n)*)([A-Za-z0-9+/=\s]+)-----END \1-----")
+_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
+_PLAIN_ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 KINDS = (*PATTERNS, "signed_token", "key_block", "encoded_key")
 
@@ -61,22 +62,41 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
     return out
 
 
-def is_key(data: bytes) -> bool:
-    """Whether bytes are built like a private or public key."""
+def is_private_key(data: bytes) -> bool:
+    """Whether bytes are built like a private key, protected by a password or not.
+
+    Public keys and signatures have similar parts but give nothing away.
+    """
     if data.startswith(b"openssh-key-v1\x00"):
         return True
-    if len(data) > 4 and data[4:].startswith((b"ssh-", b"ecdsa-")):
-        return int.from_bytes(data[:4], "big") < 64
     outer = _elements(data) if data[:1] == b"\x30" else None
-    if not outer or len(outer) != 1:
-        return False
-    inner = _elements(outer[0][1])
-    # A version or a modulus first, or the name of the algorithm; 2: integer, 48: sequence, 6: name.
+    inner = _elements(outer[0][1]) if outer and len(outer) == 1 else None
     if not inner or len(inner) < 2:
         return False
-    if inner[0][0] == 0x02:
-        return all(tag in (0x02, 0x03, 0x04, 0x30, 0xA0, 0xA1) for tag, _ in inner)
-    return inner[0][0] == 0x30 and (_elements(inner[0][1]) or [(0, b"")])[0][0] == 0x06 and inner[1][0] == 0x03
+    tags = [tag for tag, _ in inner]
+    named = lambda part: part[0] == 0x30 and (_elements(part[1]) or [(0, b"")])[0][0] == 0x06
+    if tags[0] == 0x02 and len(inner[0][1]) == 1:
+        # After the version: the key in a string, the algorithm's name and the key, or the many numbers of the key.
+        return tags[1] == 0x04 or (named(inner[1]) and tags[2:3] == [0x04]) or (len(tags) >= 6 and set(tags[:6]) == {0x02})
+    # The cipher's name and the key under it.
+    return named(inner[0]) and tags[1:] == [0x04]
+
+
+def _is_key_block(headers: str, body: str) -> bool:
+    data = _decode(body)
+    # Under the older protection the whole key is cipher text, in blocks of eight bytes.
+    return is_private_key(data) or ("ENCRYPTED" in headers and len(data) >= 32 and len(data) % 8 == 0)
+
+
+def _encoded_keys(text: str) -> set[tuple[int, int]]:
+    found = {m.span() for m in _HEX_KEY.finditer(text) if is_private_key(bytes.fromhex(m[0]))}
+    for run in _ENCODED.finditer(text):
+        if is_private_key(_decode(run[0])):
+            found.add(run.span())
+        else:
+            # A key of the usual alphabet may be joined to other words by a hyphen or underscore.
+            found |= {m.span() for m in _PLAIN_ENCODED.finditer(text, *run.span()) if is_private_key(_decode(m[0]))}
+    return found
 
 
 def _is_signed_token(text: str) -> bool:
@@ -93,9 +113,8 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
         (m.start(), kind, m.end()) for kind, (pattern, group, least) in PATTERNS.items() for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least
     ]
     spans += [(m.start(), "signed_token", m.end()) for m in _SIGNED_TOKEN.finditer(text) if _is_signed_token(m[0])]
-    spans += [(m.start(), "key_block", m.end()) for m in _KEY_BLOCK.finditer(text) if is_key(_decode(m[2]))]
-    encoded = {m.span() for m in _ENCODED.finditer(text) if is_key(_decode(m[0]))} | {m.span() for m in _HEX_KEY.finditer(text) if is_key(bytes.fromhex(m[0]))}
-    spans += [(a, "encoded_key", b) for a, b in encoded]
+    spans += [(m.start(), "key_block", m.end()) for m in _KEY_BLOCK.finditer(text) if _is_key_block(m[2], m[3])]
+    spans += [(a, "encoded_key", b) for a, b in _encoded_keys(text)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[1])))
 
 

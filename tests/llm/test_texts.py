@@ -69,7 +69,7 @@ def test_secrets(spark):
     # All of these are made up for the test.
     token = ".".join(base64.urlsafe_b64encode(x).decode().rstrip("=") for x in (b'{"alg":"HS256"}', b'{"sub":"1"}', b"0123456789"))
     integer = lambda n: b"\x02" + bytes([n]) + bytes(range(1, n + 1))
-    body = integer(1) + integer(60) + integer(40)
+    body = integer(1) + b"\x04\x50" + bytes(range(80))
     key = base64.b64encode(b"\x30" + bytes([len(body)]) + body).decode()
     text = f'é "Password": "abcdef" secret=token:abcdef12 AKIA{"Z" * 16} AKIAX {"0a" * 12} {token} {key} {"QUJD" * 20}'
     kinds = [k for _, k, _ in find_spans(text)]
