@@ -2,67 +2,35 @@
 
 A benchmark window is a set of short shingles, and a document holds the window
 only if it holds all of them.  So it is enough to look for one, and the rarest
-in the corpus brings the fewest candidates.  Its place in the window says
-where the window would have to lie in the document; what fits there is then
-compared word by word.  The benchmark is taken in blocks of bounded size, each
-of which is sent to every task and held against all documents.
+in the corpus brings the fewest candidates.  Documents and windows are joined
+on it.  Its place in the window says where the window would have to lie in the
+document; what stands there is then compared word by word.
+
+The corpus is read twice, to count shingles and to look for the rarest ones,
+however large the benchmark is.  Filters of a fixed size keep most shingles
+that no window has out of the joins.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderscope.functions.frames import materialize
+from tenderscope.llm.phrases import keyed
 from tenderscope.llm.words import NON_WORD, Words, text_slices
 
 WINDOW = 10
 SHINGLE = 3
-#: Benchmark windows that one block holds at most.
-BLOCK_WINDOWS = 100_000
-
-_TO_SPACE = bytes(32 if b in NON_WORD else b for b in range(256))
-_RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_HITS = "doc_id bigint, text_key bigint, n_words bigint, ranges array<struct<start: bigint, end: bigint>>, items array<string>"
-
-
-class Block:
-    """Windows of benchmark items, to be looked up by one shingle each."""
-
-    def __init__(self, rows: list[tuple[str | None, str]], window: int):
-        items: dict[tuple[bytes, ...], set] = defaultdict(set)
-        for item, text in rows:
-            words = [w for w in text.encode().translate(_TO_SPACE).lower().split(b" ") if w]
-            for i in range(max(1, len(words) - window + 1) if words else 0):
-                items[tuple(words[i : i + window])].add(item)
-        self.windows = list(items)
-        self.items = [sorted(x for x in items[w] if x is not None) for w in self.windows]
-        texts = [b" ".join(w) for w in self.windows]
-        offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
-        words = Words(np.frombuffer(b"".join(texts), np.uint8), offsets)
-        self.length = np.diff(words.first)
-        self.print = words.between(words.first[:-1], words.first[1:])
-        #: Per shingle length: shingle, window, and place in the window.
-        self.shingles = {}
-        for size in sorted({min(SHINGLE, n) for n in self.length.tolist()}):
-            own = np.flatnonzero(np.minimum(self.length, SHINGLE) == size)
-            each = np.repeat(own, self.length[own] - size + 1)
-            place = np.concatenate([np.arange(n - size + 1) for n in self.length[own].tolist()])
-            self.shingles[size] = (words.runs(size)[words.first[each] + place], each, place)
-
-    def keep_rarest(self, counts: dict[int, int]) -> None:
-        """Keep for each window the shingle that the corpus has least often."""
-        for size, (value, window, place) in self.shingles.items():
-            seen = np.array([counts.get(int(v), 0) for v in value.view(np.int64)])
-            order = np.lexsort((place, seen, window))
-            first = order[np.unique(window[order], return_index=True)[1]]
-            first = first[np.argsort(value[first], kind="stable")]
-            self.shingles[size] = (value[first], window[first], place[first])
+#: Rows that a task hands on at a time.
+CHUNK = 10_000
+
+_WINDOWS = "item string, phrase string, shingles array<bigint>, size int"
+_PLACES = "doc_id bigint, text_key bigint, n_words bigint, shingle bigint, place bigint, before int, context string"
 
 
 def _words(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
@@ -70,82 +38,113 @@ def _words(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
         yield row, end, Words(data, offsets, NON_WORD, lower=True)
 
 
-def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Where ``values`` are among the few ``known``: a small table of bits sorts out most."""
-    table = np.zeros(1 << 22, dtype=bool)
-    table[known >> np.uint64(42)] = True
-    maybe = np.flatnonzero(table[values >> np.uint64(42)])
-    return maybe[np.isin(values[maybe], known)]
+def _phrase(words: Words, start: int, end: int) -> bytes:
+    """Words joined by one space."""
+    return b" ".join(words.data[a:b].tobytes() for a, b in zip(words.starts[start:end].tolist(), words.ends[start:end].tolist()))
+
+
+def _strings(values: list[bytes]) -> pa.Array:
+    return pa.array(values, pa.binary()).cast(pa.string())
+
 
+def _cut(window: int):
+    """Cut benchmark items into windows with their shingles; an item of fewer words is one window."""
 
-def _count(shared):
-    """Count how often the texts have the block's shingles."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, words in _words(batch["text"]):
+                for i, (first, last) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist()), row):
+                    length = min(window, last - first)
+                    size = min(SHINGLE, length)
+                    shingles = words.runs(size).view(np.int64) if size else None
+                    starts = range(first, last - length + 1) if size else range(0)
+                    for at in range(0, len(starts), CHUNK):
+                        part = starts[at : at + CHUNK]
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                pa.array([batch["item"][i].as_py()] * len(part), pa.string()), _strings([_phrase(words, s, s + length) for s in part]),
+                                pa.array([shingles[s : s + length - size + 1] for s in part], pa.list_(pa.int64())), pa.array([size] * len(part), pa.int32()),
+                            ],
+                            ["item", "phrase", "shingles", "size"],
+                        )
+
+    return cut
+
+
+def _filters(shingles: DataFrame) -> dict[int, np.ndarray]:
+    """Per shingle length, 2^26 bits that tell which values of a shingle's first 26 bits occur."""
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(shingle, 38) & 63 as int))")
+    filled = shingles.groupBy("size", F.shiftrightunsigned("shingle", 44).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    size, at, bits = (filled[c].to_numpy() for c in ("size", "at", "bits"))
+    out = {}
+    for n in np.unique(size).tolist():
+        out[n] = np.zeros(1 << 20, dtype=np.int64)
+        out[n][at[size == n]] = bits[size == n]
+    return out
+
+
+def _passing(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Where ``values`` pass a filter."""
+    return np.flatnonzero(bits[values >> np.uint64(44)].view(np.uint64) >> (values >> np.uint64(38) & np.uint64(63)) & np.uint64(1))
+
+
+def _count(filters):
+    """Count how often the texts have the shingles that pass."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, int] = defaultdict(int)
         for batch in batches:
             for _, _, words in _words(batch["text"]):
-                for size, (known, _, _) in shared.value.shingles.items():
+                for size, bits in filters.value.items():
                     values = words.runs(size)
-                    for v, n in zip(*np.unique(values[_among(values, known)].view(np.int64), return_counts=True)):
-                        total[int(v)] += int(n)
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(list(total.values()), pa.int64())], ["shingle", "n"])
+                    found, n = np.unique(values[_passing(values, bits)].view(np.int64), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["shingle", "n"])
 
     return count
 
 
-def _search(shared):
-    """Find the windows of a block in the texts."""
-
-    def find(words: Words, block: Block) -> Iterator[tuple[int, int, int]]:
-        for size, (known, window, place) in block.shingles.items():
-            values = words.runs(size)
-            at = _among(values, known)
-            low, high = np.searchsorted(known, values[at]), np.searchsorted(known, values[at], side="right")
-            each = np.repeat(low, high - low) + np.arange((high - low).sum()) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-            start, which = np.repeat(at, high - low) - place[each], window[each]
-            end = start + block.length[which]
-            fits = (start >= 0) & (end <= len(words.starts))
-            start, end, which = start[fits], end[fits], which[fits]
-            row = np.searchsorted(words.first, start, side="right") - 1
-            fits = end <= words.first[row + 1]
-            start, end, which, row = start[fits], end[fits], which[fits], row[fits]
-            fits = words.between(start, end) == block.print[which]
-            for s, e, w, r in zip(start[fits].tolist(), end[fits].tolist(), which[fits].tolist(), row[fits].tolist()):
-                if all(words.data[a:b].tobytes() == x for a, b, x in zip(words.starts[s:e], words.ends[s:e], block.windows[w])):
-                    yield r, s, w
+def _search(filters, window: int):
+    """The places of shingles that pass, with the words around them, after a row with each text's number of words."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = shared.value
+        names = ["doc_id", "text_key", "n_words", "shingle", "place", "before", "context"]
         for batch in batches:
             for row, end, words in _words(batch["text"]):
-                ranges: list[list] = [[] for _ in range(end - row)]
-                items: list[set] = [set() for _ in range(end - row)]
-                for r, start, w in find(words, block):
-                    start -= int(words.first[r])
-                    ranges[r].append({"start": start, "end": start + int(block.length[w])})
-                    items[r].update(block.items[w])
                 part = batch.slice(row, end - row)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], part["text_key"], pa.array(np.diff(words.first)), pa.array(ranges, _RANGES), pa.array([list(x) for x in items], pa.list_(pa.string()))],
-                    ["doc_id", "text_key", "n_words", "ranges", "items"],
-                )
+                nothing = [pa.nulls(end - row, t) for t in (pa.int64(), pa.int64(), pa.int32(), pa.string())]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_key"], pa.array(np.diff(words.first)), *nothing], names)
+                for size, bits in filters.value.items():
+                    values = words.runs(size)
+                    places = _passing(values, bits)
+                    owner = np.searchsorted(words.first, places, side="right") - 1
+                    inside = places + size <= words.first[owner + 1]
+                    places, owner = places[inside], owner[inside]
+                    # A shingle of fewer words is a whole item.
+                    around = window - size if size == SHINGLE else 0
+                    low, high = np.maximum(places - around, words.first[owner]), np.minimum(places + size + around, words.first[owner + 1])
+                    for at in range(0, len(places), CHUNK):
+                        own = slice(at, at + CHUNK)
+                        who = pa.array(owner[own])
+                        context = [_phrase(words, a, b) for a, b in zip(low[own].tolist(), high[own].tolist())]
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                part["doc_id"].take(who), part["text_key"].take(who), pa.nulls(len(who), pa.int64()), pa.array(values[places[own]].view(np.int64)),
+                                pa.array(places[own] - words.first[owner[own]]), pa.array((places - low)[own].astype(np.int32)), _strings(context),
+                            ],
+                            names,
+                        )
 
     return search
 
 
-def _blocks(benchmark: DataFrame, window: int, block_windows: int) -> Iterator[Block]:
-    rows, size = [], 0
-    for item, text in benchmark.selectExpr("cast(item_id as string)", "text").where("text is not null").toLocalIterator():
-        rows.append((item, text))
-        size += 1 + len(text) // 2
-        if size >= block_windows:
-            yield Block(rows, window)
-            rows, size = [], 0
-    yield Block(rows, window)
+def _rarest(windows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each different window with its items and the shingle that the corpus has least often; without those that lack one there."""
+    each = windows.select("phrase", "size", F.posexplode("shingles").alias("skipped", "shingle")).distinct().join(counts, "shingle", "left")
+    first = each.groupBy("phrase", "size").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "skipped", "shingle")).alias("rarest")).where("rarest.n > 0")
+    items = windows.groupBy("phrase").agg(F.collect_set("item").alias("items"))
+    return first.join(items, "phrase").select("phrase", "size", "rarest.skipped", "rarest.shingle", "items")
 
 
-def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
+def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Find what documents have in common with benchmark items: ``window`` words in a row, or a whole shorter item.
 
     Case (of ASCII letters) and punctuation don't matter.  Of ``docs`` only
@@ -154,19 +153,29 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     ``doc_id``, ``text_key`` (the text's ``xxhash64``), ``n_words``,
     ``n_hit`` (words inside any window) and ``items`` (the distinct ids of the
     windows' items as strings, sorted).  Null and empty texts on either side
-    match nothing; an item without an id counts for ``n_hit`` only.
+    match nothing; an item without an id counts for ``n_hit`` only.  Without
+    documents there are no rows, and without items no hits.  A very long text
+    is handled by one task, whose memory grows with its length.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    sc = docs.sparkSession.sparkContext
-    found = []
-    for block in _blocks(benchmark, window, block_windows):
-        # At most the block's own shingles come back.
-        counts = texts.select("text").mapInArrow(_count(sc.broadcast(block)), "shingle bigint, n bigint").groupBy("shingle").sum("n").collect()
-        block.keep_rarest(dict(map(tuple, counts)))
-        found.append(texts.mapInArrow(_search(sc.broadcast(block)), _HITS))
-    merged = reduce(DataFrame.unionByName, found).groupBy("doc_id", "text_key").agg(
-        F.first("n_words").alias("n_words"), F.flatten(F.collect_set("ranges")).alias("ranges"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
+    texts, sc = keyed(docs), docs.sparkSession.sparkContext
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text is not null")
+    windows = materialize(items.mapInArrow(_cut(window), _WINDOWS))
+    known = sc.broadcast(_filters(windows.select("size", F.explode("shingles").alias("shingle"))))
+    counts = texts.select("text").mapInArrow(_count(known), "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    rarest = materialize(_rarest(windows, counts))
+    places = materialize(texts.mapInArrow(_search(sc.broadcast(_filters(rarest)), window), _PLACES))
+    length = F.size(F.split("phrase", " "))
+    there = F.array_join(F.slice(F.split("context", " "), F.greatest(F.col("before") - F.col("skipped") + 1, F.lit(1)), length), " ")
+    start = F.col("place") - F.col("skipped")
+    hits = places.join(rarest, "shingle").where((F.col("before") >= F.col("skipped")) & (there == F.col("phrase"))).select(
+        "doc_id", "text_key", F.lit(None).cast("bigint").alias("n_words"), F.struct(start.alias("start"), (start + length).alias("end")).alias("range"), "items"
+    )
+    counted = places.where("shingle is null").select(
+        "doc_id", "text_key", "n_words", F.lit(None).cast("struct<start: bigint, end: bigint>").alias("range"), F.lit(None).cast("array<string>").alias("items")
+    )
+    merged = counted.unionByName(hits).groupBy("doc_id", "text_key").agg(
+        F.max("n_words").alias("n_words"), F.array_sort(F.collect_set("range")).alias("ranges"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
     )
-    covered = """aggregate(array_sort(ranges), struct(0L as total, 0L as done), (x, r) ->
+    covered = """aggregate(ranges, struct(0L as total, 0L as done), (x, r) ->
         struct(x.total + greatest(r.end - greatest(r.start, x.done), 0) as total, greatest(r.end, x.done) as done), x -> x.total)"""
     return merged.select("doc_id", "text_key", "n_words", F.expr(covered).alias("n_hit"), "items")

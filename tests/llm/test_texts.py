@@ -99,8 +99,7 @@ def hits_by_hand(texts, items, window):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("block_windows", [100_000, 5])
-def test_benchmark_text(spark, block_windows):
+def test_benchmark_text(spark):
     rng = random.Random(3)
     items = [(i, prose(rng, n)) for i, n in enumerate([40, 12, 10, 6, 2, 1, 30])] + [(None, prose(rng, 15)), (20, None), (21, ""), (11, "a a a"), (11, "x y z w")]
     texts = [(i, prose(rng, rng.randrange(80))) for i in range(30)] + [(90, None), (91, ""), (92, "...")]
@@ -108,9 +107,19 @@ def test_benchmark_text(spark, block_windows):
         cut = (item or "").split()[rng.randrange(3) :]
         texts.append((40 + i, prose(rng, 9) + " " + ", ".join(cut).upper().replace("É", "é") + "! " + prose(rng, 5)))
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    got = find_benchmark_text(documents(spark, texts), benchmark, 10, block_windows).collect()
+    got = find_benchmark_text(documents(spark, texts), benchmark).collect()
     assert sorted(((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in got), key=str) == hits_by_hand(texts, items, 10)
     assert {r.n_hit for r in find_benchmark_text(documents(spark, texts), benchmark.limit(0)).collect()} == {0}
+    assert find_benchmark_text(documents(spark, []), benchmark).collect() == []
+
+
+def test_large_benchmark(spark):
+    rng = random.Random(13)
+    items = [(i, prose(rng, 2500)) for i in range(200)]
+    texts = [(i, prose(rng, 60) + " " + " ".join(items[i][1].split()[-17 - i :]) + " " + prose(rng, 5)) for i in range(0, 200, 9)] + [(500, prose(rng, 3000))]
+    texts.append((501, " ".join(items[7][1].split()[100:109] + items[8][1].split()[100:109])))
+    got = find_benchmark_text(documents(spark, texts), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.n_hit, r["items"]) for r in got) == [(i, 17 + i, [str(i)]) for i in range(0, 200, 9)] + [(500, 0, []), (501, 0, [])]
 
 
 def test_licenses(spark):
