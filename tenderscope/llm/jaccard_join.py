@@ -11,6 +11,12 @@ can have many.  Each is compared with one leader, the set that has most in
 common with the others.  Where two sets are similar but not both to their
 leader, they differ from it in the same elements, so a prefix-filtered join on
 these differences finds the pair.
+
+That join doesn't pair sets either, for two clusters of near copies can have
+the same leader.  Each set has a home, the leader that most of its cluster are
+similar to, and homes are joined.  Only where two homes are so near that some
+of their sets can be similar, the outer sets of one are compared with the
+other home, and then with the sets around it that differ in the same elements.
 """
 
 from __future__ import annotations
@@ -140,6 +146,66 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    schema = "doc_id bigint, leader bigint, similar boolean, size bigint, differ bigint, prefix array<bigint>"
+    return materialize(_with_sets(pairs, sets).mapInArrow(_compare(percent), schema))
+
+
+def _members(compared: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The cluster and the home of each set that was compared, and how far it is ``away`` from home."""
+    links = compared.where("similar")
+    followed = links.join(links.groupBy("leader").agg(F.count("*").alias("n")), "leader")
+    homes = followed.groupBy("doc_id").agg(F.max(F.struct("n", "leader", "differ")).alias("top"))
+    return materialize(
+        compared.groupBy("doc_id").agg(F.first("size").alias("size")).join(homes, "doc_id", "left").join(clusters.withColumnRenamed("a", "doc_id"), "doc_id", "left")
+        .select("doc_id", "size", F.coalesce("top.leader", "doc_id").alias("home"), F.coalesce("top.differ", F.lit(0)).alias("away"), F.coalesce("component", "doc_id").alias("cluster"))
+    )
+
+
+def _near_homes(compared: DataFrame, members: DataFrame, homes: DataFrame, percent: int) -> DataFrame:
+    """Homes of different clusters whose sets differ from a common leader in the same elements; the larger one leads."""
+    each = compared.join(members.select("doc_id", "home", "cluster"), "doc_id").select("leader", "home", "cluster", "size", "differ", F.posexplode("prefix").alias("place", "element"))
+    spread = each.groupBy("leader", "element", "home").agg(
+        F.first("cluster").alias("cluster"), F.max("size").alias("size"), F.min("place").alias("place"),
+        F.min(F.col("differ") - F.col("place")).alias("low"), F.max(F.col("differ") - F.col("place")).alias("high"),
+    ).join(homes.select("home", "n"), "home")
+    x, y = spread.alias("x"), spread.alias("y")
+    # What comes before the common element differs, and so does what one has left more than the other.
+    least = F.expr("x.place + y.place + greatest(x.low - y.high, y.low - x.high, 0)")
+    return x.join(
+        y,
+        (F.col("x.leader") == F.col("y.leader")) & (F.col("x.element") == F.col("y.element")) & (F.col("x.cluster") != F.col("y.cluster"))
+        & F.expr("x.n < y.n or x.n = y.n and x.home < y.home") & (least <= F.expr(_allowed("x.size", "y.size", percent))),
+    ).select(F.col("x.home").alias("doc_id"), F.col("y.home").alias("leader")).distinct()
+
+
+def _allowed(a: str, b: str, percent: int) -> str:
+    """SQL for ``differences``."""
+    return f"({a} + {b}) * {100 - percent} div {100 + percent}"
+
+
+def _outer_sets(near: DataFrame, members: DataFrame, homes: DataFrame, percent: int) -> DataFrame:
+    """Sets that can be similar to one of another home, as far as their distances from home tell."""
+    own, other = homes.select(F.col("home").alias("doc_id"), "most"), homes.select(F.col("home").alias("leader"), F.col("most").alias("other_most"), "radius")
+    gaps = near.where("not similar").join(own, "doc_id").join(other, "leader").select(
+        F.col("doc_id").alias("home"), "leader", (F.col("differ") - F.expr(_allowed("most", "other_most", percent)) - F.col("radius")).alias("gap")
+    )
+    return members.join(gaps, "home").where("away >= gap").select("doc_id", "leader")
+
+
+def _inner_pairs(outer: DataFrame, compared: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Outer sets with the sets of another home that differ from it in the same elements, where nothing links the homes yet."""
+    outer = outer.join(members.select("doc_id", "home"), "doc_id")
+    apart = outer.groupBy("home", "leader").agg(F.max("similar").alias("linked")).where("not linked").select("home", "leader")
+    outer = outer.join(apart, ["home", "leader"], "left_semi")
+    around = compared.where("similar").join(outer.select("leader").distinct(), "leader", "left_semi").join(members.select("doc_id", F.col("home").alias("leader")), ["doc_id", "leader"], "left_semi")
+    x, y = (d.select("leader", "doc_id", "size", "differ", F.posexplode("prefix").alias("place", "element")).alias(name) for d, name in ((outer, "x"), (around, "y")))
+    least = F.expr("x.place + y.place + abs(x.differ - x.place - y.differ + y.place)")
+    return x.join(
+        y, (F.col("x.leader") == F.col("y.leader")) & (F.col("x.element") == F.col("y.element")) & (least <= F.expr(_allowed("x.size", "y.size", percent)))
+    ).select(F.col("x.doc_id").alias("doc_id"), F.col("y.doc_id").alias("leader")).distinct()
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links between different sets, enough to connect all that are connected by similar pairs."""
     signed = sets.select("doc_id", F.explode("signatures").alias("signature"))
@@ -148,20 +214,15 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     standing = shared.groupBy("doc_id").agg(F.sum("n").alias("standing"))
     leaders = shared.join(standing, "doc_id").groupBy("signature").agg(F.max(F.struct("standing", "doc_id")).alias("top"))
     pairs = shared.join(leaders, "signature").select("doc_id", F.col("top.doc_id").alias("leader")).where("doc_id <> leader").distinct()
-    schema = "doc_id bigint, leader bigint, similar boolean, size bigint, differ bigint, prefix array<bigint>"
-    compared = materialize(_with_sets(pairs, sets).mapInArrow(_compare(percent), schema))
-    each = compared.select("leader", "doc_id", "similar", "size", "differ", F.posexplode("prefix").alias("place", "element"))
-    x, y = each.where("not similar").alias("x"), each.alias("y")
-    # As many differences can they have in common from here on.
-    in_common = F.expr("least(x.differ - x.place, y.differ - y.place)")
-    allowed = F.expr(f"(x.size + y.size) * {100 - percent} div {100 + percent}")
-    found = x.join(
-        y,
-        (F.col("x.leader") == F.col("y.leader")) & (F.col("x.element") == F.col("y.element")) & (F.col("x.doc_id") != F.col("y.doc_id"))
-        & (F.col("y.similar") | (F.col("x.doc_id") < F.col("y.doc_id"))) & (F.col("x.differ") + F.col("y.differ") - 2 * in_common <= allowed),
-    ).select(F.col("x.doc_id").alias("doc_id"), F.col("y.doc_id").alias("leader")).distinct()
-    more = _with_sets(found, sets).mapInArrow(_compare(percent), schema)
-    return compared.where("similar").unionByName(more.where("similar")).select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
+    compared = _compared(pairs, sets, percent)
+    clusters = connected_components(compared.where("similar").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
+    members = _members(compared, clusters)
+    homes = members.groupBy("home").agg(F.count("*").alias("n"), F.max("away").alias("radius"), F.max("size").alias("most"))
+    near = _compared(_near_homes(compared, members, homes, percent), sets, percent)
+    outer = _compared(_outer_sets(near, members, homes, percent), sets, percent)
+    inner = _compared(_inner_pairs(outer, compared, members, percent), sets, percent)
+    found = near.unionByName(outer).unionByName(inner).where("similar").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
+    return clusters.withColumnRenamed("component", "b").unionByName(found)
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from tenderscope.llm import jaccard_join
 from tenderscope.llm.components import connected_components
 from tenderscope.llm.jaccard_join import signatures, similar_documents
 
@@ -49,6 +50,35 @@ def test_matches_all_pairs(spark):
     assert sorted(map(tuple, similar_documents(docs).collect())) == by_hand(rows)
 
 
+def test_comparisons_grow_with_copies(spark, monkeypatch):
+    """Clusters that share half of their text have leaders in common, but their sets aren't paired."""
+    compared = jaccard_join._compared
+
+    def pairs(copies):
+        rng = random.Random(copies)
+        word = lambda: rng.choice("abcdefghijklmnopqrstuvwxyz") + str(rng.randrange(400))
+        half, rows, counts = [word() for _ in range(24)], [], []
+        for cluster in range(3):
+            base = half + [word() for _ in range(24)]
+            for _ in range(copies):
+                text = list(base)
+                text[rng.choice([0, 1, -1, -2])] = word()
+                rows.append((len(rows), " ".join(text), None))
+
+        def count(*args):
+            out = compared(*args)
+            counts.append(out.count())
+            return out
+
+        monkeypatch.setattr(jaccard_join, "_compared", count)
+        groups = {(r.doc_id // copies, r.component_id) for r in similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+        assert groups == {(0, 0), (1, copies), (2, 2 * copies)}
+        return sum(counts)
+
+    few, many = pairs(60), pairs(240)
+    assert many < 6 * few, (few, many)
+
+
 def test_odd_rows(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(None, "a b c d e f", None), (3, "a b c d e f", None), (3, "a b c d e f", None), (2, "a b c d e f", None), (3, "x", None)]
