@@ -38,7 +38,7 @@ def screen_prices(valid: DataFrame, statistics: str, cfg: RiskConfig = DEFAULT_C
 
 
 def run_price_screening(
-    spark: SparkSession, source: str, since: str, statistics: str, table: str, checkpoint: str, files_per_batch: int = 1, cfg: RiskConfig = DEFAULT_CONFIG
+    spark: SparkSession, source: str, since: str, statistics: str, table: str, checkpoint: str, files_per_batch: int | None = None, cfg: RiskConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Append the screens of all rows of ``source`` loaded at ``since`` or later to ``table``, and return it.
 
