@@ -3,7 +3,7 @@
 Repetitive text compresses far better than prose, random characters far worse.
 The usual ratio falls with length, so each length has its own band.  Fixed
 chunks find long texts of which only a part is prose.  What is usual depends on
-the corpus, so the bands are measured on a sample of its good texts.
+the corpus, so the bands are measured on all of its texts that are known as good.
 """
 
 from __future__ import annotations
@@ -16,14 +16,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderscope.functions.frames import materialize
+from tenderscope.functions.quantiles import exact_quantiles, quantile_column
 from tenderscope.llm.words import SPACES, Words, text_slices
 
-#: From so many bytes on: the lowest and highest ratio of compressed to plain size in any prose.  They stand in where no sample tells more.
+#: From so many bytes on: the lowest and highest ratio of compressed to plain size in any prose.  They stand in where too few good texts tell more.
 BANDS = ((0, 0.0, 9.0), (100, 0.40, 1.3), (200, 0.35, 1.0), (400, 0.32, 0.9), (800, 0.28, 0.8), (3200, 0.22, 0.8), (12800, 0.16, 0.8))
 #: Where the lengths begin that get a measured band each.
 STEPS = (50, 100, 200, 300, 400, 565, 800, 1131, 1600, 2262, 3200, 4525, 6400, 9050, 12800)
-#: Good texts that the bands are measured on, and how many a length needs for a band of its own.
-SAMPLE_TEXTS = 2_000
+#: How many good texts a length needs for a band of its own.
 LEAST_TEXTS = 20
 #: Measured bands leave out one text in a hundred at either end, and are then widened by this share on both sides.
 MARGIN = 0.25
@@ -109,23 +110,25 @@ def _judge(bands: tuple, chunk_bytes: int, chunk_share: float, chunk_band: tuple
     return judge
 
 
-def usual_bands(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS, chunk_bytes: int = CHUNK_BYTES) -> tuple[tuple, tuple[float, float] | None]:
+def usual_bands(docs: DataFrame, labels: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[tuple, tuple[float, float] | None]:
     """Measure how well good texts compress: the bands by length, and the band for chunks.
 
-    ``labels`` needs ``doc_id`` and ``quality`` (1: good).  The sample is the
-    ``sample`` good ids with the lowest hashes, so it is the same in each run;
-    texts that the counts reject are left out.  Lengths with too few texts, and
-    texts longer than any in the sample, keep the band for any prose, and so do
+    ``labels`` needs ``doc_id`` and ``quality`` (1: good).  All good texts are
+    measured but those that the counts reject.  Lengths with too few texts, and
+    texts longer than any good one, keep the band for any prose, and so do
     chunks (``None``) if there are too few.
     """
-    good = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id")).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    # The sample's size is fixed, so it can be sent to every task.
-    texts = docs.selectExpr("cast(doc_id as bigint) doc_id", "text").join(F.broadcast(good), "doc_id", "left_semi")
-    measured = texts.mapInArrow(_judge(BANDS, chunk_bytes, CHUNK_SHARE, with_measures=True), f"{_RESULT}, {_MEASURES}").where("not base_failed")
+    good = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"))
+    measured = docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(_judge(BANDS, chunk_bytes, CHUNK_SHARE, with_measures=True), f"{_RESULT}, {_MEASURES}")
+    # Joined after measuring, so that no text is shuffled.
+    measured = measured.where("not base_failed").select("doc_id", "n_bytes", "ratio", "chunk_ratios").join(good, "doc_id", "left_semi")
     # Chunks are a length of their own, -1.
     each = measured.select(F.explode(F.expr("concat(array(struct(n_bytes as size, ratio)), transform(chunk_ratios, r -> struct(-1L as size, r as ratio)))")).alias("x")).select("x.*")
     step = F.when(F.col("size") < 0, -1).otherwise(F.array_max(F.filter(F.array(*map(F.lit, (0, *STEPS))), lambda s: s <= F.col("size"))))
-    rows = each.groupBy(step.alias("step")).agg(F.count("*").alias("n"), F.expr("percentile(ratio, array(0.01, 0.99))").alias("ends"), F.max("size").alias("longest")).collect()
+    each = materialize(each.select(step.alias("step"), "size", "ratio"))
+    ends = exact_quantiles(each, ["ratio"], [0.01, 0.99], ["step"])
+    longest = each.groupBy("step").agg(F.max("size").alias("longest"))
+    rows = ends.join(longest, "step").select("step", F.col("ratio__n").alias("n"), F.array(*[quantile_column("ratio", i) for i in (0, 1)]).alias("ends"), "longest").collect()
     found = {}
     for r in rows:
         if r.n >= LEAST_TEXTS:

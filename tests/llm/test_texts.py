@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -204,3 +205,17 @@ def test_packing(spark, capacity):
     assert len(sequences) <= total / capacity * 1.02 + 1
     assert sorted(sequences) == list(range(len(sequences)))
     assert pack(token_pieces(documents(spark, []))).count() == 0
+
+
+def test_quality_bands_are_measured_on_every_good_text(spark):
+    # Made-up texts: many of common words, then many of rare ones.
+    rng = random.Random(5)
+    texts = [prose(rng, 20) for _ in range(1500)] + [" ".join(f"{rng.randrange(10**6):06d}" for _ in range(12)) for _ in range(1500)]
+    docs = documents(spark, enumerate(texts))
+    bands, _ = usual_bands(docs, docs.selectExpr("doc_id", "1 quality"))
+    judged = {r.doc_id: r for r in judge_quality(docs).where("not base_failed").collect()}
+    size = lambda i: len(texts[i].encode())
+    for start, end in ((50, 100), (100, 200)):
+        low, high = np.quantile([r.ratio for i, r in judged.items() if start <= size(i) < end], [0.01, 0.99])
+        found = next(b for b in bands if b[0] == start)
+        assert np.allclose(found[1:], (low - 0.25 * (high - low), high + 0.25 * (high - low)), atol=1e-9)
