@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import string
+
+from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_text, drop_near_copies, keep_prose, pack_sequences, redact_secrets
 from tests.llm.test_texts import prose
@@ -27,3 +30,14 @@ def test_missing_and_repeated_ids(spark, tmp_path):
     assert after(redact_secrets, [(None, "password=abcdef1"), (1, a), (1, a)]) == expect([(None, "[secret]"), (1, a), (1, a)])
     packed = pack_sequences(spark, spark.createDataFrame([(None, a), (None, a), (1, b), (1, c)], "doc_id bigint, text string"), folder).collect()
     assert len(packed) == 4 and len({(r.sequence_id, r.offset) for r in packed}) == 4
+
+
+def test_quality_stage_knows_every_kind_of_good_text(spark, tmp_path):
+    # Made-up texts, all good: one kind has the ids with the lowest hashes, the other the rest.
+    rng = random.Random(3)
+    ids = [r.id for r in spark.range(2300).orderBy(F.xxhash64("id")).collect()]
+    codes = lambda: " ".join("".join(rng.choices(string.ascii_letters + string.digits, k=9)) for _ in range(30))
+    docs = spark.createDataFrame([(i, prose(rng, 60) if n < 2000 else codes()) for n, i in enumerate(ids)], "doc_id bigint, text string")
+    docs.selectExpr("doc_id", "1 quality").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id for r in keep_prose(spark, docs, str(tmp_path)).collect()}
+    assert len(kept.intersection(ids[2000:])) > 290
