@@ -39,6 +39,8 @@ EULER_GAMMA = 0.5772156649
 FIT_BLOCKS = 16
 # Rows of one scope that a task scores at a time, about.
 CHUNK_ROWS = 100_000
+# Rows that go down the trees together.
+BLOCK_ROWS = 2048
 
 MODEL_FIELDS = [
     T.StructField("tree", T.IntegerType()),
@@ -152,46 +154,54 @@ def fit_forest(
 
 
 def _dense_model(model: pd.DataFrame, trees: int):
-    """Per-tree arrays indexed by node number: feature, cut, size."""
-    width = int(model["node"].max()) + 1 if len(model) else 2
-    feature = np.full((trees, width), -1, dtype=np.int64)
-    cut = np.zeros((trees, width))
-    size = np.zeros((trees, width))
-    t = model["tree"].to_numpy()
-    nd = model["node"].to_numpy()
-    feature[t, nd] = model["feature"].to_numpy()
-    cut[t, nd] = model["cut"].to_numpy()
-    size[t, nd] = model["size"].to_numpy()
+    """Per tree, arrays by node number of the feature and the cut, and the path length of each node on the last level.
+
+    Every branch is carried on to the last level, so all rows take the same
+    number of steps; below a leaf each node has the leaf's path length.
+    """
+    levels = int(model["node"].max()).bit_length() - 1 if len(model) else 0
+    feature = np.full((trees, 2 << levels), -1, dtype=np.intp)
+    cut = np.zeros((trees, 2 << levels))
+    length = np.zeros((trees, 2 << levels))
+    t, node = model["tree"].to_numpy(), model["node"].to_numpy()
+    feature[t, node] = model["feature"].to_numpy()
+    cut[t, node] = model["cut"].to_numpy()
+    length[t, node] = np.floor(np.log2(node)) + average_path_length(model["size"].to_numpy())
+    for level in range(levels):
+        upper = np.arange(1 << level, 2 << level)
+        leaf = feature[:, upper] < 0
+        for child in (2 * upper, 2 * upper + 1):
+            length[:, child] = np.where(leaf, length[:, upper], length[:, child])
     m = int(model["sample_size"].max()) if len(model) else 1
-    return feature, cut, size, m
+    return np.maximum(feature, 0), cut, length[:, 1 << levels :], m
 
 
-def _path_lengths(x: np.ndarray, feature, cut, size) -> np.ndarray:
+def _path_lengths(x: np.ndarray, feature, cut, length) -> np.ndarray:
     """Mean path length of each row of ``x`` over all trees."""
-    rows = len(x)
-    trees = feature.shape[0]
-    node = np.ones((rows, trees), dtype=np.int64)
-    depth = np.zeros((rows, trees))
-    tree_idx = np.broadcast_to(np.arange(trees), (rows, trees))
-    row_idx = np.broadcast_to(np.arange(rows)[:, None], (rows, trees))
-    while True:
-        f = feature[tree_idx, node]
-        active = f >= 0
-        if not active.any():
-            break
-        value = x[row_idx, np.where(active, f, 0)]
-        left = value <= cut[tree_idx, node]
-        child = np.where(left, 2 * node, 2 * node + 1)
-        node = np.where(active, child, node)
-        depth = depth + active
-    leaf_size = size[tree_idx, node]
-    return (depth + average_path_length(leaf_size)).mean(axis=1)
-
-
-def _scores(x: np.ndarray, feature, cut, size, m: int) -> np.ndarray:
+    trees, last = length.shape
+    means = np.empty(len(x))
+    # One tree at a time over a block of rows: the tree and the block stay in the processor's cache.
+    for start in range(0, len(x), BLOCK_ROWS):
+        block = x[start : start + BLOCK_ROWS]
+        n = len(block)
+        values, row = block.T.ravel(), np.arange(n)
+        lengths = np.empty((n, trees))
+        for tree in range(trees):
+            column, cuts = feature[tree] * n, cut[tree]
+            node = np.ones(n, dtype=np.intp)
+            for _ in range(last.bit_length() - 1):
+                left = values.take(column.take(node) + row) <= cuts.take(node)
+                node += node
+                node += ~left
+            lengths[:, tree] = length[tree].take(node - last)
+        means[start : start + n] = lengths.mean(axis=1)
+    return means
+
+
+def _scores(x: np.ndarray, feature, cut, length, m: int) -> np.ndarray:
     if m <= 1:
         return np.full(len(x), 0.5)
-    return np.power(2.0, -_path_lengths(x, feature, cut, size) / float(average_path_length(m)))
+    return np.power(2.0, -_path_lengths(x, feature, cut, length) / float(average_path_length(m)))
 
 
 def score_forest(

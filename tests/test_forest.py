@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tenderscope.config import RiskConfig
-from tenderscope.operators.forest import fit_forest, score_forest, tree_sample
+from tenderscope.operators.forest import _dense_model, _grow_tree, _path_lengths, average_path_length, fit_forest, score_forest, tree_depth, tree_sample
 from tenderscope.operators.price import forest_labels
 
 COLS = ["a", "b"]
@@ -57,3 +60,26 @@ def test_every_tree_has_its_own_rows():
 
 def test_no_rows_give_no_scores(spark):
     assert _scores(_frame(spark, 3).limit(0)).collect() == []
+
+
+def _walked(x, nodes):
+    node, depth = 1, 0
+    while nodes[node][0] >= 0:
+        feature, cut, _ = nodes[node]
+        node, depth = 2 * node + (x[feature] > cut), depth + 1
+    return depth + float(average_path_length(nodes[node][2]))
+
+
+def test_rows_take_the_way_of_each_tree_in_little_memory():
+    x = np.random.default_rng(4).normal(size=(20_000, 3))
+    trees = [_grow_tree(x[tree_sample(len(x), 64, 1, t)], 1, t, tree_depth(64)) for t in range(40)]
+    model = pd.DataFrame([(t, *node, 64) for t, nodes in enumerate(trees) for node in nodes], columns=["tree", "node", "feature", "cut", "size", "sample_size"])
+    *dense, _ = _dense_model(model, 40)
+    tracemalloc.start()
+    lengths = _path_lengths(x, *dense)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4_000_000
+    for i in range(0, len(x), 1999):
+        want = np.mean([_walked(x[i], {n: rest for n, *rest in nodes}) for nodes in trees])
+        assert abs(lengths[i] - want) < 1e-9
