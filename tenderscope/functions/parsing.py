@@ -2,7 +2,9 @@
 
 All of them are built-in Spark expressions, so they run inside whole-stage
 code generation.  ANSI mode stays on: every cast is a ``try_cast`` behind a
-strict pattern.
+strict pattern.  Each expression names its parts as rarely as it can: the code
+generated for a scan repeats them, and the JVM never compiles a method that has
+grown beyond 8,000 bytes.
 """
 
 from __future__ import annotations
@@ -15,17 +17,20 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # A plain integer, possibly written with a zero fraction such as 12.0.
 INTEGER_PATTERN = r"^[+-]?[0-9]+([.]0*)?$"
 # The three accepted date layouts.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 DOTTED_DATE_PATTERN = r"^([0-9]{2})[.]([0-9]{2})[.]([0-9]{4})$"
 
 _INF = float("inf")
 
 
+def _written_number(s: Column) -> Column:
+    """The double written in a trimmed text, infinite if it is too large for one."""
+    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+
+
 def parse_number(text: Column) -> Column:
     """The finite double written in ``text``, else null (NaN, inf, '12 500,00', 'n/a')."""
-    s = F.trim(text)
-    parsed = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    parsed = _written_number(F.trim(text))
     return F.when(F.abs(parsed) < F.lit(_INF), parsed)
 
 
@@ -38,10 +43,10 @@ def parse_whole(text: Column) -> Column:
     """
     s = F.trim(text)
     integer_part = F.regexp_extract(s, r"^([+-]?[0-9]+)", 1)
-    number = parse_number(text)
+    number = _written_number(s)
     return (
         F.when(s.rlike(INTEGER_PATTERN), integer_part.try_cast("bigint"))
-        .when(number == F.rint(number), number.try_cast("bigint"))
+        .when(number % 1 == 0, number.try_cast("bigint"))
     )
 
 
@@ -51,6 +56,6 @@ def parse_date(text: Column) -> Column:
     Impossible calendar dates and times (31.02.2023, 2023-13-01, 24:00:00) are null.
     """
     s = F.trim(text)
-    iso = F.when(s.rlike(ISO_DATE_PATTERN) | s.rlike(ISO_DATETIME_PATTERN), s)
+    iso = F.when(s.rlike(ISO_DATE_PATTERN), s)
     dotted = F.when(s.rlike(DOTTED_DATE_PATTERN), F.regexp_replace(s, DOTTED_DATE_PATTERN, "$3-$2-$1"))
     return F.coalesce(iso, dotted).try_cast("timestamp_ntz")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from tenderscope.config import RiskConfig
 from tenderscope.operators.ingest import coerce_types, rejected_rows, valid_contracts
@@ -59,3 +60,8 @@ def test_contracts_without_a_buyer(spark):
     named = RiskConfig(pool_missing_customers=False)
     assert valid_contracts(coerce_types(raw)).count() == 2
     assert valid_contracts(coerce_types(raw, cfg=named), named).count() == 1
+
+
+def test_the_typing_scan_can_be_compiled(spark, data_root, capsys):
+    valid_contracts(coerce_types(spark.read.parquet(f"{data_root}/sf0.001/contract_rows.parquet"))).explain("codegen")
+    assert all(int(size) < 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
