@@ -7,8 +7,9 @@ cluster instead:
 
 1. Each group's values are counted, so repeats collapse before any shuffle and
    a large group spreads over all tasks by its values.
-2. The counted values are range-partitioned by (group, value).  A large group
-   spans several slices of that order, and a slice may hold many small groups.
+2. The counted values are range-partitioned and sorted by (group, value), and
+   cut into short slices.  A large group spans many slices of that order, and a
+   slice may hold many small groups.
 3. The slices' row counts give the rank at which each slice starts, and with it
    the slices that hold the ranks asked for.  Only those are read again.
 
@@ -26,6 +27,9 @@ from pyspark.sql import functions as F
 
 from tenderscope.functions.frames import materialize
 
+#: Distinct values in a slice.  Only slices with a wanted rank are read again, so short ones keep that small.
+SLICE_VALUES = 10_000
+
 
 def quantile_column(column: str, index: int) -> str:
     """Name of the output column holding quantile number ``index`` of ``column``."""
@@ -51,7 +55,9 @@ def _counted_slices(df: DataFrame, columns: Sequence[str], keys: Sequence[str])
     order = [*keys, "_column", "_value"]
     counted = stacked.where(F.col("_value").isNotNull()).groupBy(*order).agg(F.count(F.lit(1)).alias("_rows"))
     # Written once: a second computation could cut the slices elsewhere.
-    return materialize(counted.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    in_order = counted.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Row numbers grow within a partition and from one to the next.
+    return materialize(in_order.withColumn("_slice", F.call_function("div", F.monotonically_increasing_id(), F.lit(SLICE_VALUES).cast("bigint"))))
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
@@ -78,7 +84,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
         F.sum("_slice_rows").over(Window.partitionBy(*group)).alias("_n"),
     )
     ranks = [rank for p in probs for rank in rank_at(F.col("_n"), p)[:2]]
-    wanted = slices.where(F.exists(F.array(*ranks), lambda r: (r >= F.col("_start")) & (r < F.col("_end")))).drop("_end")
+    # Written, so that the join knows how few they are and leaves the other slices where they lie.
+    wanted = materialize(slices.where(F.exists(F.array(*ranks), lambda r: (r >= F.col("_start")) & (r < F.col("_end")))).drop("_end"))
 
     # The rank after the last row of each value, and the values at the wanted ranks.
     in_slice = Window.partitionBy(*group, "_slice").orderBy("_value")

@@ -4,14 +4,15 @@ A direct window ``partitionBy(customer, provider).orderBy(date)`` puts all of a
 pair's rows into one task; one busy pair can hold a third of the table.  The
 plan here never does that:
 
-1. Rows are pre-aggregated to one row per (pair, timestamp).  Partial
-   aggregation absorbs any number of identical timestamps.
-2. Those roll up to one row per (pair, day).  Windows over days are bounded by
-   the calendar span (a few thousand rows per pair), whatever the volume.
-3. A window of [t - 30 days, t + 30 days] covers whole days strictly between
+1. Rows are pre-aggregated to one row per (pair, day).  Windows over days are
+   bounded by the calendar span (a few thousand rows per pair), whatever the
+   volume.
+2. A window of [t - 30 days, t + 30 days] covers whole days strictly between
    the two boundary days plus parts of the boundary days.  The whole days come
-   from the day series; the boundary parts from windows over a single
-   (pair, day), ordered by time of day, in which each timestamp leaves a probe.
+   from the day series.
+3. Only a few days have contracts on a boundary day, or several timestamps.
+   For those, the boundary parts come from windows over a single (pair, day),
+   ordered by time of day, in which each timestamp leaves a probe.
 
 The spread of a window is merged from the count, mean and squared deviation of
 its at most 59 whole days and two parts.  Nothing outside the window enters
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderscope.config import DEFAULT_CONFIG, RiskConfig
-from tenderscope.functions.frames import MICROS_PER_DAY, epoch_day, epoch_micros, whole_days_between
+from tenderscope.functions.frames import MICROS_PER_DAY, epoch_day, epoch_micros, materialize, whole_days_between
 
 PAIR = ("customer_bin", "provider_bin")
 X = "contract_sum"
@@ -68,32 +69,43 @@ def _part(n: Column, above: Column, squares: Column, base: Column) -> Column:
     )
 
 
-def _variation(parts: Column, n: Column) -> Column:
-    """Coefficient of variation of the amounts of several parts together."""
-    mean = F.aggregate(parts, F.lit(0.0), lambda total, p: total + p["n"] * p["mean"]) / n
-    m2 = F.aggregate(
-        parts, F.lit(0.0), lambda total, p: total + p["m2"] + p["n"] * (p["mean"] - mean) * (p["mean"] - mean)
-    )
+def _variation(parts: Column, n: Column, mean: Column) -> Column:
+    """Coefficient of variation of the amounts of several parts together, whose mean is known."""
+    # An array of one binds the mean, which would be computed again for each part otherwise.
+    m2 = F.transform(
+        F.array(mean),
+        lambda mean: F.aggregate(parts, F.lit(0.0), lambda total, p: total + p["m2"] + p["n"] * (p["mean"] - mean) * (p["mean"] - mean)),
+    )[0]
     return F.sqrt(m2 / n) / (mean + F.lit(1e-6))
 
 
-def _day_series(keys: DataFrame, pk: Sequence[str], days: int) -> DataFrame:
-    """Per (pair, day): its whole-day neighbours in the window, earlier contracts, and the pair profile."""
-    per_day = keys.groupBy(*pk, "day").agg(
-        F.sum("n").alias("d_n"),
-        F.sum("sx").alias("d_sx"),
-        F.sum("rc").alias("d_rc"),
-        _part(F.sum("n"), F.sum("above"), F.sum("squares"), F.max("base")).alias("part"),
+def _day_series(valid: DataFrame, pk: Sequence[str], cfg: RiskConfig) -> DataFrame:
+    """Per (pair, day): its whole-day neighbours in the window, earlier contracts, and the pair profile.
+
+    ``split`` tells whether timestamps of the day can have windows of their own:
+    there are several, or contracts on a boundary day.
+    """
+    days, x, n = cfg.window_days, F.col(X), F.count(F.lit(1))
+    per_day = valid.groupBy(*pk, epoch_day(F.col("accept_date")).alias("day")).agg(
+        n.alias("d_n"),
+        F.sum(x).alias("d_sx"),
+        F.count_if((x % F.lit(cfg.round_unit)) == 0).alias("d_rc"),
+        F.struct(n.cast("double").alias("n"), F.avg(x).alias("mean"), (F.var_pop(x) * n).alias("m2")).alias("part"),
         F.min("accept_date").alias("day_first_ts"),
         F.max("accept_date").alias("day_last_ts"),
+        F.min("row_id").alias("day_row_id"),
     )
-    pair = Window.partitionBy(*pk)
-    by_day = pair.orderBy("day")
+    by_day = Window.partitionBy(*pk).orderBy("day")
+    pair = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     inner = by_day.rangeBetween(-(days - 1), days - 1)
     before = by_day.rangeBetween(Window.unboundedPreceding, -(days + 1))
+    boundary = [F.count(F.lit(1)).over(by_day.rangeBetween(at, at)) > 0 for at in (-days, days)]
     return per_day.select(
         *pk,
         "day",
+        "day_first_ts",
+        "day_row_id",
+        ((F.col("day_first_ts") < F.col("day_last_ts")) | boundary[0] | boundary[1]).alias("split"),
         F.sum("d_n").over(inner).alias("in_n"),
         F.sum("d_rc").over(inner).alias("in_rc"),
         F.collect_list("part").over(inner).alias("parts"),
@@ -169,7 +181,9 @@ def pair_time_stats(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig
     """
     pk = [*scope, *PAIR]
     day = epoch_day(F.col("accept_date"))
-    keys = timestamp_keys(valid, scope, cfg).withColumns(
+    series = materialize(_day_series(valid, pk, cfg))
+    split = valid.withColumn("day", day).join(series.where("split").select(*pk, "day"), [*pk, "day"], "left_semi")
+    keys = timestamp_keys(split, scope, cfg).withColumns(
         {"day": day, "tod": epoch_micros(F.col("accept_date")) - day.cast("bigint") * F.lit(MICROS_PER_DAY)}
     )
     # Amounts are summed above the lowest one of their day, which keeps the squares small.
@@ -177,7 +191,8 @@ def pair_time_stats(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig
     keys = keys.withColumn("above", F.col("sx") - F.col("n") * F.col("base"))
     keys = keys.withColumn("squares", F.col("m2") + F.col("above") * F.col("above") / F.col("n"))
 
-    joined = _boundary_days(keys, pk, cfg.window_days).join(_day_series(keys, pk, cfg.window_days), [*pk, "day"])
+    # A day that is not split has one timestamp, whose window is made of whole days.
+    joined = series.join(_boundary_days(keys, pk, cfg.window_days), [*pk, "day"], "left")
 
     def held(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0))
@@ -187,18 +202,19 @@ def pair_time_stats(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig
         F.when(held(f"{side}_n") > 0, _part(*[F.col(f"{side}_{c}") for c in ("n", "above", "squares", "base")]))
         for side in ("low", "high")
     ]
+    value = F.col("in_sx") + held("low_sx") + held("high_sx")
     return joined.select(
         *pk,
-        "accept_date",
-        "min_row_id",
+        F.coalesce("accept_date", "day_first_ts").alias("accept_date"),
+        F.coalesce("min_row_id", "day_row_id").alias("min_row_id"),
         F.coalesce(F.col("prev_in_day"), F.col("prev_day_ts")).alias("prev_ts"),
         n.alias("window_contracts"),
-        _variation(F.concat("parts", F.array_compact(F.array(*sides))), n).alias("window_cv"),
+        _variation(F.concat("parts", F.array_compact(F.array(*sides))), n, value / n).alias("window_cv"),
         ((F.col("in_rc") + held("low_rc") + held("high_rc")) / n).alias("round_share"),
-        (F.col("in_sx") + held("low_sx") + held("high_sx")).alias("window_value"),
+        value.alias("window_value"),
         F.coalesce("low_first", "in_first").alias("window_first"),
         F.coalesce("high_last", "in_last").alias("window_last"),
-        (F.col("cp_contracts") - F.col("before_n") - F.col("low_day_n") + held("low_n")).alias("forward_contracts"),
+        (F.col("cp_contracts") - F.col("before_n") - held("low_day_n") + held("low_n")).alias("forward_contracts"),
         "cp_contracts",
         "cp_total_value",
         (F.col("cp_total_value") / F.col("cp_contracts")).alias("cp_avg_value"),

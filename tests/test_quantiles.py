@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tenderscope.functions import quantiles
 from tenderscope.functions.quantiles import exact_quantiles
 
 PROBS = [0.5, 0.1, 0.9, 0.0, 1.0, 0.25, 0.99]
@@ -54,3 +55,11 @@ def test_a_quantile_that_is_a_row_is_that_row(spark):
     probs = [i / 10 for i in range(11)]
     row = exact_quantiles(df, ["x"], probs).first()
     assert [row[f"x__q{i}"] for i in range(11)] == [1.0 + 9 * i for i in range(11)]
+
+
+def test_slices_are_short_whatever_the_partitions(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "SLICE_VALUES", 10)
+    df = spark.range(500).select((F.col("id") % 2).alias("g"), F.col("id").cast("double").alias("x"))
+    assert quantiles._counted_slices(df, ["x"], ["g"]).groupBy("_slice").count().agg(F.max("count")).first()[0] <= 10
+    found = {r.g: (r["x__q0"], r["x__q1"]) for r in exact_quantiles(df, ["x"], [0.5, 0.99], ["g"]).collect()}
+    assert found == {g: tuple(pytest.approx(np.quantile(np.arange(g, 500, 2), p)) for p in (0.5, 0.99)) for g in (0, 1)}
