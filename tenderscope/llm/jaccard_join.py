@@ -41,6 +41,9 @@ PERCENT = 80
 TESTED = 32
 #: Below this size, partitions can be empty in similar sets too, and an empty one counts as common.
 SMALL = 64
+#: Bytes kept of each shingle where whole sets are stored and compared; most of what the join writes is these sets.
+#: Two shingles of a pair of sets with a thousand each look alike with a chance of 1 in 100 million.
+STORED = 6
 
 
 def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -73,6 +76,18 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The upper bytes of each value, which keep the order."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - STORED :].tobytes()
+
+
+def _unpacked(stored: pa.Buffer) -> np.ndarray:
+    upper = np.frombuffer(stored, np.uint8).reshape(-1, STORED)
+    values = np.zeros((len(upper), 8), np.uint8)
+    values[:, 8 - STORED :] = upper
+    return values.view("<u8").ravel()
+
+
 def _share(wanted: float, size: int) -> np.uint64:
     """The value below which a set of random values has about ``wanted`` of its ``size`` elements."""
     return np.uint64(min((1 << 64) - 1, int(wanted / max(size, 1) * 2.0**64)))
@@ -107,7 +122,7 @@ def _signed(percent: int):
         for batch in batches:
             values = list(_shingle_sets(batch["text"]))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([v.tobytes() for v in values], pa.binary()), pa.array([signatures(v, percent).view(np.int64) for v in values], pa.list_(pa.int64()))],
+                [batch["doc_id"], pa.array([_packed(v) for v in values], pa.binary()), pa.array([signatures(v, percent).view(np.int64) for v in values], pa.list_(pa.int64()))],
                 ["doc_id", "shingles", "signatures"],
             )
 
@@ -121,7 +136,7 @@ def _compare(percent: int):
         for batch in batches:
             similar, sizes, differ, prefix = [], [], [], []
             for own, lead in zip(batch["own"], batch["lead"]):
-                own, lead = (np.frombuffer(x.as_buffer(), np.uint64) for x in (own, lead))
+                own, lead = (_unpacked(x.as_buffer()) for x in (own, lead))
                 extra, missing = np.setdiff1d(own, lead, True), np.setdiff1d(lead, own, True)
                 sizes.append(len(own))
                 differ.append(len(extra) + len(missing))

@@ -103,3 +103,12 @@ def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 201), (200, 201)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()))
     assert got == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 130)} | {201: 200}
+
+
+def test_stored_sets_are_three_quarters_as_long_and_keep_their_order():
+    values = np.unique(np.random.default_rng(1).integers(0, 1 << 64, 500, dtype=np.uint64))
+    stored = jaccard_join._packed(values)
+    assert 4 * len(stored) == 3 * values.nbytes
+    found = jaccard_join._unpacked(stored)
+    assert (np.diff(found) > 0).all() and (found >> np.uint64(16) == values >> np.uint64(16)).all()
+    assert len(jaccard_join._unpacked(jaccard_join._packed(values[:0]))) == 0
