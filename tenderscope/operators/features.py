@@ -2,9 +2,10 @@
 
 ``feature_table`` joins profiles to the valid rows, but only those that the
 columns asked for are computed from.  Profiles are many-to-one, so the row count
-never changes; the optimizer broadcasts the small ones (methods, scope
-statistics) and adaptive execution splits skewed join partitions for the large
-ones.
+never changes.  Statistics of suppliers and buyers are joined to their pairs
+first, so that the rows are shuffled once, by pair, and a large buyer is no
+larger in a join than the number of its suppliers.  The small ones (methods,
+scope statistics) are broadcast.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tenderscope.config import DEFAULT_CONFIG, RiskConfig
 from tenderscope.functions.frames import attach, materialize
 from tenderscope.operators import profiles
-from tenderscope.operators.splitting import PAIR, attach_pair_stats, pair_profile, pair_time_stats
+from tenderscope.operators.splitting import PAIR, SERIES_COLUMNS, attach_pairs, pair_profile
 
 VALID_COLUMNS = (
     "row_id",
@@ -69,7 +70,6 @@ RATIO_COLUMNS = ("provider_concentration", "value_concentration", "provider_depe
 FEATURE_COLUMNS = (
     ATTACHED_COLUMNS + CALENDAR_COLUMNS + PRICE_COLUMNS + ("price_category",) + RATIO_COLUMNS + ("provider_market_share",)
 )
-PAIR_SERIES_COLUMNS = ("prev_date", "days_since_last", "window_contracts", "window_cv", "round_share", "forward_contracts")
 METHOD_PRICE_COLUMNS = tuple(f"method_price_{c}" for c in ("mean", "std", "median", "q1", "q3", "iqr"))
 
 # What each derived feature is computed from, besides the columns of the contract itself.
@@ -145,12 +145,6 @@ def feature_table(
     kinds = [kind for kind, needed in kinds.items() if needed]
     quantiles = profiles.amount_quantiles(valid, kinds, scope, cfg) if kinds else {}
 
-    df = valid
-    if needs(*PAIR_SERIES_COLUMNS):
-        df = attach_pair_stats(df, pair_time_stats(valid, scope, cfg), scope)
-    elif needs(*PAIR_COLUMNS):
-        df = df.join(pair_profile(valid, scope), [*scope, *PAIR], "left")
-    # The rows meet each key once, so that adaptive execution can split a hot supplier or buyer.
     by_key = {
         "provider_bin": [profiles.provider_stats(valid, scope)] if needs(*PROVIDER_COLUMNS) else [],
         "customer_bin": [profiles.customer_stats(valid, scope)] if needs(*CUSTOMER_COLUMNS) else [],
@@ -162,9 +156,22 @@ def feature_table(
         by_key["customer_bin"].append(quantiles["customer"])
     if "method" in kinds:
         by_key["order_method_id"].append(method_prices(valid, scope, quantiles["method"]))
-    for key, stats in by_key.items():
-        if stats:
-            df = df.join(reduce(lambda a, b: a.join(b, [*scope, key]), stats), [*scope, key], "left")
+
+    def with_stats(df: DataFrame, key: str) -> DataFrame:
+        stats = by_key.pop(key)
+        return df.join(reduce(lambda a, b: a.join(b, [*scope, key]), stats), [*scope, key], "left") if stats else df
+
+    df = valid
+    series = needs(*SERIES_COLUMNS)
+    if series or needs(*PAIR_COLUMNS) or (by_key["provider_bin"] and by_key["customer_bin"]):
+        pairs = with_stats(with_stats(pair_profile(valid, scope), "provider_bin"), "customer_bin")
+        held = [c for c in pairs.columns if c in inputs and c != "cp_contracts"]
+        df = attach_pairs(df, materialize(pairs.select(*scope, *PAIR, "cp_contracts", *held)), series, scope, cfg)
+    if by_key["order_method_id"]:
+        # Written, so that the join knows how few methods there are and leaves the rows where they lie.
+        by_key["order_method_id"] = [materialize(reduce(lambda a, b: a.join(b, [*scope, "order_method_id"]), by_key["order_method_id"]))]
+    for key in list(by_key):
+        df = with_stats(df, key)
     if needs("market_value"):
         df = attach(df, profiles.market_value(valid, scope), scope)
     if "all" in kinds:

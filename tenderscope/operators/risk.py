@@ -1,6 +1,6 @@
 """The overall risk: components, the weighted blend, levels and the scored table.
 
-``score_contracts`` is the scorer.  It builds the features and every rule, cuts
+``score_contracts`` is the scorer.  It builds the features and the rules, cuts
 the lineage once (the table feeds the scaler, the forest fit and the forest
 scoring), fits the isolation forest, scores the rows where they are, cuts the
 lineage again and derives the blend.  Everything after the forest is a
@@ -20,8 +20,10 @@ from tenderscope.functions.frames import materialize, round3
 from tenderscope.operators.features import VALID_COLUMNS, feature_table
 from tenderscope.operators.forest import fit_forest, score_forest
 from tenderscope.operators.price import MODEL_FEATURES, SCALED_FEATURES, ml_risk, price_anomaly, robust_scale
-from tenderscope.operators.rules import ALL_RULES, rule_inputs, with_rules
+from tenderscope.operators.rules import ALL_RULES, COMPONENT_RULES, rule_inputs, with_rules
 
+#: The rules and components that the overall risk is computed from.
+BLENDED_RULES = ("stat_score", "is_extreme", *COMPONENT_RULES)
 SCORED_COLUMNS = VALID_COLUMNS + COMPONENTS + ("risk_score", "risk_level")
 
 
@@ -52,13 +54,13 @@ def rule_table(
 
 
 def score_contracts(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The scored table: inputs, rules, unrounded components and ``risk_blend``.
+    """The scored table: inputs, price statistics, unrounded components and ``risk_blend``.
 
     With ``cfg.use_forest`` false the model term ``ml_risk`` is 0 on every row.
     """
     scope = list(scope)
     features = MODEL_FEATURES if cfg.use_forest else ()
-    rules = rule_table(valid, ALL_RULES, scope, cfg, features).select(*scope, *VALID_COLUMNS, *ALL_RULES, *features)
+    rules = rule_table(valid, BLENDED_RULES, scope, cfg, features).select(*scope, *VALID_COLUMNS, *BLENDED_RULES, *features)
     if cfg.use_forest:
         scaled = robust_scale(materialize(rules), scope)
         model = fit_forest(scaled, SCALED_FEATURES, scope, cfg)

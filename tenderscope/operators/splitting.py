@@ -1,8 +1,9 @@
 """Buyer-supplier pair time series: pair profile, 30-day windows, gaps and forward counts.
 
 A direct window ``partitionBy(customer, provider).orderBy(date)`` puts all of a
-pair's rows into one task; one busy pair can hold a third of the table.  The
-plan here never does that:
+pair's rows into one task.  That is the cheapest way for the many pairs with few
+contracts (``quiet_pair_series``), but one busy pair can hold a third of the
+table.  For those, the plan of ``pair_time_stats`` never does that:
 
 1. Rows are pre-aggregated to one row per (pair, day).  Windows over days are
    bounded by the calendar span (a few thousand rows per pair), whatever the
@@ -33,6 +34,9 @@ from tenderscope.functions.frames import MICROS_PER_DAY, epoch_day, epoch_micros
 
 PAIR = ("customer_bin", "provider_bin")
 X = "contract_sum"
+#: A pair with more contracts is busy: its contracts are never brought together in one task.
+BUSY_PAIR = 1_000
+SERIES_COLUMNS = ("prev_date", "days_since_last", "window_contracts", "window_cv", "round_share", "forward_contracts")
 
 
 def timestamp_keys(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -225,15 +229,62 @@ def pair_time_stats(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig
 
 
 def attach_pair_stats(valid: DataFrame, stats: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Join ``pair_time_stats`` to the rows and derive each row's previous date and gap.
+    """Join the series columns of ``pair_time_stats`` to the rows.
 
     Rows sharing a pair and timestamp are ordered by ``row_id``: the first one
     inherits the gap to the previous timestamp, the others have a gap of 0.
     """
     pk = [*scope, *PAIR]
-    out = valid.join(stats, [*pk, "accept_date"])
+    slim = stats.select(*pk, "accept_date", "min_row_id", "prev_ts", *SERIES_COLUMNS[2:])
+    return _with_gaps(valid.join(slim, [*pk, "accept_date"]))
+
+
+def _with_gaps(rows: DataFrame) -> DataFrame:
     first = F.col("row_id") == F.col("min_row_id")
     prev = F.when(first, F.col("prev_ts")).otherwise(F.col("accept_date"))
-    return out.withColumns(
+    return rows.withColumns(
         {"prev_date": prev, "days_since_last": whole_days_between(prev, F.col("accept_date"))}
-    ).drop("min_row_id", "prev_ts", "window_value", "window_first", "window_last")
+    ).drop("min_row_id", "prev_ts")
+
+
+def quiet_pair_series(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add the series columns to the rows of pairs with few contracts, by windows over each pair's rows."""
+    reach, x = cfg.window_days * MICROS_PER_DAY, F.col(X)
+    by_time = Window.partitionBy(*scope, *PAIR).orderBy("_at")
+    window = by_time.rangeBetween(-reach, reach)
+    before = by_time.rangeBetween(Window.unboundedPreceding, -reach - 1)
+    pair = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n = F.count(F.lit(1))
+    rows = valid.withColumn("_at", epoch_micros(F.col("accept_date"))).select(
+        *valid.columns,
+        n.over(window).alias("window_contracts"),
+        (F.stddev_pop(x).over(window) / (F.avg(x).over(window) + F.lit(1e-6))).alias("window_cv"),
+        (F.count_if((x % F.lit(cfg.round_unit)) == 0).over(window) / n.over(window)).alias("round_share"),
+        (n.over(pair) - n.over(before)).alias("forward_contracts"),
+        F.min("row_id").over(by_time.rangeBetween(0, 0)).alias("min_row_id"),
+        F.max("accept_date").over(by_time.rangeBetween(Window.unboundedPreceding, -1)).alias("prev_ts"),
+    )
+    return _with_gaps(rows)
+
+
+def attach_pairs(
+    valid: DataFrame, pairs: DataFrame, series: bool, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Join statistics of pairs to the rows, with the series columns if asked for.
+
+    ``pairs`` is a stored table with one row per pair, among them
+    ``cp_contracts``.  The rows are shuffled once, by pair.  Those of busy pairs
+    stay where they are: such pairs are few, so their statistics go to the rows.
+    """
+    pk = [*scope, *PAIR]
+    # Written, so that the joins know how few they are.
+    busy = materialize(pairs.where(F.col("cp_contracts") > BUSY_PAIR))
+    none_busy = busy.isEmpty()
+    quiet_rows = valid if none_busy else valid.join(busy.select(*pk), pk, "left_anti")
+    quiet = (quiet_pair_series(quiet_rows, scope, cfg) if series else quiet_rows).join(pairs, pk)
+    if none_busy:
+        return quiet
+    busy_rows = valid.join(busy, pk)
+    if series:
+        busy_rows = attach_pair_stats(busy_rows, pair_time_stats(valid.join(busy.select(*pk), pk, "left_semi"), scope, cfg), scope)
+    return quiet.unionByName(busy_rows)
