@@ -3,7 +3,8 @@
 ``score_contracts`` is the scorer.  It builds the features and the rules, cuts
 the lineage once (the table feeds the scaler, the forest fit and the forest
 scoring), fits the isolation forest, scores the rows where they are, cuts the
-lineage again and derives the blend.  Everything after the forest is a
+lineage again and derives the blend.  Without the forest nothing reads the
+table twice, so it isn't stored.  Everything after the forest is a
 projection, so reports built on the scored table add only their own
 aggregation.
 """
@@ -53,21 +54,27 @@ def rule_table(
     return with_rules(feature_table(valid, [*rule_inputs(rules), *features], scope, cfg), rules, cfg)
 
 
+def _held(rows: DataFrame) -> list[str]:
+    """The columns of a contract that the rows have."""
+    return [c for c in VALID_COLUMNS if c in rows.columns]
+
+
 def score_contracts(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """The scored table: inputs, price statistics, unrounded components and ``risk_blend``.
 
     With ``cfg.use_forest`` false the model term ``ml_risk`` is 0 on every row.
+    Rows without ``lot_id`` or ``paid_sum`` can be scored by the rules alone, which don't read them.
     """
     scope = list(scope)
     features = MODEL_FEATURES if cfg.use_forest else ()
-    rules = rule_table(valid, BLENDED_RULES, scope, cfg, features).select(*scope, *VALID_COLUMNS, *BLENDED_RULES, *features)
+    rules = rule_table(valid, BLENDED_RULES, scope, cfg, features).select(*scope, *_held(valid), *BLENDED_RULES, *features)
     if cfg.use_forest:
         scaled = robust_scale(materialize(rules), scope)
         model = fit_forest(scaled, SCALED_FEATURES, scope, cfg)
         scored = score_forest(scaled, model, SCALED_FEATURES, scope, cfg).drop(*MODEL_FEATURES, *SCALED_FEATURES)
         scored = ml_risk(materialize(scored), scope)
     else:
-        scored = materialize(rules).withColumns({"anomaly_score": F.lit(None).cast("double"), "ml_risk": F.lit(0.0)})
+        scored = rules.withColumns({"anomaly_score": F.lit(None).cast("double"), "ml_risk": F.lit(0.0)})
     scored = scored.withColumn(
         "price_anomaly", price_anomaly(F.col("stat_score"), F.col("ml_risk"), F.col("is_extreme"), cfg)
     )
@@ -85,7 +92,7 @@ def rounded_scores(scored: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig
     """The published result: inputs, rounded components, rounded risk score and level."""
     return scored.select(
         *scope,
-        *VALID_COLUMNS,
+        *_held(scored),
         *[round3(F.col(c)).alias(c) for c in COMPONENTS],
         round3(F.col("risk_blend")).alias("risk_score"),
         risk_level(F.col("risk_blend"), cfg).alias("risk_level"),

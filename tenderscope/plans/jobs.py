@@ -282,7 +282,9 @@ def risk_level_changes(spark: SparkSession, base_dir: str, since: str = LATEST_L
     raw = read_contract_rows(spark, base_dir)
 
     def run(rows: DataFrame) -> DataFrame:
-        return rounded_scores(score_contracts(valid_contracts(coerce_types(rows)), (), cfg), (), cfg)
+        # The rules read neither, and the rows are shuffled without them.
+        valid = valid_contracts(coerce_types(rows)).drop("lot_id", "paid_sum")
+        return rounded_scores(score_contracts(valid, (), cfg), (), cfg)
 
     return reports.level_changes(run(raw.where(F.col("loaded_at") < F.lit(since).cast("timestamp_ntz"))), run(raw))
 

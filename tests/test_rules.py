@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tenderscope.config import RiskConfig
 from tenderscope.operators.ingest import coerce_types, valid_contracts
 from tenderscope.operators.reports import risk_indicators_column
-from tenderscope.operators.risk import risk_level, rule_table
+from tenderscope.operators.risk import risk_level, risk_scores, rule_table
 from tenderscope.functions.frames import round3
+from tests.frames import assert_same_rows
 from tests.helpers import daily, pair_rows, raw_table
 
 
@@ -115,3 +117,11 @@ def test_indicators_leave_no_blanks(spark):
         "price_anomaly double, supplier_concentration double, contract_splitting double, low_competition double",
     )
     assert [r[0] for r in df.select(risk_indicators_column()).collect()] == ["Price, Splitting", ""]
+
+
+def test_the_rules_score_contracts_without_their_lot_and_payment(spark):
+    valid = valid_contracts(coerce_types(raw_table(spark, pair_rows([100.5] * 6, daily(6)))))
+    cfg = RiskConfig(use_forest=False)
+    whole, slim = (risk_scores(rows, (), cfg).orderBy("row_id").toPandas() for rows in (valid, valid.drop("lot_id", "paid_sum")))
+    assert slim["risk_score"].min() > 0
+    assert_same_rows(slim, whole.drop(columns=["lot_id", "paid_sum"]))
