@@ -44,18 +44,21 @@ SMALL = 64
 #: Bytes kept of each shingle where whole sets are stored and compared; most of what the join writes is these sets.
 #: Two shingles of a pair of sets with a thousand each look alike with a chance of 1 in 100 million.
 STORED = 6
+#: Pairs whose differences are held in memory together.
+COMPARED_ROWS = 1_000
 
 
-def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The distinct shingles of each text, sorted; a text of fewer words is a single one."""
-    for _, _, data, offsets in text_slices(texts):
+def _shingle_sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Slices of the batch with the distinct shingles of each text, sorted; a text of fewer words is a single one."""
+    for row, end, data, offsets in text_slices(batch["text"]):
         words = Words(data, offsets, lower=True)
-        runs = words.runs(SHINGLE)
+        runs, sets = words.runs(SHINGLE), []
         for first, last in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
             if last - first >= SHINGLE:
-                yield np.unique(runs[first : last - SHINGLE + 1])
+                sets.append(np.unique(runs[first : last - SHINGLE + 1]))
             else:
-                yield words.between(np.array([first]), np.array([last])) if last > first else runs[:0]
+                sets.append(words.between(np.array([first]), np.array([last])) if last > first else runs[:0])
+        yield batch.slice(row, end - row), sets
 
 
 def _twin(values: np.ndarray) -> bytes:
@@ -65,8 +68,7 @@ def _twin(values: np.ndarray) -> bytes:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: the number of shingles, an identity of the set, and the shingles to look up."""
-    for batch in batches:
-        values = list(_shingle_sets(batch["text"]))
+    for batch, values in (part for batch in batches for part in _shingle_sets(batch)):
         # A similar text can be longer, and must offer all that this one looks up.
         offered = [v[: np.searchsorted(v, _share(1.25 * TESTED, len(v)), side="right")].view(np.int64) for v in values]
         tested = [int(np.searchsorted(v, _share(TESTED, len(v)), side="right")) for v in values]
@@ -119,8 +121,7 @@ def signatures(values: np.ndarray, percent: int) -> np.ndarray:
 
 def _signed(percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = list(_shingle_sets(batch["text"]))
+        for batch, values in (part for batch in batches for part in _shingle_sets(batch)):
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([_packed(v) for v in values], pa.binary()), pa.array([signatures(v, percent).view(np.int64) for v in values], pa.list_(pa.int64()))],
                 ["doc_id", "shingles", "signatures"],
@@ -133,7 +134,7 @@ def _compare(percent: int):
     """Compare sets with their leaders: are they similar, and in which elements do they differ?"""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(start, COMPARED_ROWS) for batch in batches for start in range(0, len(batch), COMPARED_ROWS)):
             similar, sizes, differ, prefix = [], [], [], []
             for own, lead in zip(batch["own"], batch["lead"]):
                 own, lead = (_unpacked(x.as_buffer()) for x in (own, lead))
@@ -228,7 +229,8 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     shared = materialize(signed.join(common, "signature"))
     standing = shared.groupBy("doc_id").agg(F.sum("n").alias("standing"))
     leaders = shared.join(standing, "doc_id").groupBy("signature").agg(F.max(F.struct("standing", "doc_id")).alias("top"))
-    pairs = shared.join(leaders, "signature").select("doc_id", F.col("top.doc_id").alias("leader")).where("doc_id <> leader").distinct()
+    # Written, so that the shuffled signatures are gone from disk before whole sets are shuffled.
+    pairs = materialize(shared.join(leaders, "signature").select("doc_id", F.col("top.doc_id").alias("leader")).where("doc_id <> leader").distinct())
     compared = _compared(pairs, sets, percent)
     clusters = connected_components(compared.where("similar").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
     members = _members(compared, clusters)

@@ -17,7 +17,8 @@ SPACES = bytes([9, 10, 11, 12, 13, 32])
 #: Everything in ASCII that is neither a digit nor a letter.
 NON_WORD = bytes(i for i in range(128) if not (48 <= i <= 57 or 65 <= i <= 90 or 97 <= i <= 122))
 #: Texts are handled in slices of about so many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 21
+#: Fingerprints take some 60 bytes of memory for each, in every Python worker.
+SLICE_BYTES = 1 << 19
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_BASE, _BYTE_INVERSE = (np.uint64(x) for x in (0xD1342543DE82EF95, pow(0xD1342543DE82EF95, -1, 1 << 64)))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tenderscope.llm import jaccard_join
@@ -112,3 +114,15 @@ def test_stored_sets_are_three_quarters_as_long_and_keep_their_order():
     found = jaccard_join._unpacked(stored)
     assert (np.diff(found) > 0).all() and (found >> np.uint64(16) == values >> np.uint64(16)).all()
     assert len(jaccard_join._unpacked(jaccard_join._packed(values[:0]))) == 0
+
+
+@pytest.mark.parametrize("handle", [jaccard_join._sets, jaccard_join._signed(80)])
+def test_a_large_batch_of_texts_needs_little_memory(handle):
+    rng = np.random.default_rng(5)
+    ids = list(range(4_000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": ids, "text_key": ids, "text": [" ".join(map(str, rng.integers(0, 10**6, 300))) for _ in ids]})
+    tracemalloc.start()
+    assert [i for part in handle(iter([batch])) for i in part["doc_id"].to_pylist()] == ids
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50_000_000
