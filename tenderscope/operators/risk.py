@@ -59,15 +59,20 @@ def _held(rows: DataFrame) -> list[str]:
     return [c for c in VALID_COLUMNS if c in rows.columns]
 
 
-def score_contracts(valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+def score_contracts(
+    valid: DataFrame, scope: Sequence[str] = (), cfg: RiskConfig = DEFAULT_CONFIG, keep: Sequence[str] = VALID_COLUMNS
+) -> DataFrame:
     """The scored table: inputs, price statistics, unrounded components and ``risk_blend``.
 
     With ``cfg.use_forest`` false the model term ``ml_risk`` is 0 on every row.
     Rows without ``lot_id`` or ``paid_sum`` can be scored by the rules alone, which don't read them.
+    ``keep`` names the inputs that are wanted besides ``row_id``.  The others aren't stored with the scores.
     """
     scope = list(scope)
     features = MODEL_FEATURES if cfg.use_forest else ()
-    rules = rule_table(valid, BLENDED_RULES, scope, cfg, features).select(*scope, *_held(valid), *BLENDED_RULES, *features)
+    kept = [c for c in _held(valid) if c == "row_id" or c in keep]
+    read = valid if "lot_id" in kept else valid.drop("lot_id")
+    rules = rule_table(read, BLENDED_RULES, scope, cfg, features).select(*scope, *kept, *BLENDED_RULES, *features)
     if cfg.use_forest:
         scaled = robust_scale(materialize(rules), scope)
         model = fit_forest(scaled, SCALED_FEATURES, scope, cfg)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -69,12 +70,15 @@ def _valid_once(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(_valid(spark, base_dir))
 
 
-def _scored(spark: SparkSession, base_dir: str, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    return score_contracts(_valid(spark, base_dir), (), cfg)
+def _scored(
+    spark: SparkSession, base_dir: str, cfg: RiskConfig = DEFAULT_CONFIG, keep: Sequence[str] = features.VALID_COLUMNS
+) -> DataFrame:
+    return score_contracts(_valid(spark, base_dir), (), cfg, keep)
 
 
-def _results(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rounded_scores(_scored(spark, base_dir))
+def _results(spark: SparkSession, base_dir: str, keep: Sequence[str] = features.VALID_COLUMNS) -> DataFrame:
+    """The published scores, with ``row_id`` and the columns of a contract that a report reads."""
+    return rounded_scores(_scored(spark, base_dir, keep=keep))
 
 
 # Ingest -----------------------------------------------------------------------------
@@ -295,7 +299,7 @@ def reweighted_risk(spark: SparkSession, base_dir: str, preset_id: int = DEFAULT
 
 
 def preset_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return preset_plans.preset_level_counts(_scored(spark, base_dir), read_weight_presets(spark, base_dir))
+    return preset_plans.preset_level_counts(_scored(spark, base_dir, keep=()), read_weight_presets(spark, base_dir))
 
 
 def batch_risk_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -314,19 +318,19 @@ def risk_level_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def risk_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.risk_histogram(_results(spark, base_dir), 50)
+    return reports.risk_histogram(_results(spark, base_dir, ()), 50)
 
 
 def factor_averages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.factor_averages(_results(spark, base_dir))
+    return reports.factor_averages(_results(spark, base_dir, ()))
 
 
 def factor_prevalence(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.factor_prevalence(_results(spark, base_dir))
+    return reports.factor_prevalence(_results(spark, base_dir, ()))
 
 
 def monthly_risk(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.monthly_risk(_results(spark, base_dir))
+    return reports.monthly_risk(_results(spark, base_dir, ["accept_date"]))
 
 
 def date_range(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -334,7 +338,7 @@ def date_range(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def value_at_risk(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.value_at_risk(_results(spark, base_dir))
+    return reports.value_at_risk(_results(spark, base_dir, ["contract_sum"]))
 
 
 def top_risks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -350,7 +354,7 @@ def risk_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def provider_risk_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.provider_risk_rollup(_results(spark, base_dir))
+    return reports.provider_risk_rollup(_results(spark, base_dir, ["provider_bin", "contract_sum"]))
 
 
 def customer_risk_rollup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderscope.config import RiskConfig
 from tenderscope.operators.ingest import coerce_types, valid_contracts
 from tenderscope.operators.reports import risk_indicators_column
-from tenderscope.operators.risk import risk_level, risk_scores, rule_table
+from tenderscope.operators.risk import risk_level, risk_scores, rule_table, score_contracts
 from tenderscope.functions.frames import round3
 from tests.frames import assert_same_rows
 from tests.helpers import daily, pair_rows, raw_table
@@ -125,3 +125,10 @@ def test_the_rules_score_contracts_without_their_lot_and_payment(spark):
     whole, slim = (risk_scores(rows, (), cfg).orderBy("row_id").toPandas() for rows in (valid, valid.drop("lot_id", "paid_sum")))
     assert slim["risk_score"].min() > 0
     assert_same_rows(slim, whole.drop(columns=["lot_id", "paid_sum"]))
+
+
+def test_scores_are_stored_with_the_wanted_columns_only(spark):
+    valid = valid_contracts(coerce_types(raw_table(spark, pair_rows([100.5, 250.25, 90.0, 4000.0, 77.0, 61.5], daily(6)))))
+    whole, slim = (score_contracts(valid, **keep).orderBy("row_id") for keep in ({}, {"keep": ["contract_sum"]}))
+    assert {"lot_id", "customer_bin", "accept_date"}.isdisjoint(slim.columns)
+    assert_same_rows(slim.toPandas(), whole.select(slim.columns).toPandas())
