@@ -257,7 +257,7 @@ def price_anomaly(spark: SparkSession, base_dir: str) -> DataFrame:
 # Overall risk ------------------------------------------------------------------------
 
 def weighted_risk(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _scored(spark, base_dir).select("row_id", "risk_blend")
+    return _scored(spark, base_dir, keep=()).select("row_id", "risk_blend")
 
 
 def risk_level_job(spark: SparkSession, base_dir: str) -> DataFrame:
