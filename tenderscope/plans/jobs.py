@@ -389,13 +389,14 @@ def high_risk_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.read_csv_run(spark, target, exports.HIGH_RISK_CSV_SCHEMA)
 
 
-def _located(spark: SparkSession, base_dir: str) -> DataFrame:
+def _located(spark: SparkSession, base_dir: str, keep: Sequence[str] = features.VALID_COLUMNS) -> DataFrame:
     registries = [read_table(spark, base_dir, name) for name in (BUYER_REGISTRY, SUPPLIER_REGISTRY)]
-    return with_organisations(_results(spark, base_dir), *registries)
+    return with_organisations(_results(spark, base_dir, keep), *registries)
 
 
 def regional_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return registry.regional_risk_report(_located(spark, base_dir))
+    keep = ["provider_bin", "customer_bin", "contract_sum", "accept_date"]
+    return registry.regional_risk_report(_located(spark, base_dir, keep))
 
 
 def regional_case_files(spark: SparkSession, base_dir: str) -> DataFrame:
