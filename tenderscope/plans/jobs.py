@@ -350,7 +350,7 @@ def high_risk_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def risk_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.risk_indicators(_results(spark, base_dir))
+    return reports.risk_indicators(_results(spark, base_dir, ()))
 
 
 def provider_risk_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
