@@ -295,7 +295,7 @@ def risk_level_changes(spark: SparkSession, base_dir: str, since: str = LATEST_L
 
 def reweighted_risk(spark: SparkSession, base_dir: str, preset_id: int = DEFAULT_PRESET) -> DataFrame:
     presets = read_weight_presets(spark, base_dir)
-    return preset_plans.reweighted_risk(_scored(spark, base_dir), presets, preset_id)
+    return preset_plans.reweighted_risk(_scored(spark, base_dir, keep=()), presets, preset_id)
 
 
 def preset_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
