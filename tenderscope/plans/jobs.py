@@ -251,7 +251,7 @@ def price_ml_risk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_anomaly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _scored(spark, base_dir).select("row_id", "stat_score", "ml_risk", "price_anomaly")
+    return _scored(spark, base_dir, keep=()).select("row_id", "stat_score", "ml_risk", "price_anomaly")
 
 
 # Overall risk ------------------------------------------------------------------------
