@@ -358,7 +358,7 @@ def provider_risk_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_risk_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.customer_risk_rollup(_results(spark, base_dir))
+    return reports.customer_risk_rollup(_results(spark, base_dir, ["customer_bin", "contract_sum"]))
 
 
 def summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
