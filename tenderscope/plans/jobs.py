@@ -314,7 +314,7 @@ def risk_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def risk_level_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.risk_level_distribution(_results(spark, base_dir))
+    return reports.risk_level_distribution(_results(spark, base_dir, ()))
 
 
 def risk_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
