@@ -261,7 +261,7 @@ def weighted_risk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def risk_level_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _scored(spark, base_dir).select("row_id", risk_level(F.col("risk_blend")).alias("risk_level"))
+    return _scored(spark, base_dir, keep=()).select("row_id", risk_level(F.col("risk_blend")).alias("risk_level"))
 
 
 def risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
