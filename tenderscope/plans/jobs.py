@@ -310,7 +310,7 @@ def batch_risk_run(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reports -----------------------------------------------------------------------------
 
 def risk_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.risk_summary(_results(spark, base_dir))
+    return reports.risk_summary(_results(spark, base_dir, ()))
 
 
 def risk_level_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
